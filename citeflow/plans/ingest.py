@@ -183,6 +183,7 @@ def run_ingest(
     manifest_path: str,
     already_staged: DataFrame | None = None,
     resume: bool = True,
+    run_no: int = 0,
 ) -> IngestRun:
     """Stage valid files under ``staged_path`` and record the run.
 
@@ -190,7 +191,8 @@ def run_ingest(
     or in ``staged_path`` itself) are read.  Each valid file becomes its own
     output partition named by stem; damaged or cut-short files stage nothing
     and are written to the manifest as failed, so a later run retries them.
-    Rejected articles (no integer PMID) are counted.
+    Rejected articles (no integer PMID) are counted.  ``run_no`` orders
+    manifest entries of successive runs: a stem's latest entry is its status.
     """
     ensure_checkpoint_dir(spark)
     run = IngestRun(staged_path=staged_path, manifest_path=manifest_path)
@@ -217,6 +219,7 @@ def run_ingest(
         F.when(F.col("valid"), F.lit("staged")).otherwise(F.lit("failed")).alias("status"),
         "reason",
         "bad_records",
+        F.lit(run_no).cast("bigint").alias("run_no"),
         F.current_timestamp().alias("run_at"),
     )
     manifest.write.mode("append").parquet(manifest_path)
@@ -226,6 +229,13 @@ def run_ingest(
     return run
 
 
+def visible_stems(spark: SparkSession, manifest_path: str) -> DataFrame:
+    """Stems whose latest manifest entry says they are staged."""
+    manifest = spark.read.parquet(manifest_path)
+    latest = manifest.groupBy("stem").agg(F.max(F.struct("run_no", "run_at", "status")).alias("m"))
+    return latest.filter(F.col("m.status") == "staged").select(F.col("stem").alias("source_file"))
+
+
 def _existing_stage(spark: SparkSession, staged_path: str) -> DataFrame | None:
     try:
         return tables.read_staged(spark, staged_path).select("source_file")
