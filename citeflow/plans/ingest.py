@@ -205,8 +205,9 @@ def run_ingest(
     status = status.checkpoint()
     valid_names = status.filter(F.col("valid")).select("file_name")
 
-    rejected = E.rejected_records(elements).join(valid_names, "file_name", "left_semi")
-    records = E.extract_citations(elements).join(valid_names, "file_name", "left_semi")
+    articles = E.extracted_articles(elements).join(valid_names, "file_name", "left_semi").checkpoint()
+    rejected = articles.filter(F.col("pmid").isNull())
+    records = articles.filter(F.col("pmid").isNotNull())
     staged_rows = F.count(F.lit(1)).alias("rows")
     observed = Observation("staged")
     sinks.write_staged(records.select(*RECORD_COLUMNS).observe(observed, staged_rows), staged_path)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from citeflow.functions import extract as X
 from citeflow.functions.text import protect_inline_whitespace
-from citeflow.schema import RECORD_FIELDS
 
 ARTICLE = "PubmedArticle"
 DELETION = "DeleteCitation"
@@ -36,9 +35,21 @@ def is_well_formed(xml: Column) -> Column:
     return F.from_xml(xml, _CHECK_SCHEMA, X.XML_OPTIONS).getField("_corrupt_record").isNull()
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a small input at least one partition per core before CPU-heavy
+    parsing.  Large inputs already have many splits and pass unchanged, so this
+    never adds a shuffle at scale."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parsed_articles(elements: DataFrame) -> DataFrame:
     """Article elements with their parsed struct and well-formedness flag."""
-    articles = elements.filter(F.col("element") == ARTICLE)
+    articles = spread(elements.filter(F.col("element") == ARTICLE))
     parsed = articles.select(*_KEY, parse_article(F.col("xml")).alias("article"))
     return parsed.withColumn("well_formed", X.well_formed(F.col("article")))
 
@@ -56,26 +67,22 @@ def article_fields(elements: DataFrame, fields: dict[str, Column] | None = None,
     return out.dropDuplicates(_KEY)
 
 
+def _record_columns(article: Column) -> dict[str, Column]:
+    cols = X.record_fields(article)
+    cols["source_file"] = X.file_stem(F.col("file_name"))
+    return cols
+
+
 def extract_citations(elements: DataFrame) -> DataFrame:
     """The eleven-field citation record per distinct well-formed article with an
     integer PMID, plus the source stem of its file."""
-    def build(article):
-        cols = X.record_fields(article)
-        cols["source_file"] = X.file_stem(F.col("file_name"))
-        return cols
-
-    records = article_fields(elements, build=build).filter(F.col("pmid").isNotNull())
-    return records
-
-
-def citation_records_with_position(elements: DataFrame) -> DataFrame:
-    """``extract_citations`` keeping ``file_name`` and ``record_no``."""
-    return extract_citations(elements)
+    return article_fields(elements, build=_record_columns).filter(F.col("pmid").isNotNull())
 
 
-def records_only(df: DataFrame) -> DataFrame:
-    """Project to the record columns in canonical order."""
-    return df.select(*RECORD_FIELDS, "source_file")
+def extracted_articles(elements: DataFrame) -> DataFrame:
+    """Every distinct well-formed article with its record fields, including
+    those without an integer PMID (``pmid`` NULL), from a single parse."""
+    return article_fields(elements, build=_record_columns)
 
 
 def rejected_records(elements: DataFrame) -> DataFrame:
