@@ -244,6 +244,90 @@ def _existing_stage(spark: SparkSession, staged_path: str) -> DataFrame | None:
         return None
 
 
+def ingest_folder(
+    spark: SparkSession,
+    input_folder: str,
+    staged_path: str,
+    manifest_path: str,
+    resume: bool = True,
+    run_no: int = 0,
+) -> IngestRun:
+    """Stage the citation files of ``input_folder`` (plain or gzipped XML).
+
+    Only the pending files' paths are collected to the driver (one string per
+    file).  A file is staged when its text has the closing root tag and the XML
+    source reports no damaged element in it; otherwise it is recorded as
+    failed and stages nothing, and later runs retry it.  Each staged file
+    becomes its own output partition, named by stem.
+    """
+    from citeflow.sources import xml_files
+
+    ensure_checkpoint_dir(spark)
+    run = IngestRun(staged_path=staged_path, manifest_path=manifest_path)
+    sources = xml_files.list_sources(spark, input_folder)
+    if resume:
+        done = _existing_stage(spark, staged_path)
+        if done is not None:
+            sources = sources.join(staged_stems(done), "stem", "left_anti")
+    paths = [r.path for r in sources.select("path").collect()]
+    if not paths:
+        return run
+
+    records = xml_files.file_records(xml_files.read_articles(spark, paths)).checkpoint()
+    closed = xml_files.closed_files(spark, paths).withColumn("closed", F.lit(True))
+    damaged = records.groupBy("path").agg(F.count_if(~F.col("well_formed")).alias("bad_records"))
+    status = (
+        sources.join(closed, "path", "left")
+        .join(damaged, "path", "left")
+        .select(
+            "path",
+            "file_name",
+            "stem",
+            F.coalesce(F.col("closed"), F.lit(False)).alias("closed"),
+            F.coalesce(F.col("bad_records"), F.lit(0)).cast("bigint").alias("bad_records"),
+        )
+        .withColumn("valid", F.col("closed") & (F.col("bad_records") == 0))
+        .checkpoint()
+    )
+    valid_paths = status.filter("valid").select("path")
+    good = records.filter(F.col("well_formed")).join(valid_paths, "path", "left_semi")
+    observed = Observation("staged")
+    out = good.filter(F.col("pmid").isNotNull()).select(*RECORD_COLUMNS)
+    sinks.write_staged(out.observe(observed, F.count(F.lit(1)).alias("rows")), staged_path)
+    run.staged_rows = int(observed.get.get("rows", 0))
+    run.rejected_records = good.filter(F.col("pmid").isNull()).count()
+    reason = F.when(~F.col("closed"), F.lit(REASON_CUT_SHORT)).when(F.col("bad_records") > 0, F.lit(REASON_MALFORMED))
+    status.select(
+        "file_name",
+        "stem",
+        F.when(F.col("valid"), F.lit("staged")).otherwise(F.lit("failed")).alias("status"),
+        reason.alias("reason"),
+        "bad_records",
+        F.lit(run_no).cast("bigint").alias("run_no"),
+        F.current_timestamp().alias("run_at"),
+    ).write.mode("append").parquet(manifest_path)
+    run.failed = [r.file_name for r in status.filter(~F.col("valid")).select("file_name").collect()]
+    run.still_pending = run.failed
+    log.info("folder ingest: %d rows staged, %d rejected, failed %s", run.staged_rows, run.rejected_records, run.failed)
+    return run
+
+
+def run_folder_to_report(spark: SparkSession, input_folder: str, staged_path: str, report_path: str, manifest_path: str) -> dict:
+    """The whole job from files: stage pending files, reconcile input and
+    staged stems, and replace the published report over everything staged."""
+    run = ingest_folder(spark, input_folder, staged_path, manifest_path)
+    staged = tables.read_staged(spark, staged_path)
+    counts = publish_report(staged, report_path)
+    from citeflow.sources import xml_files
+
+    listing = xml_files.list_sources(spark, input_folder).select("stem")
+    present = staged_stems(staged)
+    missing = listing.join(present, "stem", "left_anti").count()
+    extra = present.join(listing, "stem", "left_anti").count()
+    log.info("folder to report: steps %s; %d input stems not staged, %d staged stems without input", counts, missing, extra)
+    return {"run": run, "steps": counts, "missing_stems": missing, "extra_stems": extra}
+
+
 def file_inventory_job(spark: SparkSession, folder: str) -> DataFrame:
     return file_inventory(tables.listing(spark, folder))
 
