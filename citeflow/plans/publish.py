@@ -126,50 +126,83 @@ def _set_current(spark: SparkSession, table_path: str, version_path: str) -> Non
     spark.createDataFrame([(version_path,)], "value string").coalesce(1).write.mode("overwrite").text(pointer)
 
 
-def read_published(spark: SparkSession, table_path: str) -> DataFrame:
-    version = current_version(spark, table_path)
-    if version is None:
-        raise FileNotFoundError(f"no published report under {table_path}")
-    return spark.read.parquet(version)
+def _version_paths(version: str) -> tuple[str, str]:
+    return posixpath.join(version, "report"), posixpath.join(version, "doi_winners")
 
 
 def publish_initial(spark: SparkSession, staged: DataFrame, table_path: str) -> str:
-    """Publish the report as version 0 of a versioned table."""
-    version = posixpath.join(_versions_path(table_path), "v0")
-    sinks.write_parquet(ranking.completeness_report(staged), version)
+    """Publish the report as the first version of a versioned table.
+
+    Beside the report rows, the version keeps the report's first step: the
+    winning row of every lower-cased DOI (one row per DOI).  That state is what
+    lets a later merge recompute only what new records touch."""
+    ranked = ranking.ranked_rows(staged)
+    winners = ranking.dedup_by_doi(ranked)
+    version = posixpath.join(_versions_path(table_path), "v-" + uuid.uuid4().hex)
+    report_path, winners_path = _version_paths(version)
+    sinks.write_parquet(winners, winners_path, max_files=max(1, spark.sparkContext.defaultParallelism))
+    sinks.write_parquet(ranking.completeness_report(staged), report_path)
     _set_current(spark, table_path, version)
     return version
 
 
-def merge_report(spark: SparkSession, table_path: str, staged: DataFrame, new_records: DataFrame) -> dict[str, int]:
+def read_published(spark: SparkSession, table_path: str) -> DataFrame:
+    version = current_version(spark, table_path)
+    if version is None:
+        raise FileNotFoundError(f"no published report under {table_path}")
+    return spark.read.parquet(_version_paths(version)[0])
+
+
+def merge_report(spark: SparkSession, table_path: str, new_records: DataFrame) -> dict[str, int]:
     """Upsert the published report with newly staged records, keyed by pmid.
 
-    The target rows are the report over staged plus new records.  Rows of
-    pmids that no longer survive are deleted, changed rows replaced and new
-    ones inserted; unchanged rows are carried over from the current version.
-    The result is written as a new version and the pointer switched only after
-    the write succeeds, so readers never see a half-merged table and a failed
-    merge leaves the current version intact.  Merging the same rows again
-    finds no change and writes nothing.
+    Only the DOI groups that receive new rows are re-ranked (against their
+    stored winner), and only the papers whose winners changed, or that gained
+    new rows, are re-ranked in the second step, against the stored winners of
+    their other DOIs.  Every other paper keeps its row: its set of DOI winners
+    is unchanged.  The touched keys are a small side that adaptive execution
+    broadcasts when its measured size allows, so the stored tables are scanned
+    but never shuffled whole.
+
+    Rows of papers that no longer survive are deleted, changed rows replaced
+    and new ones inserted.  The result is written as a new version and the
+    pointer switched only after both parts are written, so readers never see a
+    half-merged table.  Merging the same records again changes nothing and
+    writes nothing.  The state of the records already published is read from
+    the current version, not recomputed.
     """
-    current = read_published(spark, table_path)
-    new = new_records.select(*RECORD_COLUMNS).withColumn("staged_at", F.current_timestamp())
+    version = current_version(spark, table_path)
+    if version is None:
+        raise FileNotFoundError(f"no published report under {table_path}")
+    report_path, winners_path = _version_paths(version)
+    current = spark.read.parquet(report_path)
+    winners = spark.read.parquet(winners_path)
+
+    fresh = ranking.ranked_rows(new_records.select(*RECORD_COLUMNS))
+    touched_dois = fresh.select("doi").distinct()
+    old_touched = winners.join(touched_dois, "doi", "left_semi")
+    new_touched = ranking.dedup_by_doi(old_touched.unionByName(fresh))
     ensure_checkpoint_dir(spark)
-    target = ranking.completeness_report(staged.unionByName(new)).checkpoint()
-
-    changed = target.exceptAll(current)
-    deleted = current.join(target, "pmid", "left_anti")
-    touched = changed.select("pmid").unionByName(deleted.select("pmid"))
-    counts = {
-        "upserted": changed.count(),
-        "deleted": deleted.count(),
-    }
+    new_touched = new_touched.checkpoint()
+
+    touched_pmids = old_touched.select("pmid").unionByName(new_touched.select("pmid")).distinct().checkpoint()
+    merged_winners = winners.join(touched_dois, "doi", "left_anti").unionByName(new_touched)
+    candidates = merged_winners.join(touched_pmids, "pmid", "left_semi")
+    recomputed = ranking.require_doi(ranking.latest_revision(candidates)).select(*current.columns).checkpoint()
+
+    old_rows = current.join(touched_pmids, "pmid", "left_semi")
+    changed = recomputed.exceptAll(old_rows)
+    deleted = old_rows.join(recomputed, "pmid", "left_anti")
+    counts = {"upserted": changed.count(), "deleted": deleted.count()}
     if counts["upserted"] == 0 and counts["deleted"] == 0:
         return counts
-    merged = current.join(touched, "pmid", "left_anti").unionByName(changed)
-    version = posixpath.join(_versions_path(table_path), "v-" + uuid.uuid4().hex)
-    sinks.write_parquet(merged, version)
-    _set_current(spark, table_path, version)
+
+    merged = current.join(touched_pmids, "pmid", "left_anti").unionByName(recomputed)
+    target = posixpath.join(_versions_path(table_path), "v-" + uuid.uuid4().hex)
+    new_report, new_winners = _version_paths(target)
+    sinks.write_parquet(merged_winners, new_winners, max_files=max(1, spark.sparkContext.defaultParallelism))
+    sinks.write_parquet(merged, new_report)
+    _set_current(spark, table_path, target)
     log.info("report merge: %s", counts)
     return counts
 
@@ -181,5 +214,5 @@ def incremental_report_merge_job(spark: SparkSession, folder: str) -> DataFrame:
     table_path = work_path(spark, "published", "report_merge", unique=True)
     publish_initial(spark, staged, table_path)
     new = ingest.resume_ingest(tables.elements(spark, folder), tables.listing(spark, folder), staged)
-    merge_report(spark, table_path, staged, new)
+    merge_report(spark, table_path, new)
     return read_published(spark, table_path)

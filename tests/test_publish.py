@@ -56,10 +56,10 @@ def test_merge_equals_rebuild_and_is_idempotent(spark, tmp_path):
     table = str(tmp_path / "published")
     publish.publish_initial(spark, staged, table)
     new = ingest.resume_ingest(tables.elements(spark, path), tables.listing(spark, path), staged)
-    first = publish.merge_report(spark, table, staged, new)
+    first = publish.merge_report(spark, table, new)
     assert first["upserted"] > 0
     assert spark_rows(publish.read_published(spark, table)) == spark_rows(ingest.updated_report(staged, new))
-    second = publish.merge_report(spark, table, staged, new)
+    second = publish.merge_report(spark, table, new)
     assert second == {"upserted": 0, "deleted": 0}
 
 
@@ -73,3 +73,18 @@ def test_stage_records_replaces_only_written_stems(spark, tmp_path):
     written = {r.source_file: r[1] for r in records.groupBy("source_file").count().collect()}
     got = {r.source_file: r.rows for r in publish.stage_records(records, folder).collect()}
     assert got == {**before, **written}
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_merge_of_random_split_equals_full_report(spark, tmp_path, seed):
+    from pyspark.sql import functions as F
+
+    path = os.path.join(data_root(), "odd")
+    staged = tables.staged(spark, path)
+    part = staged.withColumn("_side", F.rand(seed) < 0.7)
+    old, new = part.filter("_side").drop("_side"), part.filter("NOT _side").drop("_side")
+    old, new = old.checkpoint(), new.checkpoint()
+    table = str(tmp_path / "published")
+    publish.publish_initial(spark, old, table)
+    publish.merge_report(spark, table, new)
+    assert spark_rows(publish.read_published(spark, table)) == spark_rows(ranking.completeness_report(old.unionByName(new)))
