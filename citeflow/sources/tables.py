@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citeflow.schema import ELEMENT_SCHEMA, LISTING_SCHEMA, STAGED_SCHEMA
 
@@ -44,6 +45,46 @@ def read_staged(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STAGED_SCHEMA).parquet(path)
 
 
+def list_text_to_array(text: Column) -> Column:
+    """Parse a list stored as its text form (``"['D1', 'D2']"``, ``'[]'``) into
+    an array of its quoted items."""
+    return F.when(text.isNull(), F.lit(None)).otherwise(
+        F.regexp_extract_all(text, F.lit(r"'([^']*)'"), 1)
+    )
+
+
+def read_text_list_staged(spark: SparkSession, path: str) -> DataFrame:
+    """Read staged files whose lists were stored as text, one file per input
+    file, into the staged schema.
+
+    Such files carry ``PMID`` and ``journal_ISSN`` column names, lists as their
+    text form, and no stem column: the stem is taken from each file's name (up
+    to the first dot).  ``staged_at`` is the file's modification time.
+    """
+    raw = spark.read.parquet(path)
+    cols = {c.lower(): c for c in raw.columns}
+
+    def col(name):
+        return F.col(cols[name]) if name in cols else F.lit(None)
+
+    name = F.element_at(F.split(F.col("_metadata.file_name"), "/"), -1)
+    return raw.select(
+        col("pmid").cast("bigint").alias("pmid"),
+        list_text_to_array(col("mesh").cast("string")).alias("mesh"),
+        list_text_to_array(col("grants").cast("string")).alias("grants"),
+        col("year").cast("string").alias("year"),
+        col("journal_issn").cast("string").alias("journal_issn"),
+        col("journal_title").cast("string").alias("journal_title"),
+        list_text_to_array(col("chemical").cast("string")).alias("chemical"),
+        col("doi").cast("string").alias("doi"),
+        col("title").cast("string").alias("title"),
+        col("abstract").cast("string").alias("abstract"),
+        col("date_revised").cast("string").alias("date_revised"),
+        F.substring_index(name, ".", 1).alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("staged_at"),
+    )
+
+
 def staged(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, STAGED)
 

@@ -98,3 +98,25 @@ def test_plan_has_no_python_and_no_single_partition(spark, sf_small):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "BatchEvalPython" not in plan
     assert "SinglePartition" not in plan
+
+
+def test_text_list_staged_files_feed_the_report(spark, tmp_path):
+    import pandas as pd
+
+    from citeflow.sources import tables
+
+    # Made-up staged files in the text-list layout, one per input file.
+    a = pd.DataFrame({
+        "PMID": [1, 2], "mesh": ["['D000003']", "[]"], "grants": ["['R01 AB1']", "[]"], "year": ["2019", ""],
+        "journal_ISSN": ["1234-5678", ""], "journal_title": ["J", "K"], "chemical": ["['C000001']", "[]"],
+        "doi": ["10.1000/abc.1", "10.1000/x"], "title": ["Salt & growth.", ""], "abstract": ["First.Second.", ""],
+        "date_revised": ["2021-03-09", "0000-00-00"],
+    })
+    b = a.iloc[:1].assign(date_revised="2022-01-01", abstract="")
+    a.to_parquet(tmp_path / "medsyn01n0001.parquet", index=False)
+    b.to_parquet(tmp_path / "medsyn01n0002.parquet", index=False)
+    staged = tables.read_text_list_staged(spark, str(tmp_path))
+    rows = {(r.pmid, r.source_file): r for r in staged.collect()}
+    assert rows[(1, "medsyn01n0001")].mesh == ["D000003"] and rows[(2, "medsyn01n0001")].grants == []
+    got = sorted(map(tuple, ranking.completeness_report(staged).collect()))
+    assert got == [(1, "10.1000/abc.1", 0, 1, 1, 1), (2, "10.1000/x", 0, 0, 0, 0)]
