@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-import xml_reference as R
+import xml_brute_force as R
 from citeflow.functions import extract as X
 from citeflow.plans import extraction
 from citeflow.sources import elements as E

@@ -4,7 +4,7 @@ import os
 import duckdb
 import pytest
 
-import xml_reference as R
+import xml_brute_force as R
 from citeflow.operators import ranking
 from citeflow.plans import ingest
 from citeflow.sources import tables
