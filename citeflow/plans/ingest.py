@@ -108,10 +108,13 @@ def element_health(elements: DataFrame) -> DataFrame:
     )
 
 
-def file_status(listing: DataFrame, elements: DataFrame) -> DataFrame:
-    """Every citation file with its validity and, when it fails, the reason."""
+def file_status(listing: DataFrame, elements: DataFrame, health: DataFrame | None = None) -> DataFrame:
+    """Every citation file with its validity and, when it fails, the reason.
+
+    ``health`` (per file ``bad_articles`` and ``bad_records``) may be given when
+    the caller already parsed the elements; otherwise it is computed."""
     files = citation_files(listing)
-    health = element_health(elements)
+    health = element_health(elements) if health is None else health
     joined = files.join(health, "file_name", "left")
     bad_records = F.coalesce(F.col("bad_records"), F.lit(0)).cast("bigint")
     bad_articles = F.coalesce(F.col("bad_articles"), F.lit(0))
@@ -199,13 +202,27 @@ def run_ingest(
     done = already_staged
     if resume and done is None:
         done = _existing_stage(spark, staged_path)
-    status = file_status(listing, elements)
+    files = citation_files(listing)
     if resume and done is not None:
-        status = status.join(staged_stems(done), "stem", "left_anti")
+        files = files.join(staged_stems(done), "stem", "left_anti")
+    candidates = elements.join(files.select("file_name"), "file_name", "left_semi")
+
+    # One full parse of every candidate article, kept (damaged ones flagged);
+    # only the few non-article elements get the cheap well-formedness probe.
+    parsed = E.extracted_articles(candidates, keep_damaged=True).checkpoint()
+    others = E.element_kinds(candidates.filter(F.col("element") != E.ARTICLE))
+    checks = parsed.select("file_name", "well_formed", F.lit(True).alias("is_article")).unionByName(
+        others.select("file_name", "well_formed", F.lit(False).alias("is_article"))
+    )
+    health = checks.groupBy("file_name").agg(
+        F.count_if(~F.col("well_formed") & F.col("is_article")).alias("bad_articles"),
+        F.count_if(~F.col("well_formed")).alias("bad_records"),
+    )
+    status = file_status(listing, elements, health=health).join(files.select("file_name"), "file_name", "left_semi")
     status = status.checkpoint()
     valid_names = status.filter(F.col("valid")).select("file_name")
 
-    articles = E.extracted_articles(elements).join(valid_names, "file_name", "left_semi").checkpoint()
+    articles = parsed.filter(F.col("well_formed")).join(valid_names, "file_name", "left_semi")
     rejected = articles.filter(F.col("pmid").isNull())
     records = articles.filter(F.col("pmid").isNotNull())
     staged_rows = F.count(F.lit(1)).alias("rows")

@@ -54,16 +54,21 @@ def parsed_articles(elements: DataFrame) -> DataFrame:
     return parsed.withColumn("well_formed", X.well_formed(F.col("article")))
 
 
-def article_fields(elements: DataFrame, fields: dict[str, Column] | None = None, build=None) -> DataFrame:
+def article_fields(elements: DataFrame, fields: dict[str, Column] | None = None, build=None, keep_damaged: bool = False) -> DataFrame:
     """One row per distinct well-formed article element with the given fields.
 
     ``build`` maps the article struct column to a dict of output columns;
-    exact copies of an element (same file and position) count once.
+    exact copies of an element (same file and position) count once.  With
+    ``keep_damaged`` damaged elements are kept too, flagged by a
+    ``well_formed`` column (their fields are meaningless).
     """
-    parsed = parsed_articles(elements).filter(F.col("well_formed"))
+    parsed = parsed_articles(elements)
+    if not keep_damaged:
+        parsed = parsed.filter(F.col("well_formed"))
     article = F.col("article")
     columns = build(article) if build is not None else (fields or {})
-    out = parsed.select(*_KEY, *[c.alias(n) for n, c in columns.items()])
+    flag = [F.col("well_formed")] if keep_damaged else []
+    out = parsed.select(*_KEY, *flag, *[c.alias(n) for n, c in columns.items()])
     return out.dropDuplicates(_KEY)
 
 
@@ -79,10 +84,11 @@ def extract_citations(elements: DataFrame) -> DataFrame:
     return article_fields(elements, build=_record_columns).filter(F.col("pmid").isNotNull())
 
 
-def extracted_articles(elements: DataFrame) -> DataFrame:
+def extracted_articles(elements: DataFrame, keep_damaged: bool = False) -> DataFrame:
     """Every distinct well-formed article with its record fields, including
-    those without an integer PMID (``pmid`` NULL), from a single parse."""
-    return article_fields(elements, build=_record_columns)
+    those without an integer PMID (``pmid`` NULL), from a single parse; with
+    ``keep_damaged`` damaged articles are kept and flagged."""
+    return article_fields(elements, build=_record_columns, keep_damaged=keep_damaged)
 
 
 def rejected_records(elements: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Ingesting update files as their elements land, with restart after a stop.
 
 Each micro-batch of landed elements is first written to a landing table
-(keyed by batch id, so a replayed batch replaces itself).  The files touched by
+partitioned by file and batch id, so a replayed batch replaces itself and a
+file's elements are read back by partition pruning.  The files touched by
 the batch are then validated over *all* of their landed elements and the
 listing's closing-tag check; valid files whose stem has no earlier staged
 output are staged with per-stem replacement, and invalid ones are recorded as
@@ -20,9 +21,15 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from citeflow.plans import ingest
 from citeflow.schema import ELEMENT_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
+
+LANDING_SCHEMA = T.StructType(
+    [f for f in ELEMENT_SCHEMA.fields if f.name != "file_name"]
+    + [T.StructField("file_name", T.StringType()), T.StructField("batch_id", T.LongType())]
+)
 from citeflow.sources import tables
 from citeflow.streaming.common import run_available, stream_dirs, stream_table
 
@@ -44,15 +51,19 @@ def start_ingest_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         (
             batch.select("file_name", "record_no", "element", "xml", "file_modified_at")
-            .withColumn("batch_id", F.lit(batch_id))
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy("file_name", "batch_id")
             .parquet(landing)
         )
-        touched = batch.select("file_name").distinct()
-        landed = spark.read.parquet(landing).drop("batch_id").join(touched, "file_name", "left_semi")
-        files = listing.join(touched, "file_name", "left_semi")
+        # The files this batch touched: a handful of names, so the landing
+        # table is read through partition pruning, not scanned whole.
+        touched = [r.file_name for r in batch.select("file_name").distinct().collect()]
+        if not touched:
+            return
+        landed = spark.read.schema(LANDING_SCHEMA).parquet(landing).filter(F.col("file_name").isin(touched))
+        files = listing.filter(F.col("file_name").isin(touched))
         ingest.run_ingest(
             spark, landed, files, staged_path, manifest,
             already_staged=already_staged, resume=already_staged is not None, run_no=batch_id,
