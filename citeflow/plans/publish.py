@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from citeflow.operators import ranking
 from citeflow.plans import ingest
 from citeflow.plans.report import publish_report
-from citeflow.schema import FLAT_EXPORT_COLUMNS, RECORD_COLUMNS
+from citeflow.schema import FLAT_EXPORT_COLUMNS, RECORD_COLUMNS, REPORT_COLUMNS
 from citeflow.session import ensure_checkpoint_dir, work_path
 from citeflow.sources import sinks, tables
 
@@ -137,11 +137,13 @@ def publish_initial(spark: SparkSession, staged: DataFrame, table_path: str) ->
     winning row of every lower-cased DOI (one row per DOI).  That state is what
     lets a later merge recompute only what new records touch."""
     ranked = ranking.ranked_rows(staged)
-    winners = ranking.dedup_by_doi(ranked)
     version = posixpath.join(_versions_path(table_path), "v-" + uuid.uuid4().hex)
     report_path, winners_path = _version_paths(version)
-    sinks.write_parquet(winners, winners_path, max_files=max(1, spark.sparkContext.defaultParallelism))
-    sinks.write_parquet(ranking.completeness_report(staged), report_path)
+    sinks.write_parquet(ranking.dedup_by_doi(ranked), winners_path, max_files=max(1, spark.sparkContext.defaultParallelism))
+    # The report's first step is exactly the stored winners: finish from them.
+    winners = spark.read.parquet(winners_path)
+    report = ranking.require_doi(ranking.latest_revision(winners)).select(*REPORT_COLUMNS)
+    sinks.write_parquet(report, report_path)
     _set_current(spark, table_path, version)
     return version
 
@@ -178,12 +180,12 @@ def merge_report(spark: SparkSession, table_path: str, new_records: DataFrame) -
     current = spark.read.parquet(report_path)
     winners = spark.read.parquet(winners_path)
 
-    fresh = ranking.ranked_rows(new_records.select(*RECORD_COLUMNS))
+    ensure_checkpoint_dir(spark)
+    # The new records are ranked once; every later step reads that result.
+    fresh = ranking.ranked_rows(new_records.select(*RECORD_COLUMNS)).checkpoint()
     touched_dois = fresh.select("doi").distinct()
     old_touched = winners.join(touched_dois, "doi", "left_semi")
-    new_touched = ranking.dedup_by_doi(old_touched.unionByName(fresh))
-    ensure_checkpoint_dir(spark)
-    new_touched = new_touched.checkpoint()
+    new_touched = ranking.dedup_by_doi(old_touched.unionByName(fresh)).checkpoint()
 
     touched_pmids = old_touched.select("pmid").unionByName(new_touched.select("pmid")).distinct().checkpoint()
     merged_winners = winners.join(touched_dois, "doi", "left_anti").unionByName(new_touched)
