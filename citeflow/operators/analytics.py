@@ -154,3 +154,21 @@ def top_journals_missing_abstract(staged: DataFrame, k: int = 20) -> DataFrame:
     top = grouped.filter(F.col("missing") > 0).orderBy(F.col("missing").desc(), F.col("journal_title").asc()).limit(k)
     order = Window.orderBy(F.col("missing").desc(), F.col("journal_title").asc())
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "journal_title", "missing", "papers")
+
+
+def report_provenance(staged: DataFrame) -> DataFrame:
+    """Per staged stem: its staged rows and the reported papers whose winning
+    row it supplied.  A stem that supplies nothing is wholly superseded."""
+    steps = ranking.report_steps(ranking.ranked_rows(staged))
+    supplied = ranking.require_doi(steps.second)
+    papers = supplied.groupBy("source_file").agg(F.count(F.lit(1)).alias("papers"))
+    rows = staged.groupBy("source_file").agg(F.count(F.lit(1)).alias("staged_rows"))
+    joined = rows.join(papers, "source_file", "left")
+    return joined.select("source_file", "staged_rows", F.coalesce(F.col("papers"), F.lit(0)).cast("bigint").alias("papers"))
+
+
+def doi_prefix_counts(report: DataFrame) -> DataFrame:
+    """Reported papers per DOI registrant prefix (the text before the first
+    '/'; '' when the DOI has none)."""
+    prefix = F.when(F.col("doi").contains("/"), F.substring_index(F.col("doi"), "/", 1)).otherwise(F.lit(""))
+    return report.groupBy(prefix.alias("prefix")).agg(F.count(F.lit(1)).alias("papers"))

@@ -113,6 +113,14 @@ def approx_mesh_heavy_hitters_job(spark, folder):
     return sketches.mesh_heavy_hitters(_staged(spark, folder))
 
 
+def report_provenance_job(spark, folder):
+    return A.report_provenance(_staged(spark, folder))
+
+
+def doi_prefix_counts_job(spark, folder):
+    return A.doi_prefix_counts(ranking.completeness_report(_staged(spark, folder)))
+
+
 # DuckDB SQL for the jobs above.
 
 
@@ -246,3 +254,17 @@ reach(pmid, other) AS (
 lab AS (SELECT pmid, min(other) AS cluster FROM reach GROUP BY 1)
 SELECT pmid, cluster, count(*) OVER (PARTITION BY cluster) AS size FROM lab
 """
+
+REPORT_PROVENANCE_SQL = f"""
+{_survivors_sql(["source_file"])},
+supplied AS (SELECT source_file, count(*) AS papers FROM survivors GROUP BY 1),
+staged AS (SELECT source_file, count(*) AS staged_rows FROM staged_citations GROUP BY 1)
+SELECT staged.source_file, staged_rows, coalesce(papers, 0) AS papers
+FROM staged LEFT JOIN supplied USING (source_file)
+"""
+
+DOI_PREFIX_COUNTS_SQL = f"""
+WITH r AS ({COMPLETENESS_REPORT_SQL})
+SELECT CASE WHEN contains(doi, '/') THEN split_part(doi, '/', 1) ELSE '' END AS prefix, count(*) AS papers
+FROM r GROUP BY 1
+"""
