@@ -104,7 +104,7 @@ def stage_records(records: DataFrame, staged_path: str) -> DataFrame:
 
 # Incremental merge of the published report.
 
-_POINTER = "_current"
+_VERSION_LOG = "_versions"
 
 
 def _versions_path(table_path: str) -> str:
@@ -112,18 +112,26 @@ def _versions_path(table_path: str) -> str:
 
 
 def current_version(spark: SparkSession, table_path: str) -> str | None:
-    """Folder of the table's current version, read from its pointer file."""
-    pointer = posixpath.join(table_path, _POINTER)
+    """Folder of the table's current version: the latest entry of its
+    append-only version log."""
+    log_path = posixpath.join(table_path, _VERSION_LOG)
     try:
-        rows = spark.read.text(pointer).collect()
+        latest = spark.read.parquet(log_path).orderBy(F.desc("seq"), F.desc("version")).limit(1).collect()
     except Exception:
         return None
-    return rows[0][0].strip() if rows else None
+    return latest[0].version if latest else None
 
 
 def _set_current(spark: SparkSession, table_path: str, version_path: str) -> None:
-    pointer = posixpath.join(table_path, _POINTER)
-    spark.createDataFrame([(version_path,)], "value string").coalesce(1).write.mode("overwrite").text(pointer)
+    """Make ``version_path`` current by appending it to the version log.
+
+    Appending commits atomically and removes nothing, so a reader always finds
+    a complete current version, before or after the switch."""
+    log_path = posixpath.join(table_path, _VERSION_LOG)
+    entry = spark.createDataFrame([(version_path,)], "version string").select(
+        "version", F.current_timestamp().alias("created_at"), F.lit(uuid.uuid1().time).cast("bigint").alias("seq")
+    )
+    entry.coalesce(1).write.mode("append").parquet(log_path)
 
 
 def _version_paths(version: str) -> tuple[str, str]:

@@ -48,8 +48,8 @@ def write_jdbc(
 ) -> None:
     """Write ``df`` to a database table through JDBC.
 
-    ``mode`` is ``overwrite`` (replace the table's contents, creating it when
-    missing), ``append`` (keep existing rows) or ``errorifexists`` (fail, and
+    ``mode`` is ``overwrite`` (replace the table's contents by truncating it,
+    creating it when missing), ``append`` (keep existing rows) or ``errorifexists`` (fail, and
     change nothing, when the table exists).  Connection settings, including
     credentials and the driver class, come only from the caller.
     """
@@ -57,6 +57,10 @@ def write_jdbc(
         raise ValueError(f"unsupported JDBC write mode {mode!r}")
     props = dict(properties or {})
     props.setdefault("batchsize", str(batchsize))
+    if mode == "overwrite":
+        # Replace the rows, keep the table: its definition, indexes and grants
+        # survive; a missing table is created.
+        props.setdefault("truncate", "true")
     df.repartition(writers).write.jdbc(url=url, table=table, mode=mode, properties=props)
 
 
