@@ -35,6 +35,36 @@ _corrupt_record string
 
 DELETION_SCHEMA = f"PMID array<{_TEXT}>, _corrupt_record string"
 
+
+def _in_citation(part: str) -> str:
+    return f"MedlineCitation struct<{part}>, _corrupt_record string"
+
+
+def _in_article(part: str) -> str:
+    return _in_citation(f"Article: struct<{part}>")
+
+
+def _in_journal(part: str) -> str:
+    return _in_article(f"Journal: struct<{part}>")
+
+
+# Schemas naming only the path one field needs.  The parser still reads (and
+# checks) the whole element but builds nothing else, which makes single-field
+# extraction several times cheaper than parsing the full article schema.
+FIELD_SCHEMAS = {
+    "pmid": _in_citation(f"PMID: {_TEXT}"),
+    "date_revised": _in_citation(f"DateRevised: struct<Year: {_TEXT}, Month: {_TEXT}, Day: {_TEXT}>"),
+    "journal_issn": _in_journal(f"ISSN: {_TEXT}"),
+    "year": _in_journal("JournalIssue: struct<PubDate: string>"),
+    "journal_title": _in_journal(f"Title: {_TEXT}"),
+    "title": _in_article(f"ArticleTitle: struct<_VALUE: array<string>, b: {_INLINE}, sup: {_INLINE}, i: array<{_TEXT}>>"),
+    "abstract": _in_article(f"Abstract: struct<AbstractText: array<{_TEXT}>>"),
+    "grants": _in_article(f"GrantList: struct<Grant: array<struct<GrantID: {_TEXT}>>>"),
+    "mesh": _in_citation("MeshHeadingList: struct<MeshHeading: array<struct<DescriptorName: struct<_UI: string, _Type: string>>>>"),
+    "chemical": _in_citation("ChemicalList: struct<Chemical: array<struct<NameOfSubstance: struct<_UI: string>>>>"),
+    "doi": "PubmedData struct<ArticleIdList: struct<ArticleId: array<struct<_VALUE: array<string>, _IdType: string>>>>, _corrupt_record string",
+}
+
 # Reader options: keep white space (mixed content needs it) and keep damaged
 # elements as corrupt rows instead of failing the job.
 XML_OPTIONS = {

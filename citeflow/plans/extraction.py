@@ -18,8 +18,10 @@ from citeflow.sources import tables
 
 
 def _field_job(name: str, fn):
+    schema = X.FIELD_SCHEMAS[name]
+
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return E.article_fields(tables.elements(spark, folder), build=lambda a: {name: fn(a)})
+        return E.article_fields(tables.elements(spark, folder), build=lambda a: {name: fn(a)}, schema=schema)
 
     job.__name__ = f"extract_{name}_job"
     job.__doc__ = f"One row per distinct well-formed article element with its {name}."

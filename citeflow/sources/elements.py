@@ -25,9 +25,10 @@ _KEY = ["file_name", "record_no"]
 _CHECK_SCHEMA = "_probe string, _corrupt_record string"
 
 
-def parse_article(xml: Column) -> Column:
-    """Parse a ``PubmedArticle`` element into the article struct."""
-    return F.from_xml(protect_inline_whitespace(xml), X.ARTICLE_SCHEMA, X.XML_OPTIONS)
+def parse_article(xml: Column, schema: str = X.ARTICLE_SCHEMA) -> Column:
+    """Parse a ``PubmedArticle`` element into the article struct (or into the
+    narrower ``schema`` when only some paths are needed)."""
+    return F.from_xml(protect_inline_whitespace(xml), schema, X.XML_OPTIONS)
 
 
 def is_well_formed(xml: Column) -> Column:
@@ -47,22 +48,29 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def parsed_articles(elements: DataFrame) -> DataFrame:
+def parsed_articles(elements: DataFrame, schema: str = X.ARTICLE_SCHEMA) -> DataFrame:
     """Article elements with their parsed struct and well-formedness flag."""
     articles = spread(elements.filter(F.col("element") == ARTICLE))
-    parsed = articles.select(*_KEY, parse_article(F.col("xml")).alias("article"))
+    parsed = articles.select(*_KEY, parse_article(F.col("xml"), schema).alias("article"))
     return parsed.withColumn("well_formed", X.well_formed(F.col("article")))
 
 
-def article_fields(elements: DataFrame, fields: dict[str, Column] | None = None, build=None, keep_damaged: bool = False) -> DataFrame:
+def article_fields(
+    elements: DataFrame,
+    fields: dict[str, Column] | None = None,
+    build=None,
+    keep_damaged: bool = False,
+    schema: str = X.ARTICLE_SCHEMA,
+) -> DataFrame:
     """One row per distinct well-formed article element with the given fields.
 
     ``build`` maps the article struct column to a dict of output columns;
     exact copies of an element (same file and position) count once.  With
     ``keep_damaged`` damaged elements are kept too, flagged by a
-    ``well_formed`` column (their fields are meaningless).
+    ``well_formed`` column (their fields are meaningless).  ``schema`` may
+    narrow the parse to the paths the fields read.
     """
-    parsed = parsed_articles(elements)
+    parsed = parsed_articles(elements, schema)
     if not keep_damaged:
         parsed = parsed.filter(F.col("well_formed"))
     article = F.col("article")
@@ -93,7 +101,7 @@ def extracted_articles(elements: DataFrame, keep_damaged: bool = False) -> DataF
 
 def rejected_records(elements: DataFrame) -> DataFrame:
     """Well-formed article elements that lack an integer PMID."""
-    rows = article_fields(elements, {"pmid": X.pmid(F.col("article"))})
+    rows = article_fields(elements, {"pmid": X.pmid(F.col("article"))}, schema=X.FIELD_SCHEMAS["pmid"])
     return rows.filter(F.col("pmid").isNull()).select(*_KEY)
 
 

@@ -164,3 +164,21 @@ def test_damaged_elements_are_not_articles(spark):
     assert [r.pmid for r in E.extract_citations(df).collect()] == [1]
     counts = E.element_counts(df).collect()[0]
     assert (counts.articles, counts.malformed) == (1, 2)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_single_field_schemas_give_the_same_values(spark, folder):
+    path = os.path.join(data_root(), folder)
+    elements = spark.read.parquet(f"{path}/citation_records.parquet")
+    full = {(r.file_name, r.record_no): r.asDict() for r in E.article_fields(elements, build=lambda a: X.record_fields(a)).collect()}
+    jobs = {
+        "pmid": extraction.extract_pmid_job, "date_revised": extraction.extract_date_revised_job,
+        "journal_issn": extraction.extract_journal_issn_job, "year": extraction.extract_publication_year_job,
+        "doi": extraction.extract_doi_job, "journal_title": extraction.extract_journal_title_job,
+        "title": extraction.extract_article_title_job, "abstract": extraction.extract_abstract_job,
+        "grants": extraction.extract_grant_ids_job, "mesh": extraction.extract_mesh_ids_job,
+        "chemical": extraction.extract_chemical_ids_job,
+    }
+    for name, job in jobs.items():
+        got = {(r.file_name, r.record_no): r[name] for r in job(spark, path).collect()}
+        assert got == {k: v[name] for k, v in full.items()}, name
