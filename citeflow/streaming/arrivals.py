@@ -8,7 +8,9 @@ hour windows on the file's modification time, aligned to whole UTC hours.
 included, keeping deduplication keys for the life of the stream (in the state
 store, on disk with RocksDB).  With a watermark, deduplication state and
 windows older than the watermark are dropped, and files arriving later than
-the allowed delay are not counted.
+the allowed delay are not counted.  Spark checks late rows against the
+watermark of the previous micro-batch, so a late file is dropped once the
+watermark that excludes it has been in effect for one batch.
 """
 
 from __future__ import annotations

@@ -73,3 +73,30 @@ def test_ingest_stream_equals_resume_and_restarts_cleanly(spark, tmp_path):
     assert spark_rows(stream_ingest.read_staged_stream(spark, base)) == first
     want = spark_rows(ingest.resume_ingest(tables.elements(spark, folder), listing, staged))
     assert first == want
+
+
+def test_watermark_drops_files_arriving_too_late(spark, tmp_path):
+    import datetime
+    import time
+
+    from citeflow.schema import ELEMENT_SCHEMA
+
+    # Made-up landed elements: two recent files, then one modified hours
+    # earlier.  Spark filters late rows against the previous micro-batch's
+    # watermark, so the late file lands third.
+    def rows(name, hour, minute):
+        t = datetime.datetime(2026, 5, 1, hour, minute)
+        return [(name, i, "PubmedArticle", "<PubmedArticle/>", t) for i in range(3)]
+
+    landing = tmp_path / "in" / "citation_records.parquet"
+    for folder, name, hour, minute in [("a", "recent.xml", 12, 30), ("b", "next.xml", 12, 40), ("c", "late.xml", 5, 30)]:
+        spark.createDataFrame(rows(name, hour, minute), ELEMENT_SCHEMA).coalesce(1).write.parquet(str(landing / folder))
+        time.sleep(1.1)
+    stream = (
+        spark.readStream.schema(ELEMENT_SCHEMA).option("maxFilesPerTrigger", 1)
+        .option("recursiveFileLookup", "true").parquet(str(landing))
+    )
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    arrivals.run_hourly_arrivals(stream, out, cp, watermark="1 hour")
+    got = {(r.window_start.hour, r.elements) for r in arrivals.read_arrivals(spark, out).collect()}
+    assert got == {(12, 6)}
