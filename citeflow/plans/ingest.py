@@ -141,18 +141,36 @@ def failed_files(listing: DataFrame, elements: DataFrame) -> DataFrame:
     return status.filter(F.col("reason").isNotNull()).select("file_name", "reason", "bad_records")
 
 
+def file_health(parsed: DataFrame, elements: DataFrame) -> DataFrame:
+    """Per file: damaged articles and damaged elements of any kind.
+
+    Article health comes from ``parsed`` (articles parsed once, damaged ones
+    kept and flagged); only the non-article elements get the cheap
+    well-formedness probe."""
+    others = E.element_kinds(elements.filter(F.col("element") != E.ARTICLE))
+    checks = parsed.select("file_name", "well_formed", F.lit(True).alias("is_article")).unionByName(
+        others.select("file_name", "well_formed", F.lit(False).alias("is_article"))
+    )
+    return checks.groupBy("file_name").agg(
+        F.count_if(~F.col("well_formed") & F.col("is_article")).alias("bad_articles"),
+        F.count_if(~F.col("well_formed")).alias("bad_records"),
+    )
+
+
 def records_of_valid_files(elements: DataFrame, listing: DataFrame, only_stems_not_in: DataFrame | None = None) -> DataFrame:
     """Citation records of every valid file (optionally only of pending stems),
     keeping ``file_name`` and ``record_no``.
 
-    The per-file validity table has one row per file; joining it is a
-    semi-join that adaptive execution broadcasts when its measured size is
-    small, so the records are never shuffled by file.
+    Articles are parsed once; the per-file validity table has one row per
+    file, and joining it is a semi-join that adaptive execution broadcasts
+    when its measured size is small, so the records are never shuffled by
+    file.
     """
-    status = file_status(listing, elements).filter(F.col("valid"))
+    parsed = E.extracted_articles(elements, keep_damaged=True)
+    status = file_status(listing, elements, health=file_health(parsed, elements)).filter(F.col("valid"))
     if only_stems_not_in is not None:
         status = status.join(staged_stems(only_stems_not_in), "stem", "left_anti")
-    records = E.extract_citations(elements)
+    records = parsed.filter(F.col("well_formed") & F.col("pmid").isNotNull()).drop("well_formed")
     return records.join(status.select("file_name"), "file_name", "left_semi")
 
 
@@ -207,18 +225,10 @@ def run_ingest(
         files = files.join(staged_stems(done), "stem", "left_anti")
     candidates = elements.join(files.select("file_name"), "file_name", "left_semi")
 
-    # One full parse of every candidate article, kept (damaged ones flagged);
-    # only the few non-article elements get the cheap well-formedness probe.
+    # One full parse of every candidate article, kept (damaged ones flagged)
+    # and checkpointed; only non-article elements get the cheap probe.
     parsed = E.extracted_articles(candidates, keep_damaged=True).checkpoint()
-    others = E.element_kinds(candidates.filter(F.col("element") != E.ARTICLE))
-    checks = parsed.select("file_name", "well_formed", F.lit(True).alias("is_article")).unionByName(
-        others.select("file_name", "well_formed", F.lit(False).alias("is_article"))
-    )
-    health = checks.groupBy("file_name").agg(
-        F.count_if(~F.col("well_formed") & F.col("is_article")).alias("bad_articles"),
-        F.count_if(~F.col("well_formed")).alias("bad_records"),
-    )
-    status = file_status(listing, elements, health=health).join(files.select("file_name"), "file_name", "left_semi")
+    status = file_status(listing, elements, health=file_health(parsed, candidates)).join(files.select("file_name"), "file_name", "left_semi")
     status = status.checkpoint()
     valid_names = status.filter(F.col("valid")).select("file_name")
 

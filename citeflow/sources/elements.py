@@ -71,13 +71,16 @@ def article_fields(
     narrow the parse to the paths the fields read.
     """
     parsed = parsed_articles(elements, schema)
-    if not keep_damaged:
-        parsed = parsed.filter(F.col("well_formed"))
     article = F.col("article")
     columns = build(article) if build is not None else (fields or {})
-    flag = [F.col("well_formed")] if keep_damaged else []
-    out = parsed.select(*_KEY, *flag, *[c.alias(n) for n, c in columns.items()])
-    return out.dropDuplicates(_KEY)
+    out = parsed.select(*_KEY, "well_formed", *[c.alias(n) for n, c in columns.items()]).dropDuplicates(_KEY)
+    if keep_damaged:
+        return out
+    # Filtering after the copy removal keeps the parse single: a predicate on
+    # an aggregated column cannot be pushed below the aggregate, whereas a
+    # filter on the parsed struct would be pushed into the scan and parse
+    # every element a second time.
+    return out.filter(F.col("well_formed")).drop("well_formed")
 
 
 def _record_columns(article: Column) -> dict[str, Column]:
@@ -129,5 +132,7 @@ def deletion_notices(elements: DataFrame) -> DataFrame:
     deletion notice."""
     notices = elements.filter(F.col("element") == DELETION).dropDuplicates(_KEY)
     parsed = notices.select(*_KEY, F.from_xml(F.col("xml"), X.DELETION_SCHEMA, X.XML_OPTIONS).alias("n"))
-    parsed = parsed.filter(F.col("n._corrupt_record").isNull())
-    return parsed.select(*_KEY, F.explode(X.deletion_pmids(F.col("n"))).alias("pmid")).filter(F.col("pmid").isNotNull())
+    # A damaged notice names nothing; folding the check into the generator
+    # (instead of a filter, which would be pushed into the scan) parses once.
+    named = F.when(F.col("n._corrupt_record").isNull(), X.deletion_pmids(F.col("n")))
+    return parsed.select(*_KEY, F.explode(named).alias("pmid")).filter(F.col("pmid").isNotNull())
