@@ -62,7 +62,9 @@ def train(
     ``popular`` (the ``fallback`` most frequent descriptors) is a handful of
     codes collected to the driver, a fixed-size result by construction.
     """
-    docs = docs.select("doc_id", "tokens", F.array_distinct("labels").alias("labels"))
+    # Several results are read from the training set (its size, the weights,
+    # the popular codes); it is materialised once in the shared folder.
+    docs = docs.select("doc_id", "tokens", F.array_distinct("labels").alias("labels")).checkpoint()
     n_docs = docs.count()
     words = docs.select("doc_id", F.explode("tokens").alias("token"))
     doc_freq = words.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
