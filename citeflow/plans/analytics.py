@@ -23,70 +23,87 @@ def _staged(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def completeness_by_journal_job(spark, folder):
+    """Reported papers per journal, with how many have each kind of metadata."""
     return A.completeness_by(_staged(spark, folder), "journal_title")
 
 
 def completeness_by_year_job(spark, folder):
+    """Reported papers per publication year, with how many have each kind of metadata."""
     return A.completeness_by(_staged(spark, folder), "year")
 
 
 def missing_metadata_job(spark, folder):
+    """Reported papers lacking a feature, naming what is missing."""
     return A.missing_metadata(ranking.completeness_report(_staged(spark, folder)))
 
 
 def doi_conflicts_job(spark, folder):
+    """Lower-cased DOIs claimed by more than one paper."""
     return A.doi_conflicts(_staged(spark, folder))
 
 
 def doi_changes_job(spark, folder):
+    """Papers whose staged revisions carry different DOIs (letter case ignored)."""
     return A.doi_changes(_staged(spark, folder))
 
 
 def revision_history_job(spark, folder):
+    """Per paper: staged rows, files, and first and last revision dates."""
     return A.revision_history(_staged(spark, folder))
 
 
 def mesh_frequency_job(spark, folder):
+    """Reported papers per subject descriptor code."""
     return A.item_frequency(_staged(spark, folder), "mesh", "descriptor")
 
 
 def chemical_frequency_job(spark, folder):
+    """Reported papers per substance code (case kept)."""
     return A.item_frequency(_staged(spark, folder), "chemical", "chemical")
 
 
 def grant_paper_counts_job(spark, folder):
+    """Reported papers per grant identifier."""
     return A.item_frequency(_staged(spark, folder), "grants", "grant_id")
 
 
 def mesh_cooccurrence_job(spark, folder):
+    """Reported papers per pair of descriptors that appear together."""
     return A.mesh_cooccurrence(_staged(spark, folder))
 
 
 def issn_title_conflicts_job(spark, folder):
+    """ISSNs staged with more than one journal name."""
     return A.issn_title_conflicts(_staged(spark, folder))
 
 
 def invalid_date_revised_job(spark, folder):
+    """Revision-date texts that are not calendar dates, with row counts."""
     return A.invalid_date_revised(_staged(spark, folder))
 
 
 def invalid_doi_job(spark, folder):
+    """Staged DOIs without the bare 10.prefix/suffix form, with row counts."""
     return A.invalid_doi(_staged(spark, folder))
 
 
 def duplicate_titles_job(spark, folder):
+    """Titles shared by different papers, ignoring case and spacing."""
     return A.duplicate_titles(_staged(spark, folder))
 
 
 def abstract_length_by_journal_job(spark, folder):
+    """Per journal: abstract coverage and length of reported papers."""
     return A.abstract_length_by_journal(_staged(spark, folder))
 
 
 def top_journals_missing_abstract_job(spark, folder):
+    """The twenty journals with the most reported papers lacking an abstract."""
     return A.top_journals_missing_abstract(_staged(spark, folder))
 
 
 def record_clusters_job(spark, folder):
+    """Papers grouped into clusters linked, transitively, by shared DOIs."""
     return clusters.record_clusters(_staged(spark, folder))
 
 
@@ -98,26 +115,32 @@ def latest_titles(staged: DataFrame) -> DataFrame:
 
 
 def near_duplicate_titles_job(spark, folder):
+    """Pairs of papers whose latest titles share most of their words."""
     return similarity.near_duplicate_titles(latest_titles(_staged(spark, folder)))
 
 
 def approx_distinct_dois_by_journal_job(spark, folder):
+    """Estimated distinct DOIs per journal."""
     return sketches.approx_distinct_dois_by_journal(_staged(spark, folder))
 
 
 def approx_abstract_length_quantiles_job(spark, folder):
+    """Estimated quantiles (0.5, 0.9, 0.99) of abstract length."""
     return sketches.approx_abstract_length_quantiles(_staged(spark, folder))
 
 
 def approx_mesh_heavy_hitters_job(spark, folder):
+    """Descriptors held by at least 1% of staged rows, with their counts."""
     return sketches.mesh_heavy_hitters(_staged(spark, folder))
 
 
 def report_provenance_job(spark, folder):
+    """Per staged stem: its rows and the reported papers it supplied."""
     return A.report_provenance(_staged(spark, folder))
 
 
 def doi_prefix_counts_job(spark, folder):
+    """Reported papers per DOI registrant prefix."""
     return A.doi_prefix_counts(ranking.completeness_report(_staged(spark, folder)))
 
 

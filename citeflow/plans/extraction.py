@@ -54,6 +54,7 @@ def rejected_records_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def article_element_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file: article, deletion, book and damaged element counts."""
     return E.element_counts(tables.elements(spark, folder))
 
 
@@ -68,4 +69,5 @@ def deletion_notices(elements: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def deletion_notices_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Papers named in deletion notices, with notice counts and whether still staged."""
     return deletion_notices(tables.elements(spark, folder), tables.staged(spark, folder))

@@ -356,18 +356,22 @@ def run_folder_to_report(spark: SparkSession, input_folder: str, staged_path: st
 
 
 def file_inventory_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Citation files of the input listing with stem, compression and size."""
     return file_inventory(tables.listing(spark, folder))
 
 
 def pending_sources_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Citation files whose stem has no staged output yet."""
     return pending_sources(tables.listing(spark, folder), tables.staged(spark, folder))
 
 
 def reconcile_sources_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Input and staged stems reconciled by name."""
     return reconcile_sources(tables.listing(spark, folder), tables.staged(spark, folder))
 
 
 def stale_staged_sources_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged stems whose input file changed after staging."""
     return stale_staged_sources(tables.listing(spark, folder), tables.staged(spark, folder))
 
 

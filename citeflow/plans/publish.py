@@ -61,6 +61,7 @@ FROM staged_citations
 
 
 def flat_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged rows as ten-column export rows."""
     return flat_export(tables.staged(spark, folder))
 
 
@@ -71,6 +72,7 @@ def publish_report_parquet(staged: DataFrame, target: str, max_files: int = 5) -
 
 
 def publish_report_parquet_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the report to Parquet (at most five files) and return it."""
     target = work_path(spark, "published", "completeness_report_parquet")
     publish_report_parquet(tables.staged(spark, folder), target)
     return spark.read.parquet(target)

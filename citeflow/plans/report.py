@@ -118,38 +118,46 @@ def completeness_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def completeness_report_latest_first_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The report in the documented order: latest revision per pmid first, then one row per DOI."""
     return completeness_report(tables.staged(spark, folder), ranking.LATEST_FIRST)
 
 
 def dedup_by_doi_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One deterministic row per lower-cased DOI (empty DOIs form one group)."""
     ranked = ranking.ranked_rows(tables.staged(spark, folder))
     return ranking.dedup_by_doi(ranked).select("doi", "pmid", "date_revised", "source_file")
 
 
 def latest_revision_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each paper's latest revision (undated rows lose, ties broken deterministically)."""
     ranked = ranking.ranked_rows(tables.staged(spark, folder))
     return ranking.latest_revision(ranked).select("pmid", "doi", "date_revised", "source_file")
 
 
 def superseded_records_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged revisions that lost to a higher-ranked revision of the same paper."""
     return ranking.superseded_records(tables.staged(spark, folder))
 
 
 def stage_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts at each step of the report."""
     return ranking.stage_counts(tables.staged(spark, folder))
 
 
 def presence_flags_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per staged row: whether abstract, title, descriptors and year are present."""
     flagged = with_presence_flags(tables.staged(spark, folder))
     return flagged.select("pmid", "source_file", "date_revised", *FLAG_COLUMNS)
 
 
 def require_doi_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged rows that carry a DOI."""
     staged = tables.staged(spark, folder)
     return ranking.require_doi(staged).select(*[f.name for f in STAGED_SCHEMA.fields])
 
 
 def load_staged_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every staged row under the fixed staged schema."""
     return tables.read_staged(spark, tables.table_path(folder, tables.STAGED))
 
 
@@ -165,6 +173,7 @@ def report_order_diff(staged: DataFrame) -> DataFrame:
 
 
 def report_order_diff_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows where the two report orders disagree, labelled by side."""
     return report_order_diff(tables.staged(spark, folder))
 
 
