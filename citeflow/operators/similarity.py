@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.functions.validate import title_words
+from citeflow.session import ensure_checkpoint_dir
 
 
 def prefix_length(n, threshold: Fraction):
@@ -34,6 +35,10 @@ def similar_pairs(docs: DataFrame, id_col: str, words_col: str, threshold: float
     t = Fraction(threshold).limit_denominator(1000)
     sets = docs.select(F.col(id_col).alias("id"), F.col(words_col).alias("words"))
     sets = sets.withColumn("n", F.size("words")).filter(F.col("n") >= min_words)
+    # The word sets (one row per document) feed three branches: candidate
+    # generation and both sides of the exact check.  Materialise them once.
+    ensure_checkpoint_dir(sets.sparkSession)
+    sets = sets.checkpoint()
 
     exploded = sets.select("id", "n", F.explode("words").alias("word"))
     frequency = exploded.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
