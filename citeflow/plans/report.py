@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from citeflow.functions.flags import with_presence_flags
 from citeflow.operators import ranking
-from citeflow.schema import FLAG_COLUMNS, STAGED_SCHEMA
+from citeflow.schema import FLAG_COLUMNS, REPORT_COLUMNS, STAGED_SCHEMA
 from citeflow.session import work_path
 from citeflow.sources import sinks, tables
 
@@ -165,11 +165,14 @@ def report_order_diff(staged: DataFrame) -> DataFrame:
     """Rows of the two report orders that do not occur, all six values equal,
     in the other, labelled with the side they come from."""
     ranked = ranking.ranked_rows(staged)
-    coded = ranking.report_steps(ranked, ranking.DOI_FIRST).report
-    documented = ranking.report_steps(ranked, ranking.LATEST_FIRST).report
-    left = coded.exceptAll(documented).distinct().withColumn("side", F.lit(ranking.DOI_FIRST))
-    right = documented.exceptAll(coded).distinct().withColumn("side", F.lit(ranking.LATEST_FIRST))
-    return left.unionByName(right)
+    coded = ranking.report_steps(ranked, ranking.DOI_FIRST).report.withColumn("_coded", F.lit(True))
+    documented = ranking.report_steps(ranked, ranking.LATEST_FIRST).report.withColumn("_documented", F.lit(True))
+    # Every report column is non-NULL, so one full outer equi-join on all six
+    # columns pairs identical rows and leaves the disagreements unmatched.
+    joined = coded.join(documented, REPORT_COLUMNS, "full_outer")
+    unmatched = joined.filter(F.col("_coded").isNull() | F.col("_documented").isNull())
+    side = F.when(F.col("_documented").isNull(), F.lit(ranking.DOI_FIRST)).otherwise(F.lit(ranking.LATEST_FIRST))
+    return unmatched.select(*REPORT_COLUMNS, side.alias("side"))
 
 
 def report_order_diff_job(spark: SparkSession, folder: str) -> DataFrame:
