@@ -282,8 +282,9 @@ def ingest_folder(
     """Stage the citation files of ``input_folder`` (plain or gzipped XML).
 
     Only the pending files' paths are collected to the driver (one string per
-    file).  A file is staged when its text has the closing root tag and the XML
-    source reports no damaged element in it; otherwise it is recorded as
+    file).  Each file is read once, split into article elements by the text
+    source and parsed like an element table.  A file is staged when its text
+    has the closing root tag and none of its article elements is damaged; otherwise it is recorded as
     failed and stages nothing, and later runs retry it.  Each staged file
     becomes its own output partition, named by stem.
     """
@@ -300,8 +301,11 @@ def ingest_folder(
     if not paths:
         return run
 
-    records = xml_files.file_records(xml_files.read_articles(spark, paths)).checkpoint()
-    closed = xml_files.closed_files(spark, paths).withColumn("closed", F.lit(True))
+    # One read of each file: its article elements, parsed, and whether its
+    # root element closes.
+    rows = xml_files.file_element_records(spark, paths).checkpoint()
+    records = rows.filter("is_article")
+    closed = rows.filter("closes_root").select("path").distinct().withColumn("closed", F.lit(True))
     damaged = records.groupBy("path").agg(F.count_if(~F.col("well_formed")).alias("bad_records"))
     status = (
         sources.join(closed, "path", "left")

@@ -6,12 +6,12 @@ codec for their extension while they are read, so the archive stays intact
 and no unzip step is needed.  A gzip file cannot be split, so each is read by
 one task; file count, not file size, bounds the parallelism of the scan.
 
-Articles are read with Spark's XML source (``rowTag=PubmedArticle``) under
-the explicit article schema, which skips everything the record does not need.
-Sibling elements (deletion notices, book articles) are not article rows.  One
-limit of reading files directly: the XML source drops a text run made only of
-white space between two inline tags, so ``A <i>x</i> <i>y</i> B`` keeps two of
-its three spaces; element tables (``citeflow.sources.elements``) keep all.
+Ingest reads files with Spark's text source, one record per article element
+(``read_file_elements``), and parses those elements exactly as element tables
+are parsed, so both paths give identical records.  ``read_articles`` is the
+plain XML-source scan (``rowTag=PubmedArticle``); it is simpler but the XML
+source drops a text run made only of white space between two inline tags, so
+``A <i>x</i> <i>y</i> B`` keeps two of its three spaces there.
 """
 
 from __future__ import annotations
@@ -43,13 +43,66 @@ def list_sources(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def closed_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Paths (as Spark reports them) of files whose text contains the closing
-    ``</PubmedArticleSet>`` tag; a file cut short between records has none and
-    raises nothing in the XML reader, so this text scan is what catches it."""
-    lines = spark.read.text(paths)
-    hits = lines.filter(F.col("value").contains(CLOSING_TAG))
-    return hits.select(F.col("_metadata.file_path").alias("path")).distinct()
+ARTICLE_CLOSE = "</PubmedArticle>"
+_ARTICLE_OPEN = r"<PubmedArticle[\s>/]"
+
+
+def read_file_elements(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Split citation files into article elements with Spark's text source.
+
+    The text source reads each file as records separated by
+    ``</PubmedArticle>``, streaming through the file (decompressing ``.gz``)
+    without holding it whole.  Each record's text from its article opening tag
+    on, plus the separator, is one article element, ready for the same parse
+    as element tables.  Columns: ``path``, ``file_name``, ``record_no`` (a
+    unique id, not the position), ``element``, ``xml`` (NULL when the record
+    holds no article), ``damaged`` (more than one article opening in one
+    record: an element lost its closing tag) and ``closes_root`` (the record
+    holds the closing ``</PubmedArticleSet>`` tag, which only a whole file has).
+    """
+    chunks = spark.read.option("lineSep", ARTICLE_CLOSE).text(paths)
+    path = F.col("_metadata.file_path")
+    value = F.col("value")
+    openings = F.size(F.regexp_extract_all(value, F.lit("(" + _ARTICLE_OPEN + ")"), 1))
+    body = F.regexp_extract(value, r"(?s)(" + _ARTICLE_OPEN + r".*)$", 1)
+    xml = F.when(openings > 0, F.concat(body, F.lit(ARTICLE_CLOSE)))
+    return chunks.select(
+        path.alias("path"),
+        F.element_at(F.split(path, "/"), -1).alias("file_name"),
+        F.monotonically_increasing_id().alias("record_no"),
+        F.lit("PubmedArticle").alias("element"),
+        xml.alias("xml"),
+        (openings > 1).alias("damaged"),
+        value.contains(CLOSING_TAG).alias("closes_root"),
+    )
+
+
+def file_element_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """One pass over the files: every article element parsed into record
+    fields (``well_formed`` flags damaged ones), plus one row per file-closing
+    record (``closes_root``), with ``path`` and ``file_name`` kept."""
+    from citeflow.sources import elements as E
+
+    chunks = read_file_elements(spark, paths).filter(F.col("xml").isNotNull() | F.col("closes_root"))
+    parsed = chunks.select(
+        "path",
+        "file_name",
+        "closes_root",
+        "damaged",
+        F.col("xml").isNotNull().alias("is_article"),
+        E.parse_article(F.col("xml")).alias("article"),
+    )
+    article = F.col("article")
+    cols = X.record_fields(article)
+    cols["source_file"] = X.file_stem(F.col("file_name"))
+    return parsed.select(
+        "path",
+        "file_name",
+        "closes_root",
+        "is_article",
+        (X.well_formed(article) & ~F.col("damaged")).alias("well_formed"),
+        *[c.alias(n) for n, c in cols.items()],
+    )
 
 
 def read_articles(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -64,3 +64,27 @@ def test_folder_to_report(spark, tmp_path):
     assert report.count() == out["steps"]["report_rows"] > 0
     data_files = [f for f in os.listdir(tmp_path / "report") if f.startswith("part-") and f.endswith(".parquet")]
     assert 1 <= len(data_files) <= 5
+
+
+def test_file_elements_keep_spaces_and_catch_lost_closing_tags(spark, tmp_path):
+    folder = tmp_path / "input"
+    folder.mkdir()
+    # Made-up citation files: one good, one whose first article lost its
+    # closing tag, and a gzipped copy of the good one.
+    good = (
+        '<?xml version="1.0"?>\n<PubmedArticleSet>\n'
+        "<PubmedArticle><MedlineCitation><PMID>1</PMID><Article>"
+        "<ArticleTitle>A <i>x</i> <i>y</i> B</ArticleTitle></Article></MedlineCitation></PubmedArticle>\n"
+        "<DeleteCitation><PMID>9</PMID></DeleteCitation>\n"
+        "<PubmedArticle><MedlineCitation><PMID>2</PMID></MedlineCitation></PubmedArticle>\n"
+        "</PubmedArticleSet>\n"
+    )
+    broken = good.replace("</MedlineCitation></PubmedArticle>\n<DeleteCitation>", "</MedlineCitation>\n<DeleteCitation>", 1)
+    (folder / "good01.xml").write_text(good)
+    (folder / "bad01.xml").write_text(broken)
+    (folder / "zipped01.xml.gz").write_bytes(gzip.compress(good.encode()))
+    staged, manifest = str(tmp_path / "staged"), str(tmp_path / "manifest")
+    run = ingest.ingest_folder(spark, str(folder), staged, manifest)
+    assert run.failed == ["bad01.xml"]
+    rows = {(r.source_file, r.pmid): r.title for r in tables.read_staged(spark, staged).collect()}
+    assert rows == {("good01", 1): "A   B", ("good01", 2): "", ("zipped01", 1): "A   B", ("zipped01", 2): ""}
