@@ -304,6 +304,12 @@ def ingest_folder(
     # One read of each file: its article elements, parsed, and whether its
     # root element closes.
     rows = xml_files.file_element_records(spark, paths).checkpoint()
+    return _stage_file_rows(spark, rows, sources, run)
+
+
+def _stage_file_rows(spark: SparkSession, rows: DataFrame, sources: DataFrame, run: IngestRun, run_no: int = 0) -> IngestRun:
+    """Validate files from their parsed rows, stage the valid ones and record
+    every file in the manifest."""
     records = rows.filter("is_article")
     closed = rows.filter("closes_root").select("path").distinct().withColumn("closed", F.lit(True))
     damaged = records.groupBy("path").agg(F.count_if(~F.col("well_formed")).alias("bad_records"))
@@ -324,7 +330,7 @@ def ingest_folder(
     good = records.filter(F.col("well_formed")).join(valid_paths, "path", "left_semi")
     observed = Observation("staged")
     out = good.filter(F.col("pmid").isNotNull()).select(*RECORD_COLUMNS)
-    sinks.write_staged(out.observe(observed, F.count(F.lit(1)).alias("rows")), staged_path)
+    sinks.write_staged(out.observe(observed, F.count(F.lit(1)).alias("rows")), run.staged_path)
     run.staged_rows = int(observed.get.get("rows", 0))
     run.rejected_records = good.filter(F.col("pmid").isNull()).count()
     reason = F.when(~F.col("closed"), F.lit(REASON_CUT_SHORT)).when(F.col("bad_records") > 0, F.lit(REASON_MALFORMED))
@@ -336,13 +342,45 @@ def ingest_folder(
         "bad_records",
         F.lit(run_no).cast("bigint").alias("run_no"),
         F.current_timestamp().alias("run_at"),
-    ).write.mode("append").parquet(manifest_path)
+    ).write.mode("append").parquet(run.manifest_path)
     run.failed = [r.file_name for r in status.filter(~F.col("valid")).select("file_name").collect()]
     run.still_pending = run.failed
     log.info("folder ingest: %d rows staged, %d rejected, failed %s", run.staged_rows, run.rejected_records, run.failed)
     return run
 
 
+def start_folder_stream(
+    spark: SparkSession,
+    input_folder: str,
+    staged_path: str,
+    manifest_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+):
+    """Stage citation files as they land in ``input_folder``.
+
+    Spark's file source gives every new file to exactly one micro-batch, whole,
+    and remembers processed files in the checkpoint, so each file is read once
+    and a restart resumes with the files that landed since.  Each batch is
+    validated and staged like a folder ingest run (per-stem replacement makes a
+    replayed batch harmless); failed files go to the manifest.
+    """
+    from citeflow.sources import xml_files
+    from citeflow.streaming.common import run_available
+
+    ensure_checkpoint_dir(spark)
+    chunks = xml_files.stream_file_chunks(spark, input_folder)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = xml_files.element_records(xml_files.split_chunks(batch)).checkpoint()
+        paths = rows.select("path", "file_name").distinct()
+        sources = paths.select("path", "file_name", X.file_stem(F.col("file_name")).alias("stem"))
+        run = IngestRun(staged_path=staged_path, manifest_path=manifest_path)
+        _stage_file_rows(spark, rows, sources, run, run_no=batch_id)
+
+    return run_available(chunks.writeStream.foreachBatch(process), checkpoint, trigger)
+
+
 def run_folder_to_report(spark: SparkSession, input_folder: str, staged_path: str, report_path: str, manifest_path: str) -> dict:
     """The whole job from files: stage pending files, reconcile input and
     staged stems, and replace the published report over everything staged."""

@@ -60,8 +60,23 @@ def read_file_elements(spark: SparkSession, paths: list[str]) -> DataFrame:
     record: an element lost its closing tag) and ``closes_root`` (the record
     holds the closing ``</PubmedArticleSet>`` tag, which only a whole file has).
     """
-    chunks = spark.read.option("lineSep", ARTICLE_CLOSE).text(paths)
-    path = F.col("_metadata.file_path")
+    return split_chunks(spark.read.option("lineSep", ARTICLE_CLOSE).text(paths))
+
+
+def stream_file_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the citation files landing in ``folder`` as text records ending
+    at the article closing tag.  The file source hands each new file to
+    exactly one micro-batch, whole, and records processed files in the
+    query's checkpoint."""
+    reader = spark.readStream.option("lineSep", ARTICLE_CLOSE).option("pathGlobFilter", CITATION_GLOB)
+    return reader.text(folder).select("value", F.col("_metadata.file_path").alias("path"))
+
+
+def split_chunks(chunks: DataFrame) -> DataFrame:
+    """Article elements of text records read with ``lineSep=</PubmedArticle>``
+    (see ``read_file_elements`` for the columns).  The file path is taken from
+    a ``path`` column when present, else from the file source's metadata."""
+    path = F.col("path") if "path" in chunks.columns else F.col("_metadata.file_path")
     value = F.col("value")
     openings = F.size(F.regexp_extract_all(value, F.lit("(" + _ARTICLE_OPEN + ")"), 1))
     body = F.regexp_extract(value, r"(?s)(" + _ARTICLE_OPEN + r".*)$", 1)
@@ -81,9 +96,15 @@ def file_element_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     """One pass over the files: every article element parsed into record
     fields (``well_formed`` flags damaged ones), plus one row per file-closing
     record (``closes_root``), with ``path`` and ``file_name`` kept."""
+    return element_records(read_file_elements(spark, paths))
+
+
+def element_records(elements: DataFrame) -> DataFrame:
+    """Parse split file elements (``read_file_elements`` output) into record
+    fields, keeping the file-closing records."""
     from citeflow.sources import elements as E
 
-    chunks = read_file_elements(spark, paths).filter(F.col("xml").isNotNull() | F.col("closes_root"))
+    chunks = elements.filter(F.col("xml").isNotNull() | F.col("closes_root"))
     parsed = chunks.select(
         "path",
         "file_name",

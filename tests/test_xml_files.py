@@ -88,3 +88,29 @@ def test_file_elements_keep_spaces_and_catch_lost_closing_tags(spark, tmp_path):
     assert run.failed == ["bad01.xml"]
     rows = {(r.source_file, r.pmid): r.title for r in tables.read_staged(spark, staged).collect()}
     assert rows == {("good01", 1): "A   B", ("good01", 2): "", ("zipped01", 1): "A   B", ("zipped01", 2): ""}
+
+
+def test_folder_stream_stages_each_landed_file_once(spark, tmp_path):
+    src = os.path.join(data_root(), "odd")
+    built = tmp_path / "built"
+    built.mkdir()
+    files = sorted(_write_folder(src, str(built)))
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    staged, manifest, cp = str(tmp_path / "staged"), str(tmp_path / "manifest"), str(tmp_path / "cp")
+    first, rest = files[:-1], files[-1:]
+    for name in first:
+        (landing / name).write_bytes((built / name).read_bytes())
+    ingest.start_folder_stream(spark, str(landing), staged, manifest, cp)
+    # Another file lands after a stop; the restarted stream takes only it.
+    for name in rest:
+        (landing / name).write_bytes((built / name).read_bytes())
+    ingest.start_folder_stream(spark, str(landing), staged, manifest, cp)
+
+    batch_staged = str(tmp_path / "batch")
+    ingest.ingest_folder(spark, str(built), batch_staged, str(tmp_path / "m2"), resume=False)
+    got = spark_rows(tables.read_staged(spark, staged).select(*ingest.RECORD_COLUMNS))
+    want = spark_rows(tables.read_staged(spark, batch_staged).select(*ingest.RECORD_COLUMNS))
+    assert got == want and got
+    runs = spark.read.parquet(manifest).groupBy("file_name").count().collect()
+    assert all(r["count"] == 1 for r in runs)
