@@ -14,6 +14,7 @@ only eight narrow columns ever cross the network.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -141,26 +142,16 @@ def survivors(staged: DataFrame, columns: list[str], order: str = DOI_FIRST) ->
 def stage_counts(staged: DataFrame, order: str = DOI_FIRST) -> DataFrame:
     """Row counts at each stage of the report as one row.
 
-    The four counts are computed as one global aggregate over a four-row
-    union, so there is no cross join and Spark reuses the shared exchanges.
+    The report runs once, with a row count observed at every step (a single
+    scan and the report's two shuffles); the four counts come back with the
+    action and are returned as a one-row DataFrame.
     """
-    steps = report_steps(ranked_rows(staged), order)
-    labelled = [
-        steps.ranked.select(F.lit("input_rows").alias("stage")),
-        steps.first.select(F.lit("after_first").alias("stage")),
-        steps.second.select(F.lit("after_second").alias("stage")),
-        steps.report.select(F.lit("report_rows").alias("stage")),
-    ]
-    union = labelled[0]
-    for part in labelled[1:]:
-        union = union.unionByName(part)
-    first_name, second_name = ("after_doi_dedup", "after_latest") if order == DOI_FIRST else ("after_latest", "after_doi_dedup")
-    return union.agg(
-        F.count_if(F.col("stage") == "input_rows").cast("bigint").alias("input_rows"),
-        F.count_if(F.col("stage") == "after_first").cast("bigint").alias(first_name),
-        F.count_if(F.col("stage") == "after_second").cast("bigint").alias(second_name),
-        F.count_if(F.col("stage") == "report_rows").cast("bigint").alias("report_rows"),
-    ).select("input_rows", "after_doi_dedup", "after_latest", "report_rows")
+    report, observations = observed_report(staged, order)
+    report.write.format("noop").mode("overwrite").save()
+    counts = {name: int(obs.get.get("rows", 0)) for name, obs in observations.items()}
+    columns = ["input_rows", "after_doi_dedup", "after_latest", "report_rows"]
+    schema = ", ".join(f"{c} bigint" for c in columns)
+    return staged.sparkSession.createDataFrame([tuple(counts[c] for c in columns)], schema)
 
 
 def observed_report(staged: DataFrame, order: str = DOI_FIRST) -> tuple[DataFrame, dict[str, Observation]]:
@@ -171,7 +162,8 @@ def observed_report(staged: DataFrame, order: str = DOI_FIRST) -> tuple[DataFram
     """
     names = ["input_rows", "after_doi_dedup" if order == DOI_FIRST else "after_latest"]
     names += ["after_latest" if order == DOI_FIRST else "after_doi_dedup", "report_rows"]
-    observations = {n: Observation(n) for n in names}
+    run = uuid.uuid4().hex[:12]
+    observations = {n: Observation(f"{n}_{run}") for n in names}
     ranked = ranked_rows(staged).observe(observations[names[0]], F.count(F.lit(1)).alias("rows"))
     if order == DOI_FIRST:
         first = dedup_by_doi(ranked).observe(observations[names[1]], F.count(F.lit(1)).alias("rows"))

@@ -63,8 +63,10 @@ def deletion_notices(elements: DataFrame, staged: DataFrame) -> DataFrame:
     whether the paper is still staged.  Notices change nothing else."""
     named = E.deletion_notices(elements)
     per_pmid = named.groupBy("pmid").agg(F.count_distinct("file_name", "record_no").alias("notices"))
-    staged_pmids = staged.select("pmid").distinct().withColumn("staged", F.lit(True))
-    joined = per_pmid.join(staged_pmids, "pmid", "left")
+    # Semi-join first: the notice side is small, so the staged table is
+    # filtered map-side and only matching pmids reach a shuffle.
+    still = staged.select("pmid").join(per_pmid.select("pmid"), "pmid", "left_semi").distinct()
+    joined = per_pmid.join(still.withColumn("staged", F.lit(True)), "pmid", "left")
     return joined.select("pmid", "notices", F.coalesce(F.col("staged"), F.lit(False)).alias("staged"))
 
 
