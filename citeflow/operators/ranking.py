@@ -179,12 +179,13 @@ def superseded_records(staged: DataFrame) -> DataFrame:
     """Distinct (pmid, doi, date_revised, source_file) tuples that lost to a
     higher-ranked revision of the same paper.
 
-    The distinct tuples are hash-partitioned on all four columns, so a paper
-    with very many revisions is spread over many tasks; the anti-join against
-    the one winning tuple per pmid reuses that partitioning.
+    One aggregate makes the distinct tuples, each with its best flags (the
+    rest of its rank); the winning tuple per pmid is taken from those, and an
+    anti-join on all four columns removes it.  The tuples are hash-partitioned
+    on all four columns, so a paper with very many revisions is spread over
+    many tasks, and the anti-join reuses that partitioning.
     """
-    ranked = ranked_rows(staged)
     keys = ["pmid", "doi", "date_revised", "source_file"]
-    tuples = ranked.select(*keys).distinct()
-    winners = latest_revision(ranked).select(*keys)
-    return tuples.join(winners, keys, "left_anti").select(*keys)
+    tuples = ranked_rows(staged).groupBy(*keys).agg(F.max(F.struct(*FLAG_COLUMNS)).alias("_flags"))
+    winners = keep_top(tuples.select(*keys, "_flags.*"), "pmid").select(*keys)
+    return tuples.select(*keys).join(winners, keys, "left_anti")
