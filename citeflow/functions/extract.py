@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from citeflow.functions.text import own_text, strip_ws
+from citeflow.functions.text import own_text
 
 _TEXT = "struct<_VALUE: array<string>>"
 _INLINE = f"array<struct<_VALUE: array<string>, i: array<{_TEXT}>>>"
@@ -269,6 +269,5 @@ __all__ = [
     "pmid",
     "publication_year",
     "record_fields",
-    "strip_ws",
     "well_formed",
 ]
