@@ -194,10 +194,12 @@ def merge_report(spark: SparkSession, table_path: str, new_records: DataFrame) -
     # The new records are ranked once; every later step reads that result.
     fresh = ranking.ranked_rows(new_records.select(*RECORD_COLUMNS)).checkpoint()
     touched_dois = fresh.select("doi").distinct()
-    old_touched = winners.join(touched_dois, "doi", "left_semi")
+    # The stored winners of the touched DOIs: a small subset, materialised so
+    # the large winners table is scanned once for it.
+    old_touched = winners.join(touched_dois, "doi", "left_semi").checkpoint()
     new_touched = ranking.dedup_by_doi(old_touched.unionByName(fresh)).checkpoint()
 
-    touched_pmids = old_touched.select("pmid").unionByName(new_touched.select("pmid")).distinct().checkpoint()
+    touched_pmids = old_touched.select("pmid").unionByName(new_touched.select("pmid")).distinct()
     merged_winners = winners.join(touched_dois, "doi", "left_anti").unionByName(new_touched)
     candidates = merged_winners.join(touched_pmids, "pmid", "left_semi")
     recomputed = ranking.require_doi(ranking.latest_revision(candidates)).select(*current.columns).checkpoint()
