@@ -59,8 +59,14 @@ def read_file_elements(spark: SparkSession, paths: list[str]) -> DataFrame:
     holds no article), ``damaged`` (more than one article opening in one
     record: an element lost its closing tag) and ``closes_root`` (the record
     holds the closing ``</PubmedArticleSet>`` tag, which only a whole file has).
+
+    A damaged compressed file (a gzip stream cut short) does not stop the
+    read: Spark keeps the records it could decompress, and since a truncated
+    file never reaches its closing root tag, validation rejects the whole file
+    and nothing from it is staged.
     """
-    return split_chunks(spark.read.option("lineSep", ARTICLE_CLOSE).text(paths))
+    reader = spark.read.option("lineSep", ARTICLE_CLOSE).option("ignoreCorruptFiles", "true")
+    return split_chunks(reader.text(paths))
 
 
 def stream_file_chunks(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +74,11 @@ def stream_file_chunks(spark: SparkSession, folder: str) -> DataFrame:
     at the article closing tag.  The file source hands each new file to
     exactly one micro-batch, whole, and records processed files in the
     query's checkpoint."""
-    reader = spark.readStream.option("lineSep", ARTICLE_CLOSE).option("pathGlobFilter", CITATION_GLOB)
+    reader = (
+        spark.readStream.option("lineSep", ARTICLE_CLOSE)
+        .option("pathGlobFilter", CITATION_GLOB)
+        .option("ignoreCorruptFiles", "true")
+    )
     return reader.text(folder).select("value", F.col("_metadata.file_path").alias("path"))
 
 

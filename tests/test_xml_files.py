@@ -114,3 +114,21 @@ def test_folder_stream_stages_each_landed_file_once(spark, tmp_path):
     assert got == want and got
     runs = spark.read.parquet(manifest).groupBy("file_name").count().collect()
     assert all(r["count"] == 1 for r in runs)
+
+
+def test_truncated_gzip_fails_only_its_file(spark, tmp_path):
+    folder = tmp_path / "input"
+    folder.mkdir()
+    # Made-up files: a whole one and a gzip stream cut in half.
+    articles = "".join(
+        f"<PubmedArticle><MedlineCitation><PMID>{i}</PMID></MedlineCitation></PubmedArticle>\n" for i in range(1, 400)
+    )
+    text = f'<?xml version="1.0"?>\n<PubmedArticleSet>\n{articles}</PubmedArticleSet>\n'
+    (folder / "whole01.xml").write_text(text)
+    data = gzip.compress(text.encode())
+    (folder / "cut01.xml.gz").write_bytes(data[: len(data) // 2])
+    staged, manifest = str(tmp_path / "staged"), str(tmp_path / "manifest")
+    run = ingest.ingest_folder(spark, str(folder), staged, manifest)
+    assert run.failed == ["cut01.xml.gz"]
+    stems = {r.source_file for r in tables.read_staged(spark, staged).select("source_file").distinct().collect()}
+    assert stems == {"whole01"}
