@@ -264,6 +264,13 @@ def visible_stems(spark: SparkSession, manifest_path: str) -> DataFrame:
     return latest.filter(F.col("m.status") == "staged").select(F.col("stem").alias("source_file"))
 
 
+def _recorded_stems(spark: SparkSession, manifest_path: str) -> DataFrame | None:
+    try:
+        return visible_stems(spark, manifest_path).select(F.col("source_file").alias("stem"))
+    except Exception:
+        return None
+
+
 def _existing_stage(spark: SparkSession, staged_path: str) -> DataFrame | None:
     try:
         return tables.read_staged(spark, staged_path).select("source_file")
@@ -294,9 +301,14 @@ def ingest_folder(
     run = IngestRun(staged_path=staged_path, manifest_path=manifest_path)
     sources = xml_files.list_sources(spark, input_folder)
     if resume:
+        # Done: stems with staged output, and stems the manifest records as
+        # staged (a valid file with no articles leaves no output but is done).
         done = _existing_stage(spark, staged_path)
         if done is not None:
             sources = sources.join(staged_stems(done), "stem", "left_anti")
+        recorded = _recorded_stems(spark, manifest_path)
+        if recorded is not None:
+            sources = sources.join(recorded, "stem", "left_anti")
     paths = [r.path for r in sources.select("path").collect()]
     if not paths:
         return run

@@ -132,3 +132,18 @@ def test_truncated_gzip_fails_only_its_file(spark, tmp_path):
     assert run.failed == ["cut01.xml.gz"]
     stems = {r.source_file for r in tables.read_staged(spark, staged).select("source_file").distinct().collect()}
     assert stems == {"whole01"}
+
+
+def test_file_without_articles_is_done_after_one_run(spark, tmp_path):
+    folder = tmp_path / "input"
+    folder.mkdir()
+    # A made-up file holding only deletion notices.
+    (folder / "deletions01.xml").write_text(
+        "<PubmedArticleSet>\n<DeleteCitation><PMID>5</PMID></DeleteCitation>\n</PubmedArticleSet>\n"
+    )
+    staged, manifest = str(tmp_path / "staged"), str(tmp_path / "manifest")
+    first = ingest.ingest_folder(spark, str(folder), staged, manifest)
+    assert first.staged_rows == 0 and first.failed == []
+    ingest.ingest_folder(spark, str(folder), staged, manifest)
+    entries = spark.read.parquet(manifest).collect()
+    assert [(r.file_name, r.status) for r in entries] == [("deletions01.xml", "staged")]
