@@ -204,7 +204,14 @@ def grant_ids(article: Column) -> Column:
     """Text of each ``GrantList/Grant/GrantID`` in order, duplicates kept;
     grants without an ID are skipped."""
     grants = _citation(article).getField("Article").getField("GrantList").getField("Grant")
-    ids = F.transform(F.coalesce(grants, F.array()), lambda g: _text(g.getField("GrantID")))
+
+    def grant_id(g):
+        element = g.getField("GrantID")
+        # A present but empty GrantID is the empty string; only a grant with
+        # no GrantID element at all is skipped.
+        return F.when(element.isNotNull(), F.coalesce(_text(element), F.lit("")))
+
+    ids = F.transform(F.coalesce(grants, F.array()), grant_id)
     return F.filter(ids, lambda x: x.isNotNull())
 
 

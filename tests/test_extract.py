@@ -122,6 +122,7 @@ EDGE_CASES = [
     ("abstract", _article(extra="<Abstract><AbstractText>A.</AbstractText><AbstractText/><AbstractText>B.</AbstractText></Abstract>"), "A.B."),
     ("abstract", _article(extra='<Abstract><AbstractText Label="A"/><CopyrightInformation>(c)</CopyrightInformation></Abstract>'), ""),
     ("grants", _article(extra="<GrantList><Grant><Agency>F</Agency></Grant></GrantList>"), []),
+    ("grants", _article(extra="<GrantList><Grant><GrantID/></Grant><Grant><Agency>F</Agency></Grant><Grant><GrantID> G2 </GrantID></Grant></GrantList>"), ["", "G2"]),
     ("grants", _article(extra="<GrantList><Grant><GrantID>G1</GrantID></Grant><Grant><GrantID>G1</GrantID></Grant></GrantList>"), ["G1", "G1"]),
 ]
 
