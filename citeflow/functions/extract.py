@@ -161,12 +161,17 @@ def _inline_text(children: Column) -> Column:
     ``i`` children; repeated children joined with one space."""
     def one(child):
         own = _text(child)
-        italics = F.array_join(F.transform(F.coalesce(child.getField("i"), F.array()), _text), " ")
+        italics = F.array_join(F.transform(F.coalesce(child.getField("i"), F.array()), _text_or_empty), " ")
         return F.when(F.coalesce(own, F.lit("")) != "", own).otherwise(italics)
 
     return F.array_join(F.transform(children, one), " ")
 
 
+def _text_or_empty(element: Column) -> Column:
+    """Own text, with an empty element read as '' so joins keep its slot."""
+    return F.coalesce(_text(element), F.lit(""))
+
+
 def article_title(article: Column) -> Column:
     """Own text of ``ArticleTitle``; words inside inline tags are dropped.
 
@@ -186,7 +191,7 @@ def article_title(article: Column) -> Column:
         F.when(F.coalesce(own, F.lit("")) != "", own)
         .when(has(bold), _inline_text(bold))
         .when(has(sup), _inline_text(sup))
-        .when(has(italics), F.array_join(F.transform(italics, _text), " "))
+        .when(has(italics), F.array_join(F.transform(italics, _text_or_empty), " "))
         .otherwise(F.lit(""))
     )
 

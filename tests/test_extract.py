@@ -116,6 +116,7 @@ EDGE_CASES = [
     ("title", _article(title="<ArticleTitle><sup>14</sup></ArticleTitle>"), "14"),
     ("title", _article(title="<ArticleTitle><i>A</i><i>B</i></ArticleTitle>"), "A B"),
     ("title", _article(title="<ArticleTitle><sub>2</sub></ArticleTitle>"), ""),
+    ("title", _article(title="<ArticleTitle><i></i><i>B</i></ArticleTitle>"), " B"),
     ("title", _article(title="<ArticleTitle>A <i>x</i> <i>y</i> B</ArticleTitle>"), "A   B"),
     ("title", _article(title="<ArticleTitle>Salt &amp; &lt;growth&gt; &#945;</ArticleTitle>"), "Salt & <growth> α"),
     ("abstract", _article(extra="<Abstract><AbstractText>One <b>x</b> two.</AbstractText></Abstract>"), "One  two."),
