@@ -31,9 +31,25 @@ def parse_article(xml: Column, schema: str = X.ARTICLE_SCHEMA) -> Column:
     return F.from_xml(protect_inline_whitespace(xml), schema, X.XML_OPTIONS)
 
 
-def is_well_formed(xml: Column) -> Column:
-    """True when ``xml`` is one well-formed XML element."""
-    return F.from_xml(xml, _CHECK_SCHEMA, X.XML_OPTIONS).getField("_corrupt_record").isNull()
+def ends_at_root(xml: Column, element) -> Column:
+    """True when nothing but white space follows the root element: the text
+    ends with the element's own closing tag, or is one self-closing tag.
+
+    The XML parser stops at the end of the first element and would accept
+    trailing text or a second element, which well-formed XML does not."""
+    name = F.lit(element) if isinstance(element, str) else element
+    trimmed = F.regexp_replace(xml, r"(?U)\s+$", "")
+    closing = trimmed.endswith(F.concat(F.lit("</"), name, F.lit(">")))
+    tags = F.length(trimmed) - F.length(F.regexp_replace(trimmed, "<", ""))
+    self_closing = trimmed.endswith("/>") & (tags == 1)
+    return F.coalesce(closing | self_closing, F.lit(False))
+
+
+def is_well_formed(xml: Column, element=None) -> Column:
+    """True when ``xml`` is one well-formed XML element (named ``element``,
+    a string or a column, when given)."""
+    parsed_ok = F.from_xml(xml, _CHECK_SCHEMA, X.XML_OPTIONS).getField("_corrupt_record").isNull()
+    return parsed_ok if element is None else parsed_ok & ends_at_root(xml, element)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -51,8 +67,13 @@ def spread(df: DataFrame) -> DataFrame:
 def parsed_articles(elements: DataFrame, schema: str = X.ARTICLE_SCHEMA) -> DataFrame:
     """Article elements with their parsed struct and well-formedness flag."""
     articles = spread(elements.filter(F.col("element") == ARTICLE))
-    parsed = articles.select(*_KEY, parse_article(F.col("xml"), schema).alias("article"))
-    return parsed.withColumn("well_formed", X.well_formed(F.col("article")))
+    parsed = articles.select(
+        *_KEY,
+        parse_article(F.col("xml"), schema).alias("article"),
+        ends_at_root(F.col("xml"), ARTICLE).alias("_ends_at_root"),
+    )
+    well_formed = X.well_formed(F.col("article")) & F.col("_ends_at_root")
+    return parsed.withColumn("well_formed", well_formed).drop("_ends_at_root")
 
 
 def article_fields(
@@ -110,7 +131,7 @@ def rejected_records(elements: DataFrame) -> DataFrame:
 
 def element_kinds(elements: DataFrame) -> DataFrame:
     """Distinct elements with their kind and well-formedness."""
-    checked = elements.select(*_KEY, "element", is_well_formed(F.col("xml")).alias("well_formed"))
+    checked = elements.select(*_KEY, "element", is_well_formed(F.col("xml"), F.col("element")).alias("well_formed"))
     return checked.dropDuplicates(_KEY)
 
 
@@ -131,8 +152,9 @@ def deletion_notices(elements: DataFrame) -> DataFrame:
     """(file_name, record_no, pmid) for every PMID named in a well-formed
     deletion notice."""
     notices = elements.filter(F.col("element") == DELETION).dropDuplicates(_KEY)
-    parsed = notices.select(*_KEY, F.from_xml(F.col("xml"), X.DELETION_SCHEMA, X.XML_OPTIONS).alias("n"))
+    parsed = notices.select(*_KEY, "xml", F.from_xml(F.col("xml"), X.DELETION_SCHEMA, X.XML_OPTIONS).alias("n"))
     # A damaged notice names nothing; folding the check into the generator
     # (instead of a filter, which would be pushed into the scan) parses once.
-    named = F.when(F.col("n._corrupt_record").isNull(), X.deletion_pmids(F.col("n")))
+    ok = F.col("n._corrupt_record").isNull() & ends_at_root(F.col("xml"), DELETION)
+    named = F.when(ok, X.deletion_pmids(F.col("n")))
     return parsed.select(*_KEY, F.explode(named).alias("pmid")).filter(F.col("pmid").isNotNull())

@@ -161,11 +161,16 @@ def test_damaged_elements_are_not_articles(spark):
         ("a.xml", 1, "PubmedArticle", "<PubmedArticle><MedlineCitation><PMID>2</PMID><Article><Language>x</Language</Article></MedlineCitation></PubmedArticle>"),
         ("a.xml", 2, "PubmedArticle", "<PubmedArticle><MedlineCitation><PMID>3</PMID><Art"),
         ("a.xml", 2, "PubmedArticle", "<PubmedArticle><MedlineCitation><PMID>3</PMID><Art"),
+        ("a.xml", 3, "PubmedArticle", "<PubmedArticle><MedlineCitation><PMID>4</PMID></MedlineCitation></PubmedArticle>junk"),
+        ("a.xml", 4, "PubmedArticle", "<PubmedArticle><MedlineCitation><PMID>5</PMID></MedlineCitation></PubmedArticle><X/>"),
+        ("a.xml", 5, "DeleteCitation", "<DeleteCitation><PMID>6</PMID></DeleteCitation>\n "),
+        ("a.xml", 6, "DeleteCitation", "<DeleteCitation><PMID>7</PMID></DeleteCitation>tail"),
     ]
     df = spark.createDataFrame(rows, "file_name string, record_no int, element string, xml string")
     assert [r.pmid for r in E.extract_citations(df).collect()] == [1]
     counts = E.element_counts(df).collect()[0]
-    assert (counts.articles, counts.malformed) == (1, 2)
+    assert (counts.articles, counts.deletions, counts.malformed) == (1, 1, 5)
+    assert [r.pmid for r in E.deletion_notices(df).collect()] == [6]
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
@@ -184,3 +189,33 @@ def test_single_field_schemas_give_the_same_values(spark, folder):
     for name, job in jobs.items():
         got = {(r.file_name, r.record_no): r[name] for r in job(spark, path).collect()}
         assert got == {k: v[name] for k, v in full.items()}, name
+
+
+def test_damage_is_judged_like_a_strict_xml_parser(spark):
+    import random
+
+    path = os.path.join(data_root(), "sf0.001")
+    base = [r[0] for r in duckdb.sql(
+        f"SELECT DISTINCT xml FROM read_parquet('{path}/citation_records.parquet') WHERE element = 'PubmedArticle' ORDER BY 1 LIMIT 12"
+    ).fetchall()]
+    rng = random.Random(11)
+    cases = []
+    # Damaged markup made up for the test from real-shaped articles.
+    for x in base:
+        cases += [
+            x,
+            x[: rng.randrange(10, len(x))],
+            x.replace("</ArticleTitle>", "", 1),
+            x.replace("<ArticleTitle>", "<ArticleTitle>R&D ", 1),
+            x.replace("<ArticleTitle>", "<ArticleTitle>a < b ", 1),
+            x + "trailing",
+            x + "<Extra/>",
+            x.replace("<ArticleTitle>", "<ArticleTitle>&nbsp;", 1),
+            x.replace("<PMID", "<PMID a='1' a='2'", 1),
+        ]
+    rows = [("f.xml", i, "PubmedArticle", c) for i, c in enumerate(cases)]
+    df = spark.createDataFrame(rows, "file_name string, record_no int, element string, xml string")
+    got = {r.record_no: r.well_formed for r in E.element_kinds(df).collect()}
+    parsed = {r.record_no: r.well_formed for r in E.parsed_articles(df).select("record_no", "well_formed").collect()}
+    want = {i: R.parse(c) is not None for i, c in enumerate(cases)}
+    assert got == want and parsed == want
