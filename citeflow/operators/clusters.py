@@ -2,8 +2,9 @@
 
 Papers and DOIs form a bipartite graph.  Labels start as each paper's own
 pmid and are propagated as minima: every DOI takes the least label among its
-papers, then every paper the least label among its DOIs.  Each round is two
-grouped aggregates and one join keyed by pmid, all with partial aggregation,
+papers, then every paper the least label among its DOIs, and finally the label
+of its label (pointer jumping, which halves long chains).  Each round is two
+grouped aggregates and two joins, all with partial aggregation,
 so a DOI shared by very many papers never lands whole in one task.  Rounds
 repeat until no label changes.  Each round's labels (one row per pmid) are
 written as a reliable checkpoint in the cluster's shared folder, which cuts
@@ -35,13 +36,22 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
     for _ in range(max_rounds):
         doi_min = links.join(labels, "pmid").groupBy("doi").agg(F.min("label").alias("doi_label"))
         pmid_min = links.join(doi_min, "doi").groupBy("pmid").agg(F.min("doi_label").alias("via_doi"))
-        updated = labels.join(pmid_min, "pmid", "left").select(
+        spread = labels.join(pmid_min, "pmid", "left").select(
             "pmid",
-            F.least(F.col("label"), F.coalesce(F.col("via_doi"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("via_doi"), F.col("label")) < F.col("label")).alias("changed"),
+            "label",
+            F.least(F.col("label"), F.coalesce(F.col("via_doi"), F.col("label"))).alias("new_label"),
+        )
+        # Pointer jumping: also take the label of one's label.  Labels are
+        # pmids of the same component, so this is safe, and it shortens long
+        # chains by about half per round.
+        jump = spread.select(F.col("pmid").alias("new_label"), F.col("new_label").alias("jump"))
+        updated = spread.join(jump, "new_label", "left").select(
+            "pmid",
+            F.least(F.col("new_label"), F.coalesce(F.col("jump"), F.col("new_label"))).alias("label"),
+            F.col("label").alias("old_label"),
         )
         updated = updated.checkpoint()
-        changed = updated.filter("changed").limit(1).count()
+        changed = updated.filter(F.col("label") < F.col("old_label")).limit(1).count()
         labels = updated.select("pmid", "label")
         if changed == 0:
             return labels
