@@ -17,7 +17,7 @@ from citeflow.operators import ranking
 from citeflow.plans import ingest
 from citeflow.plans.report import publish_report
 from citeflow.schema import FLAT_EXPORT_COLUMNS, RECORD_COLUMNS, REPORT_COLUMNS
-from citeflow.session import ensure_checkpoint_dir, work_path
+from citeflow.session import ensure_checkpoint_dir, folder_key, work_path
 from citeflow.sources import sinks, tables
 
 log = logging.getLogger(__name__)
@@ -73,7 +73,7 @@ def publish_report_parquet(staged: DataFrame, target: str, max_files: int = 5) -
 
 def publish_report_parquet_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the report to Parquet (at most five files) and return it."""
-    target = work_path(spark, "published", "completeness_report_parquet")
+    target = work_path(spark, "published", "completeness_report_parquet", folder_key(folder))
     publish_report_parquet(tables.staged(spark, folder), target)
     return spark.read.parquet(target)
 

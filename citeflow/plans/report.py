@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from citeflow.functions.flags import with_presence_flags
 from citeflow.operators import ranking
 from citeflow.schema import FLAG_COLUMNS, REPORT_COLUMNS, STAGED_SCHEMA
-from citeflow.session import work_path
+from citeflow.session import folder_key, work_path
 from citeflow.sources import sinks, tables
 
 log = logging.getLogger(__name__)
@@ -112,7 +112,7 @@ def publish_report(staged: DataFrame, target: str, order: str = ranking.DOI_FIRS
 def completeness_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the report as one table (replacing the previous one), counting the
     rows after each step, and return the published table."""
-    target = work_path(spark, "published", "completeness_report")
+    target = work_path(spark, "published", "completeness_report", folder_key(folder))
     publish_report(tables.staged(spark, folder), target)
     return spark.read.parquet(target)
 

@@ -73,6 +73,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return base
 
 
+def folder_key(folder: str) -> str:
+    """A short stable name for an input folder, for per-archive outputs."""
+    import hashlib
+
+    return hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     """A path under the shared folder; ``unique`` appends a fresh run id."""
     pieces = [shared_dir(spark), "citeflow", *parts]
