@@ -3,7 +3,7 @@ import os
 
 import duckdb
 
-from citeflow.plans import ingest
+from citeflow.plans import folders, ingest
 from citeflow.sources import tables, xml_files
 from conftest import data_root, spark_rows
 
@@ -43,14 +43,14 @@ def test_folder_ingest_matches_element_table(spark, tmp_path):
     assert {r.file_name for r in listing.collect()} == set(files)
 
     staged, manifest = str(tmp_path / "staged"), str(tmp_path / "manifest")
-    run = ingest.ingest_folder(spark, str(folder), staged, manifest, resume=True)
+    run = folders.ingest_folder(spark, str(folder), staged, manifest, resume=True)
     got = spark_rows(tables.read_staged(spark, staged).select(*ingest.RECORD_COLUMNS))
     elements = tables.elements(spark, src).filter("file_name IN ({})".format(",".join(f"'{f}'" for f in files)))
     want = spark_rows(ingest.full_ingest(elements, tables.listing(spark, src)))
     assert got == want
     assert run.failed
 
-    again = ingest.ingest_folder(spark, str(folder), staged, manifest, resume=True)
+    again = folders.ingest_folder(spark, str(folder), staged, manifest, resume=True)
     assert again.staged_rows == 0 and sorted(again.failed) == sorted(run.failed)
 
 
@@ -59,7 +59,7 @@ def test_folder_to_report(spark, tmp_path):
     folder = tmp_path / "input"
     folder.mkdir()
     _write_folder(src, str(folder))
-    out = ingest.run_folder_to_report(spark, str(folder), str(tmp_path / "staged"), str(tmp_path / "report"), str(tmp_path / "m"))
+    out = folders.run_folder_to_report(spark, str(folder), str(tmp_path / "staged"), str(tmp_path / "report"), str(tmp_path / "m"))
     report = spark.read.parquet(str(tmp_path / "report"))
     assert report.count() == out["steps"]["report_rows"] > 0
     data_files = [f for f in os.listdir(tmp_path / "report") if f.startswith("part-") and f.endswith(".parquet")]
@@ -84,7 +84,7 @@ def test_file_elements_keep_spaces_and_catch_lost_closing_tags(spark, tmp_path):
     (folder / "bad01.xml").write_text(broken)
     (folder / "zipped01.xml.gz").write_bytes(gzip.compress(good.encode()))
     staged, manifest = str(tmp_path / "staged"), str(tmp_path / "manifest")
-    run = ingest.ingest_folder(spark, str(folder), staged, manifest)
+    run = folders.ingest_folder(spark, str(folder), staged, manifest)
     assert run.failed == ["bad01.xml"]
     rows = {(r.source_file, r.pmid): r.title for r in tables.read_staged(spark, staged).collect()}
     assert rows == {("good01", 1): "A   B", ("good01", 2): "", ("zipped01", 1): "A   B", ("zipped01", 2): ""}
@@ -101,14 +101,14 @@ def test_folder_stream_stages_each_landed_file_once(spark, tmp_path):
     first, rest = files[:-1], files[-1:]
     for name in first:
         (landing / name).write_bytes((built / name).read_bytes())
-    ingest.start_folder_stream(spark, str(landing), staged, manifest, cp)
+    folders.start_folder_stream(spark, str(landing), staged, manifest, cp)
     # Another file lands after a stop; the restarted stream takes only it.
     for name in rest:
         (landing / name).write_bytes((built / name).read_bytes())
-    ingest.start_folder_stream(spark, str(landing), staged, manifest, cp)
+    folders.start_folder_stream(spark, str(landing), staged, manifest, cp)
 
     batch_staged = str(tmp_path / "batch")
-    ingest.ingest_folder(spark, str(built), batch_staged, str(tmp_path / "m2"), resume=False)
+    folders.ingest_folder(spark, str(built), batch_staged, str(tmp_path / "m2"), resume=False)
     got = spark_rows(tables.read_staged(spark, staged).select(*ingest.RECORD_COLUMNS))
     want = spark_rows(tables.read_staged(spark, batch_staged).select(*ingest.RECORD_COLUMNS))
     assert got == want and got
@@ -128,7 +128,7 @@ def test_truncated_gzip_fails_only_its_file(spark, tmp_path):
     data = gzip.compress(text.encode())
     (folder / "cut01.xml.gz").write_bytes(data[: len(data) // 2])
     staged, manifest = str(tmp_path / "staged"), str(tmp_path / "manifest")
-    run = ingest.ingest_folder(spark, str(folder), staged, manifest)
+    run = folders.ingest_folder(spark, str(folder), staged, manifest)
     assert run.failed == ["cut01.xml.gz"]
     stems = {r.source_file for r in tables.read_staged(spark, staged).select("source_file").distinct().collect()}
     assert stems == {"whole01"}
@@ -142,8 +142,8 @@ def test_file_without_articles_is_done_after_one_run(spark, tmp_path):
         "<PubmedArticleSet>\n<DeleteCitation><PMID>5</PMID></DeleteCitation>\n</PubmedArticleSet>\n"
     )
     staged, manifest = str(tmp_path / "staged"), str(tmp_path / "manifest")
-    first = ingest.ingest_folder(spark, str(folder), staged, manifest)
+    first = folders.ingest_folder(spark, str(folder), staged, manifest)
     assert first.staged_rows == 0 and first.failed == []
-    ingest.ingest_folder(spark, str(folder), staged, manifest)
+    folders.ingest_folder(spark, str(folder), staged, manifest)
     entries = spark.read.parquet(manifest).collect()
     assert [(r.file_name, r.status) for r in entries] == [("deletions01.xml", "staged")]
