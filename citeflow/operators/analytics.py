@@ -172,3 +172,22 @@ def doi_prefix_counts(report: DataFrame) -> DataFrame:
     '/'; '' when the DOI has none)."""
     prefix = F.when(F.col("doi").contains("/"), F.substring_index(F.col("doi"), "/", 1)).otherwise(F.lit(""))
     return report.groupBy(prefix.alias("prefix")).agg(F.count(F.lit(1)).alias("papers"))
+
+
+def completeness_rollup(staged: DataFrame) -> DataFrame:
+    """Reported papers and their metadata counts per (journal, year), with a
+    subtotal per journal (year NULL) and a grand total (both NULL), from one
+    rollup aggregate.  ``level`` is 0 for detail rows, 1 for journal
+    subtotals and 2 for the grand total."""
+    kept = ranking.survivors(staged, ["journal_title", "year"]).select(
+        F.coalesce(F.col("journal_title"), F.lit("")).alias("journal_title"),
+        F.coalesce(F.col("year"), F.lit("")).alias("year"),
+        *FLAG_COLUMNS,
+    )
+    rolled = kept.rollup("journal_title", "year").agg(
+        F.count(F.lit(1)).alias("papers"),
+        *[F.sum(F.col(f)).cast("bigint").alias(f.replace("has_", "with_")) for f in FLAG_COLUMNS],
+        F.grouping_id().alias("_gid"),
+    )
+    level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2).cast("int")
+    return rolled.select("journal_title", "year", level.alias("level"), "papers", "with_abstract", "with_title", "with_mesh", "with_year")

@@ -144,6 +144,11 @@ def doi_prefix_counts_job(spark, folder):
     return A.doi_prefix_counts(ranking.completeness_report(_staged(spark, folder)))
 
 
+def completeness_rollup_job(spark, folder):
+    """Reported papers per journal and year, with journal subtotals and a grand total."""
+    return A.completeness_rollup(_staged(spark, folder))
+
+
 # DuckDB SQL for the jobs above.
 
 
@@ -291,3 +296,14 @@ WITH r AS ({COMPLETENESS_REPORT_SQL})
 SELECT CASE WHEN contains(doi, '/') THEN split_part(doi, '/', 1) ELSE '' END AS prefix, count(*) AS papers
 FROM r GROUP BY 1
 """
+
+COMPLETENESS_ROLLUP_SQL = f"""
+{_survivors_sql(["journal_title", "year"])},
+s AS (SELECT coalesce(journal_title, '') AS journal_title, coalesce(year, '') AS year,
+             has_abstract, has_title, has_mesh, has_year FROM survivors)
+SELECT journal_title, year,
+       CAST(CASE grouping(journal_title, year) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER) AS level,
+       count(*) AS papers, sum(has_abstract) AS with_abstract, sum(has_title) AS with_title,
+       sum(has_mesh) AS with_mesh, sum(has_year) AS with_year
+FROM s GROUP BY ROLLUP (journal_title, year)
+"""
