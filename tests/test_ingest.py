@@ -106,3 +106,19 @@ def test_archive_to_report_is_report_over_staged_plus_new(spark):
     assert spark_rows(again) == spark_rows(got)
     assert got.count() == got.select("pmid").distinct().count() == got.select("doi").distinct().count()
     assert ranking.require_doi(got).count() == got.count()
+
+
+def test_reconcile_names_missing_and_extra_stems(spark):
+    import datetime
+
+    t = datetime.datetime(2026, 1, 1)
+    # Made-up listing and staged rows: equal counts, different stems.
+    listing = spark.createDataFrame(
+        [("a.xml.gz", 10, t, "</PubmedArticleSet>"), ("b.xml", 10, t, "</PubmedArticleSet>"), ("a.xml.gz.md5", 1, t, "x")],
+        "file_name string, size_bytes bigint, modified_at timestamp, tail_text string",
+    )
+    staged = spark.createDataFrame([("a",), ("a",), ("z",)], "source_file string")
+    got = {tuple(r) for r in ingest.reconcile_sources(listing, staged).collect()}
+    assert got == {("a", True, True, 2), ("b", True, False, 0), ("z", False, True, 1)}
+    pending = {r.file_name for r in ingest.pending_sources(listing, staged).collect()}
+    assert pending == {"b.xml"}
