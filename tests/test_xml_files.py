@@ -147,3 +147,22 @@ def test_file_without_articles_is_done_after_one_run(spark, tmp_path):
     folders.ingest_folder(spark, str(folder), staged, manifest)
     entries = spark.read.parquet(manifest).collect()
     assert [(r.file_name, r.status) for r in entries] == [("deletions01.xml", "staged")]
+
+
+def test_plain_xml_source_scan(spark, tmp_path):
+    folder = tmp_path / "input"
+    folder.mkdir()
+    # A made-up citation file read through Spark's XML source.
+    text = (
+        "<PubmedArticleSet>\n"
+        '<PubmedArticle><MedlineCitation><PMID Version="1">3</PMID><Article><Journal><Title>J &amp; K</Title></Journal>'
+        "<ArticleTitle>Plain title</ArticleTitle></Article></MedlineCitation>"
+        '<PubmedData><ArticleIdList><ArticleId IdType="doi">10.1/Q</ArticleId></ArticleIdList></PubmedData></PubmedArticle>\n'
+        "<DeleteCitation><PMID>4</PMID></DeleteCitation>\n"
+        "</PubmedArticleSet>\n"
+    )
+    (folder / "plain01.xml.gz").write_bytes(gzip.compress(text.encode()))
+    rows = xml_files.file_records(xml_files.read_articles(spark, [str(folder / "plain01.xml.gz")])).collect()
+    assert [(r.pmid, r.doi, r.title, r.journal_title, r.source_file, r.well_formed) for r in rows] == [
+        (3, "10.1/q", "Plain title", "J & K", "plain01", True)
+    ]
