@@ -18,9 +18,8 @@ def text_present(c: Column | str) -> Column:
 def list_present(c: Column | str) -> Column:
     """1 when the list is non-NULL and holds at least one item, else 0.
 
-    A string column (lists staged as their text form, ``'[]'`` when empty) is
-    accepted too: it counts as present when longer than two characters.
-    """
+    For lists stored as their text form (``'[]'`` when empty) use
+    ``list_text_present``."""
     c = _as_col(c)
     return F.when(F.coalesce(F.size(c), F.lit(-1)) > 0, F.lit(1)).otherwise(F.lit(0)).cast("int")
 
