@@ -65,6 +65,10 @@ def test_orders_differ_as_documented(spark):
     assert documented == {(1, "a"), (2, "c"), (4, "d"), (7, "b"), (8, "g"), (9, "i")}
     counts = ranking.stage_counts(staged).collect()[0]
     assert tuple(counts) == (14, 10, 7, 6)
+    # Documented order: 9 rows after the latest-per-pmid step, 7 after the DOI step.
+    documented_counts = ranking.stage_counts(staged, ranking.LATEST_FIRST).collect()[0]
+    assert (documented_counts.after_latest, documented_counts.after_doi_dedup) == (9, 7)
+    assert (documented_counts.input_rows, documented_counts.report_rows) == (14, 6)
 
 
 def test_report_laws_and_odd_rows(spark):
