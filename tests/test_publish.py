@@ -88,3 +88,21 @@ def test_merge_of_random_split_equals_full_report(spark, tmp_path, seed):
     publish.publish_initial(spark, old, table)
     publish.merge_report(spark, table, new)
     assert spark_rows(publish.read_published(spark, table)) == spark_rows(ranking.completeness_report(old.unionByName(new)))
+
+
+def test_flat_export_odd_rows(spark):
+    # Made-up staged rows with awkward years, lists and missing text.
+    rows = [
+        (1, " 2019 ", ["G1", "G1"], None, ["D1", "D2"], None, "10.1/A", "t", "a"),
+        (2, "2019a", [], ["C1"], None, "", None, None, None),
+        (3, None, None, [], [], "1234-5678", "", "", ""),
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "pmid bigint, year string, grants array<string>, chemical array<string>, mesh array<string>, "
+        "journal_issn string, doi string, title string, abstract string",
+    )
+    got = {r.pmid: tuple(r) for r in publish.flat_export(df).collect()}
+    assert got[1] == (1, "", "G1 G1", "", 2019, 2019, "D1 D2", "10.1/A", "a", "t")
+    assert got[2] == (2, "", "", "C1", 0, 0, "", "", "", "")
+    assert got[3] == (3, "1234-5678", "", "", 0, 0, "", "", "", "")
