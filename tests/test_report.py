@@ -124,3 +124,14 @@ def test_text_list_staged_files_feed_the_report(spark, tmp_path):
     assert rows[(1, "medsyn01n0001")].mesh == ["D000003"] and rows[(2, "medsyn01n0001")].grants == []
     got = sorted(map(tuple, ranking.completeness_report(staged).collect()))
     assert got == [(1, "10.1000/abc.1", 0, 1, 1, 1), (2, "10.1000/x", 0, 0, 0, 0)]
+
+
+def test_survivor_payload_is_deterministic_under_ties(spark):
+    # Made-up rows tied on every rank column, differing only in journal.
+    rows = [(1, "10.1/a", "2020-01-01", "f1", ["D1"], "t", "a", "2000", j) for j in ("Beta", "Alpha", "Gamma")]
+    schema = "pmid bigint, doi string, date_revised string, source_file string, mesh array<string>, title string, abstract string, year string, journal_title string"
+    picks = set()
+    for parts in (1, 3, 7):
+        df = spark.createDataFrame(rows, schema).repartition(parts)
+        picks.add(tuple(r.journal_title for r in ranking.survivors(df, ["journal_title"]).collect()))
+    assert picks == {("Gamma",)}
