@@ -106,3 +106,15 @@ def test_flat_export_odd_rows(spark):
     assert got[1] == (1, "", "G1 G1", "", 2019, 2019, "D1 D2", "10.1/A", "a", "t")
     assert got[2] == (2, "", "", "C1", 0, 0, "", "", "", "")
     assert got[3] == (3, "1234-5678", "", "", 0, 0, "", "", "", "")
+
+
+def test_numeric_looking_stems_stay_text(spark, tmp_path):
+    from citeflow.schema import RECORD_SCHEMA
+
+    # Made-up records whose stems look like numbers.
+    rows = [(1, [], [], "", "", "", [], "10.1/a", "t", "a", "2020-01-01", "0933"), (2, [], [], "", "", "", [], "", "", "", "2020-01-01", "007")]
+    records = spark.createDataFrame(rows, RECORD_SCHEMA)
+    path = str(tmp_path / "staged")
+    sinks.write_staged(records, path)
+    stems = sorted(r.source_file for r in tables.read_staged(spark, path).collect())
+    assert stems == ["007", "0933"]
