@@ -57,3 +57,20 @@ def test_report_ignores_repeats_and_partitioning(spark, data):
     assert sorted(map(tuple, ranking.completeness_report(df).collect())) == sorted(
         map(tuple, ranking.completeness_report(doubled).collect())
     )
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(data=rows)
+def test_superseded_records_equal_brute_force(spark, data):
+    ranked = []
+    for pmid, doi, date, src, mesh, title, abstract, year in data:
+        ranked.append((date, src, pmid, (doi or "").lower(), _flag(abstract), _flag(title), _flag(mesh), _flag(year)))
+    best = {}
+    for r in ranked:
+        if r[2] not in best or r > best[r[2]]:
+            best[r[2]] = r
+    tuples = {(r[2], r[3], r[0], r[1]) for r in ranked}
+    winners = {(b[2], b[3], b[0], b[1]) for b in best.values()}
+    df = spark.createDataFrame(data, SCHEMA)
+    got = {tuple(r) for r in ranking.superseded_records(df).collect()}
+    assert got == tuples - winners
