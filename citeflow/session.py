@@ -2,9 +2,8 @@
 
 Jobs that write intermediate or published tables put them under the folder the
 cluster names in ``spark.checkpoint.dir``: it is shared by all executors and
-survives the loss of any one of them.  The library never invents a
-machine-local folder; a caller running locally sets ``spark.checkpoint.dir``
-(or ``SparkContext.setCheckpointDir``) first.
+survives the loss of any one of them.  Where it names none, they go to the
+warehouse folder, which the cluster shares as well.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a production session should carry; callers may override any of them.
 RECOMMENDED_CONF = {
@@ -40,11 +39,10 @@ def build_session(app_name: str = "citeflow", master: str | None = None, conf: d
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, read from the session.
+    """The shared folder for intermediate and published tables.
 
-    On a local master with no folder configured, a fresh folder is created
-    for this application only (a single machine is its own shared storage);
-    on a cluster an unset folder is an error.
+    That is ``spark.checkpoint.dir``, else the parent of the context's
+    checkpoint folder, else the session's warehouse folder.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
@@ -52,16 +50,8 @@ def shared_dir(spark: SparkSession) -> str:
         if value:
             # getCheckpointDir returns a per-application child folder.
             value = posixpath.dirname(value.rstrip("/"))
-    if not value and spark.sparkContext.master.startswith("local"):
-        import tempfile
-
-        value = tempfile.mkdtemp(prefix="citeflow-shared-")
-        spark.sparkContext.setCheckpointDir(posixpath.join(value, "checkpoints"))
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster "
-            "before running jobs that write intermediate or published tables"
-        )
+        value = spark.conf.get("spark.sql.warehouse.dir")
     return value.rstrip("/")
 
 
@@ -86,3 +76,14 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     if unique:
         pieces.append(uuid.uuid4().hex)
     return posixpath.join(*pieces)
+
+
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write df under the shared folder and read it back.
+
+    This cuts the lineage: a lost executor costs no earlier step, and later
+    plans see the table's true size.
+    """
+    path = work_path(df.sparkSession, "steps", name, unique=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
