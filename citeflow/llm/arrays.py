@@ -7,6 +7,8 @@ other than space and the controls tab to carriage return.
 
 from __future__ import annotations
 
+import functools
+import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,13 +23,17 @@ _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
 class Words(NamedTuple):
-    """Words of a block of texts: where each begins and ends in `codes`, its text's number and its hash."""
+    """Words of a block of texts: where each begins and ends in `codes`, its text's number and its hash.
+
+    `sums` are the running sums from which the hash of any stretch follows.
+    """
 
     codes: np.ndarray
     start: np.ndarray
     end: np.ndarray
     text: np.ndarray
     hash: np.ndarray
+    sums: np.ndarray
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -43,11 +49,21 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
+@functools.cache
+def letters() -> np.ndarray:
+    """Whether each code point is a letter."""
+    return np.array([chr(code).isalpha() for code in range(sys.maxunicode + 1)])
+
+
 class Reader:
-    """Cuts lists of texts into blocks of words. `lower`: "ascii" for A-Z only, "all" for every letter."""
+    """Cuts lists of texts into blocks of words.
 
-    def __init__(self, lower: str = "ascii"):
-        self.lower = lower
+    By default words stand between white space and only A-Z become lower case.
+    With `by_letters`, they are runs of letters, all in lower case.
+    """
+
+    def __init__(self, by_letters: bool = False):
+        self.by_letters = by_letters
         self.up = self.down = np.empty(0, dtype=np.uint64)
 
     def blocks(self, texts: list[str | None]) -> Iterator[tuple[int, int, Words]]:
@@ -62,27 +78,27 @@ class Reader:
             yield first, len(texts), self.read(texts[first:])
 
     def read(self, texts: list[str | None]) -> Words:
-        joined = "\n".join(text or "" for text in texts) + "\n"
-        if self.lower == "all":
-            texts = [(text or "").lower() for text in texts]
-            joined = "\n".join(texts) + "\n"
-        codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-        if self.lower == "ascii":
-            codes = codes + np.uint32(32) * ((codes >= 65) & (codes <= 90))
+        texts = [(text or "").lower() if self.by_letters else text or "" for text in texts]
+        codes = np.frombuffer("".join(text + "\n" for text in texts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
         inside = np.zeros(len(codes) + 1, dtype=np.int8)
-        inside[1:] = (codes != 32) & ((codes < 9) | (codes > 13))
+        if self.by_letters:
+            inside[1:] = letters()[codes]
+        else:
+            codes = codes + np.uint32(32) * ((codes >= 65) & (codes <= 90))
+            inside[1:] = (codes != 32) & ((codes < 9) | (codes > 13))
         edges = np.diff(inside)
         start, end = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-        begins = np.cumsum([0, *(len(text or "") + 1 for text in texts[:-1])])
-        return Words(codes, start, end, np.searchsorted(begins, start, side="right") - 1, self.hash(codes, start, end))
-
-    def hash(self, codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Hashes of stretches of the codes: polynomials from differences of one running sum."""
+        begins = np.cumsum([0, *(len(text) + 1 for text in texts[:-1])])
         if len(self.up) < len(codes) + 1:
             n = max(len(codes) + 1, BLOCK + 2)
             self.up, self.down = powers(_BASE, n), powers(_INVERSE, n)
         sums = np.zeros(len(codes) + 1, dtype=np.uint64)
         np.cumsum(mix(codes.astype(np.uint64) + np.uint64(1)) * self.up[: len(codes)], out=sums[1:])
+        text = np.searchsorted(begins, start, side="right") - 1
+        return Words(codes, start, end, text, self.hash(sums, start, end), sums)
+
+    def hash(self, sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of stretches of a block; equal stretches have equal hashes wherever they stand."""
         return mix((sums[end] - sums[start]) * self.down[start] + (end - start).astype(np.uint64))
 
 
@@ -104,5 +120,13 @@ def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     return text, mix(np.concatenate([run[whole], few + count[short].astype(np.uint64)]))
 
 
+def find(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The place of each hash in the sorted array `known`, -1 if it isn't there."""
+    if not len(known):
+        return np.full(len(hashes), -1)
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return np.where(known[at] == hashes, at, -1)
+
+
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str | None]:
     return batch.column(column).to_pylist()

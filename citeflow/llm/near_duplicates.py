@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citeflow.llm.arrays import Reader, Words, shingles, texts_of
+from citeflow.llm.arrays import Reader, Words, find, shingles, texts_of
 from citeflow.llm.text import documents
 from citeflow.operators.components import connected_components
 from citeflow.session import materialise
@@ -66,9 +66,8 @@ def shingle_sets(words: Words, texts: int, size: int, counts: tuple[np.ndarray,
     """
     known, n = counts
     level = np.zeros(len(words.hash), dtype=np.uint64)
-    if len(known) and len(level):
-        at = np.minimum(np.searchsorted(known, words.hash), len(known) - 1)
-        level = np.where(known[at] == words.hash, 1 + np.log2(n[at]), 0).astype(np.uint64)
+    at = find(known, words.hash)
+    level[at >= 0] = 1 + np.log2(n[at[at >= 0]])
     text, hashes = shingles(words, size)
     full = max(0, len(level) - size + 1)
     rarest = level[:full]

@@ -1,15 +1,60 @@
-"""From raw documents to packed training sequences, stage by stage."""
+"""From raw documents to packed training sequences, stage by stage.
+
+Every stage is written to the shared folder and read back, so each one starts
+from a finished table.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from citeflow.llm import boilerplate, mixing, near_duplicates, packing, toxicity
+from citeflow.llm.training import held_out
+from citeflow.session import materialise
+
 
-from citeflow.llm.boilerplate import drop_boilerplate
+def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that the toxicity model rejects go. It learns from the folder's labels."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").filter(~held_out())
+    rejected = toxicity.score(docs, toxicity.fit(docs, labels)).filter("predicted = 1").select("doc_id")
+    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Lines that a source repeats over its documents go."""
-    return drop_boilerplate(docs)
+    return boilerplate.drop_boilerplate(docs)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Of each group of near-duplicates, the document with the smallest doc_id stays."""
+    kept = near_duplicates.near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents are repeated or left out until each source has its share of words."""
+    copies = mixing.mix(docs).select("doc_id", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+    return docs.join(copies, "doc_id").select(*docs.columns)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Where each document's words stand in training sequences of several lengths."""
+    return packing.pack(packing.word_sizes(docs))
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("line_dedup", drop_repeated_lines),
+    ("jaccard_join", drop_near_duplicates),
+    ("source_mix", mix_sources),
+    ("packing", pack_sequences),
+]
 
 
-STAGES = [("line_dedup", drop_repeated_lines)]
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply all stages to the folder's documents."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for name, stage in STAGES:
+        docs = materialise(stage(spark, docs, folder), name)
+    return docs
