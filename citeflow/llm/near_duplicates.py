@@ -108,12 +108,14 @@ def _groups(sizes: np.ndarray, maps: list[np.ndarray], percent: int, exact: Call
     """For each member, sorted by size, the first member of its group.
 
     A group grows from one member at a time, which is compared only with those
-    that no group has yet, so many near copies of one text take about one
-    comparison each.
+    of similar size that no group has yet, so many near copies of one text take
+    about one comparison each.
     """
     root = np.full(len(sizes), -1)
-    short = min(len(m) for m in maps)
-    folded = np.stack([_fold(m, short) for m in maps])
+    widths = np.array([len(m) for m in maps])
+    # Widths rise with sizes: for each, all members from the first that has it.
+    begin = {width: int(np.searchsorted(widths, width)) for width in np.unique(widths)}
+    folded = {width: np.stack([_fold(m, width) for m in maps[at:]]) for width, at in begin.items()}
     left = np.arange(len(sizes))
     while len(left):
         first, left = left[0], left[1:]
@@ -121,15 +123,20 @@ def _groups(sizes: np.ndarray, maps: list[np.ndarray], percent: int, exact: Call
         queue = [first]
         while queue and len(left):
             i = queue.pop()
-            differ = np.bitwise_count(folded[left] ^ folded[i]).sum(axis=1, dtype=np.int64)
-            total = sizes[left] + sizes[i]
-            overlap = np.minimum((total - differ) // 2, np.minimum(sizes[left], sizes[i]))
+            near = slice(*np.searchsorted(sizes[left], [-(-percent * sizes[i] // 100), 100 * sizes[i] // percent + 1]))
+            others = left[near]
+            if not len(others):
+                continue
+            width = min(widths[i], widths[others[0]])
+            differ = np.bitwise_count(folded[width][others - begin[width]] ^ folded[width][i - begin[width]])
+            total = sizes[others] + sizes[i]
+            overlap = np.minimum((total - differ.sum(axis=1, dtype=np.int64)) // 2, np.minimum(sizes[others], sizes[i]))
             linked = 100 * overlap >= percent * (total - overlap)
             if exact:
-                linked[linked] = [exact(i, j) for j in left[linked]]
-            root[left[linked]] = first
-            queue.extend(left[linked])
-            left = left[~linked]
+                linked[linked] = [exact(i, j) for j in others[linked]]
+            root[others[linked]] = first
+            queue.extend(others[linked])
+            left = np.concatenate([left[: near.start], others[~linked], left[near.stop :]])
     return root
 
 
