@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # A bare DOI: '10.', 4 to 9 digits, optional '.digits' groups, '/', then one
 # or more characters none of which is white space.
-BARE_DOI_PATTERN = r"^10\.[0-9]{4,9}(\.[0-9]+)*/(?U)\S+$"
+BARE_DOI_PATTERN = r"^10\.[0-9]{4,9}(\.[0-9]+)*/(?U)\S+\z"
 
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def is_calendar_date(text: Column) -> Column:

@@ -17,6 +17,9 @@ from citeflow.functions.validate import is_bare_doi, is_calendar_date, title_key
 from citeflow.operators import ranking
 from citeflow.schema import FLAG_COLUMNS
 
+#: What may stand before a DOI: a resolver's address or the scheme.
+DOI_WRAPPING = r"^(https?://(dx[.])?doi[.]org/|doi: *)"
+
 
 def _with_counts(grouped) -> DataFrame:
     return grouped.agg(
@@ -65,7 +68,7 @@ def item_frequency(staged: DataFrame, list_column: str, out_column: str) -> Data
     """Survivors per item of a list column, each paper counted once per item."""
     kept = ranking.survivors(staged, [list_column])
     items = kept.select(F.explode(F.array_distinct(F.col(list_column))).alias(out_column))
-    return items.groupBy(out_column).agg(F.count(F.lit(1)).alias("papers"))
+    return items.filter(F.col(out_column).isNotNull()).groupBy(out_column).agg(F.count(F.lit(1)).alias("papers"))
 
 
 def _ordered_pairs(codes):
@@ -169,8 +172,10 @@ def report_provenance(staged: DataFrame) -> DataFrame:
 
 def doi_prefix_counts(report: DataFrame) -> DataFrame:
     """Reported papers per DOI registrant prefix (the text before the first
-    '/'; '' when the DOI has none)."""
-    prefix = F.when(F.col("doi").contains("/"), F.substring_index(F.col("doi"), "/", 1)).otherwise(F.lit(""))
+    '/'; '' when the DOI has none).  A resolver address or ``doi:`` before the
+    DOI doesn't count as its prefix."""
+    doi = F.regexp_replace(F.trim("doi"), DOI_WRAPPING, "")
+    prefix = F.when(doi.contains("/"), F.substring_index(doi, "/", 1)).otherwise(F.lit(""))
     return report.groupBy(prefix.alias("prefix")).agg(F.count(F.lit(1)).alias("papers"))
 
 

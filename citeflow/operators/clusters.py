@@ -1,14 +1,8 @@
-"""Connected components of papers linked by shared DOIs.
+"""Clusters of papers linked by shared DOIs.
 
-Papers and DOIs form a bipartite graph.  Labels start as each paper's own
-pmid and are propagated as minima: every DOI takes the least label among its
-papers, then every paper the least label among its DOIs, and finally the label
-of its label (pointer jumping, which halves long chains).  Each round is two
-grouped aggregates and two joins, all with partial aggregation,
-so a DOI shared by very many papers never lands whole in one task.  Rounds
-repeat until no label changes.  Each round's labels (one row per pmid) are
-written as a reliable checkpoint in the cluster's shared folder, which cuts
-the lineage, so a lost executor recomputes at most one round.
+Every DOI links its papers to the least of them, found by a grouped minimum
+that is reduced before the shuffle, so a DOI shared by very many papers costs
+one link each and never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -16,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeflow.session import ensure_checkpoint_dir
+from citeflow.operators import components
 
 
 def doi_links(staged: DataFrame) -> DataFrame:
@@ -24,38 +18,17 @@ def doi_links(staged: DataFrame) -> DataFrame:
     return staged.filter(F.col("doi") != "").select(F.lower("doi").alias("doi"), "pmid").distinct()
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """(pmid, label) where label is the least pmid of the component.
 
     ``nodes`` has one row per pmid; ``links`` has (doi, pmid).
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = links.checkpoint()
-    labels = nodes.select("pmid", F.col("pmid").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        doi_min = links.join(labels, "pmid").groupBy("doi").agg(F.min("label").alias("doi_label"))
-        pmid_min = links.join(doi_min, "doi").groupBy("pmid").agg(F.min("doi_label").alias("via_doi"))
-        spread = labels.join(pmid_min, "pmid", "left").select(
-            "pmid",
-            "label",
-            F.least(F.col("label"), F.coalesce(F.col("via_doi"), F.col("label"))).alias("new_label"),
-        )
-        # Pointer jumping: also take the label of one's label.  Labels are
-        # pmids of the same component, so this is safe, and it shortens long
-        # chains by about half per round.
-        jump = spread.select(F.col("pmid").alias("new_label"), F.col("new_label").alias("jump"))
-        updated = spread.join(jump, "new_label", "left").select(
-            "pmid",
-            F.least(F.col("new_label"), F.coalesce(F.col("jump"), F.col("new_label"))).alias("label"),
-            F.col("label").alias("old_label"),
-        )
-        updated = updated.checkpoint()
-        changed = updated.filter(F.col("label") < F.col("old_label")).limit(1).count()
-        labels = updated.select("pmid", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels did not converge within {max_rounds} rounds")
+    least = links.groupBy("doi").agg(F.min("pmid").alias("least"))
+    edges = links.join(least, "doi").filter(F.col("pmid") != F.col("least")).select("pmid", "least")
+    found = components.connected_components(edges).withColumnRenamed("node", "pmid")
+    return nodes.select("pmid").join(found, "pmid", "left").select(
+        "pmid", F.coalesce("component", "pmid").alias("label")
+    )
 
 
 def record_clusters(staged: DataFrame) -> DataFrame:

@@ -18,27 +18,18 @@ from citeflow.functions.flags import lower_doi
 QUANTILES = [0.5, 0.9, 0.99]
 
 
-def approx_distinct_dois_by_journal(staged: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct lower-cased DOIs per journal.
+def approx_distinct_dois_by_journal(staged: DataFrame, log_buckets: int = 15) -> DataFrame:
+    """Estimated distinct lower-cased DOIs per journal, from one sketch each.
 
-    Large groups use the HyperLogLog++ estimate (relative standard deviation
-    ``rsd``).  For tiny groups a single register collision is already a large
-    relative error (5 DOIs read as 4 is 20% off), so groups whose estimate is
-    below ``exact_below`` are counted exactly in a second pass over only their
-    rows.  The list of such journals is one row per journal.
+    The sketch keeps small groups as lists, so it is near exact for a few
+    thousand DOIs; beyond, its relative standard error is about
+    0.83 / sqrt(2 ** ``log_buckets``), under half a percent.
     """
     rows = staged.filter(F.col("doi") != "").select(
         F.coalesce(F.col("journal_title"), F.lit("")).alias("journal_title"), lower_doi("doi").alias("doi")
     )
-    estimates = rows.groupBy("journal_title").agg(F.approx_count_distinct("doi", rsd).alias("hll"))
-    small = estimates.filter(F.col("hll") < exact_below).select("journal_title")
-    exact = (
-        rows.join(small, "journal_title", "left_semi")
-        .groupBy("journal_title")
-        .agg(F.count_distinct("doi").alias("exact"))
-    )
-    joined = estimates.join(exact, "journal_title", "left")
-    return joined.select("journal_title", F.coalesce(F.col("exact"), F.col("hll")).cast("double").alias("est_dois"))
+    sketches = rows.groupBy("journal_title").agg(F.hll_sketch_agg("doi", log_buckets).alias("sketch"))
+    return sketches.select("journal_title", F.hll_sketch_estimate("sketch").cast("double").alias("est_dois"))
 
 
 def approx_abstract_length_quantiles(staged: DataFrame, quantiles=None, accuracy: int = 10000) -> DataFrame:
@@ -58,7 +49,9 @@ def mesh_heavy_hitters(staged: DataFrame, support: float = 0.01) -> DataFrame:
     row counts.  The row total is one scalar aggregate; each row counts a code
     once however often its list repeats it."""
     total = staged.count()
-    codes = staged.select(F.explode(F.array_distinct(F.col("mesh"))).alias("descriptor"))
+    codes = staged.select(F.explode(F.array_distinct(F.col("mesh"))).alias("descriptor")).filter(
+        F.col("descriptor").isNotNull()
+    )
     counts = codes.groupBy("descriptor").agg(F.count(F.lit(1)).alias("rows"))
     return counts.filter(F.col("rows") >= F.lit(support * total)).select(
         "descriptor", F.col("rows").cast("double").alias("est_rows")

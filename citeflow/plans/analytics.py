@@ -293,8 +293,8 @@ FROM staged LEFT JOIN supplied USING (source_file)
 
 DOI_PREFIX_COUNTS_SQL = f"""
 WITH r AS ({COMPLETENESS_REPORT_SQL})
-SELECT CASE WHEN contains(doi, '/') THEN split_part(doi, '/', 1) ELSE '' END AS prefix, count(*) AS papers
-FROM r GROUP BY 1
+SELECT CASE WHEN contains(bare, '/') THEN split_part(bare, '/', 1) ELSE '' END AS prefix, count(*) AS papers
+FROM (SELECT regexp_replace(trim(doi), '^(https?://(dx[.])?doi[.]org/|doi: *)', '') AS bare FROM r) GROUP BY 1
 """
 
 COMPLETENESS_ROLLUP_SQL = f"""

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from citeflow.plans.ingest import (
 )
 from citeflow.plans.report import publish_report
 from citeflow.schema import RECORD_COLUMNS
-from citeflow.session import ensure_checkpoint_dir
+from citeflow.session import ensure_checkpoint_dir, is_missing_path
 from citeflow.sources import sinks, tables, xml_files
 from citeflow.streaming.common import run_available
 
@@ -96,7 +97,7 @@ def _stage_file_rows(spark: SparkSession, rows: DataFrame, sources: DataFrame, r
     good = records.filter(F.col("well_formed")).join(valid_paths, "path", "left_semi")
     observed = Observation("staged")
     out = good.filter(F.col("pmid").isNotNull()).select(*RECORD_COLUMNS)
-    sinks.write_staged(out.observe(observed, F.count(F.lit(1)).alias("rows")), run.staged_path)
+    sinks.write_staged(out, run.staged_path, observed=observed)
     run.staged_rows = int(observed.get.get("rows", 0))
     run.rejected_records = good.filter(F.col("pmid").isNull()).count()
     reason = F.when(~F.col("closed"), F.lit(REASON_CUT_SHORT)).when(F.col("bad_records") > 0, F.lit(REASON_MALFORMED))
@@ -161,5 +162,7 @@ def run_folder_to_report(spark: SparkSession, input_folder: str, staged_path: st
 def _recorded_stems(spark: SparkSession, manifest_path: str) -> DataFrame | None:
     try:
         return visible_stems(spark, manifest_path).select(F.col("source_file").alias("stem"))
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return None

@@ -17,6 +17,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from citeflow.functions import extract as X
 from citeflow.operators import ranking
 from citeflow.plans.report import publish_report
 from citeflow.schema import RECORD_COLUMNS, RECORD_SCHEMA
-from citeflow.session import ensure_checkpoint_dir, work_path
+from citeflow.session import ensure_checkpoint_dir, is_missing_path, work_path
 from citeflow.sources import elements as E
 from citeflow.sources import sinks, tables
 
@@ -235,9 +236,8 @@ def run_ingest(
     articles = parsed.filter(F.col("well_formed")).join(valid_names, "file_name", "left_semi")
     rejected = articles.filter(F.col("pmid").isNull())
     records = articles.filter(F.col("pmid").isNotNull())
-    staged_rows = F.count(F.lit(1)).alias("rows")
     observed = Observation("staged")
-    sinks.write_staged(records.select(*RECORD_COLUMNS).observe(observed, staged_rows), staged_path)
+    sinks.write_staged(records, staged_path, observed=observed)
     run.staged_rows = int(observed.get.get("rows", 0))
     run.rejected_records = rejected.count()
 
@@ -267,7 +267,9 @@ def visible_stems(spark: SparkSession, manifest_path: str) -> DataFrame:
 def existing_stage(spark: SparkSession, staged_path: str) -> DataFrame | None:
     try:
         return tables.read_staged(spark, staged_path).select("source_file")
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return None
 
 

@@ -10,6 +10,7 @@ import logging
 import posixpath
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from citeflow.operators import ranking
 from citeflow.plans import ingest
 from citeflow.plans.report import publish_report
 from citeflow.schema import FLAT_EXPORT_COLUMNS, RECORD_COLUMNS, REPORT_COLUMNS
-from citeflow.session import ensure_checkpoint_dir, folder_key, work_path
+from citeflow.session import ensure_checkpoint_dir, folder_key, is_missing_path, work_path
 from citeflow.sources import sinks, tables
 
 log = logging.getLogger(__name__)
@@ -119,7 +120,9 @@ def current_version(spark: SparkSession, table_path: str) -> str | None:
     log_path = posixpath.join(table_path, _VERSION_LOG)
     try:
         latest = spark.read.parquet(log_path).orderBy(F.desc("seq"), F.desc("version")).limit(1).collect()
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return None
     return latest[0].version if latest else None
 
@@ -208,7 +211,8 @@ def merge_report(spark: SparkSession, table_path: str, new_records: DataFrame) -
     changed = recomputed.exceptAll(old_rows)
     deleted = old_rows.join(recomputed, "pmid", "left_anti")
     counts = {"upserted": changed.count(), "deleted": deleted.count()}
-    if counts["upserted"] == 0 and counts["deleted"] == 0:
+    # An unchanged report can still have other winners, which a later merge needs.
+    if counts["upserted"] == 0 and counts["deleted"] == 0 and new_touched.select(*old_touched.columns).exceptAll(old_touched).isEmpty():
         return counts
 
     merged = current.join(touched_pmids, "pmid", "left_anti").unionByName(recomputed)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings a production session should carry; callers may override any of them.
@@ -87,3 +88,8 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, "steps", name, unique=True)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was ever written there; other errors are no empty table."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")

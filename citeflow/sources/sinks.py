@@ -7,18 +7,23 @@ from pyspark.sql import DataFrame
 from citeflow.schema import RECORD_COLUMNS
 
 
-def write_staged(records: DataFrame, path: str, staged_at=None) -> None:
+def write_staged(records: DataFrame, path: str, staged_at=None, observed=None) -> None:
     """Stage records under ``path``, one partition folder per source stem.
 
     Dynamic partition overwrite replaces exactly the stems present in
     ``records`` and leaves every other stem untouched, so rerunning a file
     replaces its output and nothing else.  ``staged_at`` (a Column) stamps the
     rows; by default the current timestamp is used.
+    ``observed`` (an Observation) gets the number of rows written as ``rows``.
     """
     from pyspark.sql import functions as F
 
     stamp = staged_at if staged_at is not None else F.current_timestamp()
     out = records.select(*RECORD_COLUMNS).withColumn("staged_at", stamp)
+    # One task, and so one file, per small stem; adaptive execution splits large ones.
+    out = out.hint("rebalance", "source_file")
+    if observed is not None:
+        out = out.observe(observed, F.count(F.lit(1)).alias("rows"))
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -65,8 +65,18 @@ def read_file_elements(spark: SparkSession, paths: list[str]) -> DataFrame:
     file never reaches its closing root tag, validation rejects the whole file
     and nothing from it is staged.
     """
-    reader = spark.read.option("lineSep", ARTICLE_CLOSE).option("ignoreCorruptFiles", "true")
-    return split_chunks(reader.text(paths))
+    packed = [path for path in paths if path.endswith(".gz")]
+    plain = [path for path in paths if not path.endswith(".gz")]
+    # A plain file is read in splits, so an error there must stop the run: the
+    # last split would still show the closing tag of a file that lost articles.
+    reads = [(packed, "true"), (plain, "false")]
+    chunks = [
+        spark.read.option("lineSep", ARTICLE_CLOSE).option("ignoreCorruptFiles", ignore).text(some)
+        for some, ignore in reads
+        if some or not paths
+    ]
+    elements = [split_chunks(part) for part in chunks]
+    return elements[0] if len(elements) == 1 else elements[0].unionByName(elements[1])
 
 
 def stream_file_chunks(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,19 +19,21 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citeflow.plans import ingest
 from citeflow.schema import ELEMENT_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
+from citeflow.session import is_missing_path
+from citeflow.sources import tables
+from citeflow.streaming.common import run_available, stream_dirs, stream_table
 
 LANDING_SCHEMA = T.StructType(
     [f for f in ELEMENT_SCHEMA.fields if f.name != "file_name"]
     + [T.StructField("file_name", T.StringType()), T.StructField("batch_id", T.LongType())]
 )
-from citeflow.sources import tables
-from citeflow.streaming.common import run_available, stream_dirs, stream_table
 
 
 def start_ingest_stream(
@@ -80,7 +82,9 @@ def read_staged_stream(spark: SparkSession, base: str) -> DataFrame:
     try:
         staged = tables.read_staged(spark, path).select(*RECORD_COLUMNS)
         visible = ingest.visible_stems(spark, posixpath.join(base, "manifest"))
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return spark.createDataFrame([], RECORD_SCHEMA)
     return staged.join(visible, "source_file", "left_semi").select(*RECORD_COLUMNS)
 
