@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.llm.text import body, documents
+from citeflow.session import ensure_checkpoint_dir
 
 
 class Kind(NamedTuple):
@@ -87,6 +88,7 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     Only hashes of values are counted and shuffled, never the texts, and each
     map task reduces the copies of a value before the shuffle.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     kinds = KINDS + OWNED_KINDS
     found = docs.select("doc_id", F.col(owner).alias("owner"), F.col(repository).alias("repository"), body().alias("t"))
     found = found.select(
