@@ -17,7 +17,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from citeflow.functions import extract as X
 from citeflow.plans.ingest import (
     REASON_CUT_SHORT,
     REASON_MALFORMED,
@@ -64,19 +63,20 @@ def ingest_folder(
         recorded = _recorded_stems(spark, manifest_path)
         if recorded is not None:
             sources = sources.join(recorded, "stem", "left_anti")
+    return _stage_sources(spark, sources, run, run_no)
+
+
+def _stage_sources(spark: SparkSession, sources: DataFrame, run: IngestRun, run_no: int) -> IngestRun:
+    """Read the listed files, stage the valid ones and record every file in the
+    manifest."""
+    # Files that land from here on are not part of this run.
+    sources = sources.checkpoint()
     paths = [r.path for r in sources.select("path").collect()]
     if not paths:
         return run
-
     # One read of each file: its article elements, parsed, and whether its
     # root element closes.
     rows = xml_files.file_element_records(spark, paths).checkpoint()
-    return _stage_file_rows(spark, rows, sources, run)
-
-
-def _stage_file_rows(spark: SparkSession, rows: DataFrame, sources: DataFrame, run: IngestRun, run_no: int = 0) -> IngestRun:
-    """Validate files from their parsed rows, stage the valid ones and record
-    every file in the manifest."""
     records = rows.filter("is_article")
     closed = rows.filter("closes_root").select("path").distinct().withColumn("closed", F.lit(True))
     damaged = records.groupBy("path").agg(F.count_if(~F.col("well_formed")).alias("bad_records"))
@@ -126,23 +126,21 @@ def start_folder_stream(
 ):
     """Stage citation files as they land in ``input_folder``.
 
-    Spark's file source gives every new file to exactly one micro-batch, whole,
-    and remembers processed files in the checkpoint, so each file is read once
-    and a restart resumes with the files that landed since.  Each batch is
-    validated and staged like a folder ingest run (per-stem replacement makes a
-    replayed batch harmless); failed files go to the manifest.
+    The stream only names new files: Spark's file source gives each to exactly
+    one micro-batch and remembers it in the checkpoint, so a restart resumes with
+    the files that landed since.  Each batch then stages its stems like a folder
+    ingest run.  A stem's files are staged together, so one that lands later
+    (``a.xml.gz`` after ``a.xml``) joins the earlier one's rows instead of
+    replacing them.  Failed files go to the manifest.
     """
     ensure_checkpoint_dir(spark)
-    chunks = xml_files.stream_file_chunks(spark, input_folder)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = xml_files.element_records(xml_files.split_chunks(batch)).checkpoint()
-        paths = rows.select("path", "file_name").distinct()
-        sources = paths.select("path", "file_name", X.file_stem(F.col("file_name")).alias("stem"))
-        run = IngestRun(staged_path=staged_path, manifest_path=manifest_path)
-        _stage_file_rows(spark, rows, sources, run, run_no=batch_id)
+        sources = xml_files.list_sources(spark, input_folder).join(batch.distinct(), "stem", "left_semi")
+        _stage_sources(spark, sources, IngestRun(staged_path=staged_path, manifest_path=manifest_path), batch_id)
 
-    return run_available(chunks.writeStream.foreachBatch(process), checkpoint, trigger)
+    landed = xml_files.stream_stems(spark, input_folder)
+    return run_available(landed.writeStream.foreachBatch(process), checkpoint, trigger)
 
 
 def run_folder_to_report(spark: SparkSession, input_folder: str, staged_path: str, report_path: str, manifest_path: str) -> dict:

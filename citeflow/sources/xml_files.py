@@ -79,24 +79,22 @@ def read_file_elements(spark: SparkSession, paths: list[str]) -> DataFrame:
     return elements[0] if len(elements) == 1 else elements[0].unionByName(elements[1])
 
 
-def stream_file_chunks(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the citation files landing in ``folder`` as text records ending
-    at the article closing tag.  The file source hands each new file to
-    exactly one micro-batch, whole, and records processed files in the
-    query's checkpoint."""
-    reader = (
-        spark.readStream.option("lineSep", ARTICLE_CLOSE)
+def stream_stems(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the ``stem`` of every citation file landing in ``folder``.  File
+    contents are not read."""
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("pathGlobFilter", CITATION_GLOB)
-        .option("ignoreCorruptFiles", "true")
+        .load(folder)
     )
-    return reader.text(folder).select("value", F.col("_metadata.file_path").alias("path"))
+    return files.select(X.file_stem(F.element_at(F.split(F.col("path"), "/"), -1)).alias("stem"))
 
 
 def split_chunks(chunks: DataFrame) -> DataFrame:
     """Article elements of text records read with ``lineSep=</PubmedArticle>``
-    (see ``read_file_elements`` for the columns).  The file path is taken from
-    a ``path`` column when present, else from the file source's metadata."""
-    path = F.col("path") if "path" in chunks.columns else F.col("_metadata.file_path")
+    (see ``read_file_elements`` for the columns)."""
+    path = F.col("_metadata.file_path")
     value = F.col("value")
     openings = F.size(F.regexp_extract_all(value, F.lit("(" + _ARTICLE_OPEN + ")"), 1))
     body = F.regexp_extract(value, r"(?s)(" + _ARTICLE_OPEN + r".*)$", 1)

@@ -1,18 +1,18 @@
 """Ingesting update files as their elements land, with restart after a stop.
 
-Each micro-batch of landed elements is first written to a landing table
-partitioned by file and batch id, so a replayed batch replaces itself and a
-file's elements are read back by partition pruning.  The files touched by
-the batch are then validated over *all* of their landed elements and the
-listing's closing-tag check; valid files whose stem has no earlier staged
-output are staged with per-stem replacement, and invalid ones are recorded as
-failed and staged nothing.  A file whose elements span several batches is
-re-staged whole when more of it lands, so the staged folder always holds each
-file's complete records and the final state does not depend on the batch
-split.  A file found damaged only after part of it was staged is withdrawn:
-readers see a stem's output only while its latest manifest entry says
-staged.  Progress lives in the stream's checkpoint: stopping and restarting
-neither loses nor repeats rows.
+Micro-batches only land: each writes its elements to a landing table
+partitioned by file and batch id, so a replayed batch replaces itself.  When
+everything available has landed, ``stage_landed`` takes the stems that gained
+elements since it last ran and stages all landed files of each stem together,
+so files that share a stem (``a.xml`` and ``a.xml.gz``) never replace one
+another and a file that spans several batches is staged once, whole.
+
+Files are judged over all of their landed elements and the listing's
+closing-tag check; invalid ones are recorded as failed and stage nothing.  A
+file found damaged only after an earlier run staged it is withdrawn: readers see
+a stem's output only while its latest manifest entry says staged.  The stream's
+checkpoint and the batch number in the manifest hold the progress, so stopping
+and restarting neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from citeflow.functions import extract as X
 from citeflow.plans import ingest
 from citeflow.schema import ELEMENT_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
 from citeflow.session import is_missing_path
@@ -45,12 +46,15 @@ def start_ingest_stream(
     already_staged: DataFrame | None = None,
     trigger: dict | None = None,
 ):
-    """Start staging landed files under ``base/staged``."""
+    """Land the stream's elements and stage their files under ``base/staged``.
+
+    With the default trigger, files are staged once all that is available has
+    landed.  A stream that keeps running only lands; call ``stage_landed`` as
+    often as its files should appear.
+    """
     landing = posixpath.join(base, "landing")
-    staged_path = posixpath.join(base, "staged")
-    manifest = posixpath.join(base, "manifest")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def land(batch: DataFrame, batch_id: int) -> None:
         (
             batch.select("file_name", "record_no", "element", "xml", "file_modified_at")
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -59,20 +63,38 @@ def start_ingest_stream(
             .partitionBy("file_name", "batch_id")
             .parquet(landing)
         )
-        # The files this batch touched: a handful of names, so the landing
-        # table is read through partition pruning, not scanned whole.
-        touched = [r.file_name for r in batch.select("file_name").distinct().collect()]
-        if not touched:
-            return
-        landed = spark.read.schema(LANDING_SCHEMA).parquet(landing).filter(F.col("file_name").isin(touched))
-        files = listing.filter(F.col("file_name").isin(touched))
-        ingest.run_ingest(
-            spark, landed, files, staged_path, manifest,
-            already_staged=already_staged, resume=already_staged is not None, run_no=batch_id,
-        )
 
-    writer = elements_stream.writeStream.foreachBatch(process)
-    return run_available(writer, checkpoint, trigger)
+    query = run_available(elements_stream.writeStream.foreachBatch(land), checkpoint, trigger)
+    if not query.isActive:
+        stage_landed(spark, listing, base, already_staged)
+    return query
+
+
+def stage_landed(spark: SparkSession, listing: DataFrame, base: str, already_staged: DataFrame | None = None) -> None:
+    """Stage all landed files of every stem that gained elements since the last call."""
+    manifest = posixpath.join(base, "manifest")
+    landed = spark.read.schema(LANDING_SCHEMA).parquet(posixpath.join(base, "landing"))
+    done = _last_staged_batch(spark, manifest)
+    newest = landed.agg(F.max("batch_id")).first()[0]
+    if newest is None or newest <= done:
+        return
+    stem = X.file_stem(F.col("file_name")).alias("stem")
+    touched = landed.filter(F.col("batch_id") > done).select(stem).distinct()
+    files = listing.select("*", stem).join(touched, "stem", "left_semi").drop("stem")
+    ingest.run_ingest(
+        spark, landed, files, posixpath.join(base, "staged"), manifest,
+        already_staged=already_staged, resume=already_staged is not None, run_no=newest,
+    )
+
+
+def _last_staged_batch(spark: SparkSession, manifest: str) -> int:
+    try:
+        last = spark.read.parquet(manifest).agg(F.max("run_no")).first()[0]
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
+        last = None
+    return -1 if last is None else last
 
 
 def read_staged_stream(spark: SparkSession, base: str) -> DataFrame:
