@@ -13,15 +13,9 @@ descriptor's overall frequency says nothing about it.  A paper's score for
 ``d`` is the sum of the weights of its distinct words, and the suggestions are
 the highest-scoring descriptors, padded with the most frequent training
 descriptors when fewer score.  Everything is grouped aggregation and equi-joins:
-
-* document frequencies and co-occurrence counts are grouped counts with
-  map-side combining, so only distinct (word, descriptor) pairs per task
-  reach the shuffle;
-* the vocabulary is pruned before pairing: words in fewer than ``min_df``
-  papers carry no reliable signal, and words in more than ``max_df_share`` of
-  papers (the language's common words) carry none either and would dominate
-  the pairing cost;
-* pairs seen fewer than ``min_support`` times are dropped from the model.
+document frequencies and co-occurrence counts are grouped counts with map-side
+combining, so only distinct (word, descriptor) pairs per task reach the shuffle.
+Every word of every paper counts; the smoothing keeps rare ones in their place.
 
 Training and suggestion are deterministic: the same inputs give the same
 weights and, with ties broken by descriptor code, the same suggestions.
@@ -50,9 +44,6 @@ class DescriptorModel:
 
 def train(
     docs: DataFrame,
-    min_df: int = 3,
-    max_df_share: float = 0.5,
-    min_support: int = 2,
     smoothing: float = 5.0,
     min_lift: float = 3.0,
     fallback: int = 5,
@@ -66,19 +57,13 @@ def train(
     # the popular codes); it is materialised once in the shared folder.
     docs = docs.select("doc_id", "tokens", F.array_distinct("labels").alias("labels")).checkpoint()
     n_docs = docs.count()
-    words = docs.select("doc_id", F.explode("tokens").alias("token"))
+    words = docs.select(F.explode("tokens").alias("token"), "labels")
     doc_freq = words.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    vocab = doc_freq.filter((F.col("df") >= min_df) & (F.col("df") <= F.lit(max_df_share * n_docs)))
-
-    # Labels travel with each word through the vocabulary filter, so no
-    # second join on the paper is needed before pairing.
-    labelled = docs.select(F.explode("tokens").alias("token"), "labels")
-    kept = labelled.join(vocab.select("token"), "token", "left_semi")
-    pairs = kept.select("token", F.explode("labels").alias("descriptor"))
-    co = pairs.groupBy("token", "descriptor").agg(F.count(F.lit(1)).alias("co")).filter(F.col("co") >= min_support)
+    pairs = words.select("token", F.explode("labels").alias("descriptor"))
+    co = pairs.groupBy("token", "descriptor").agg(F.count(F.lit(1)).alias("co"))
     label_freq = docs.select(F.explode("labels").alias("descriptor")).groupBy("descriptor").count()
     prior = label_freq.select("descriptor", (F.col("count") / F.lit(n_docs)).alias("prior"))
-    joined = co.join(vocab, "token").join(prior, "descriptor")
+    joined = co.join(doc_freq, "token").join(prior, "descriptor")
     lift = (F.col("co") / F.col("df")) / F.col("prior")
     weights = joined.filter(lift >= min_lift).select(
         "token", "descriptor", (F.col("co") / (F.col("df") + F.lit(smoothing))).alias("weight")

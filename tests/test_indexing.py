@@ -32,7 +32,7 @@ def test_made_up_words_pick_their_descriptor(spark):
     # Made-up training papers: word "alpha" marks D1, "beta" marks D2.
     rows = [(i, ["alpha", "common"], ["D1"]) for i in range(10)] + [(100 + i, ["beta", "common"], ["D2"]) for i in range(10)]
     docs = spark.createDataFrame(rows, "doc_id long, tokens array<string>, labels array<string>")
-    model = M.train(docs, min_df=2, max_df_share=0.9, min_lift=1.5)
+    model = M.train(docs, min_lift=1.5)
     query = spark.createDataFrame([(1, ["beta"]), (2, ["alpha", "zzz"]), (3, ["unknown"])], "doc_id long, tokens array<string>")
     got = {r.doc_id: r.suggested for r in M.suggest(model, query, k=2).collect()}
     assert got[1][0] == "D2" and got[2][0] == "D1" and len(got[3]) == 2
