@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 RUN_MARK = "\ue000"
 
 # Inline markup that may appear inside titles and abstract sections.
-INLINE_TAGS = ["i", "b", "u", "sup", "sub"]
+INLINE_TAGS = ["i", "b", "u", "sup", "sub", "mml:math", "DispFormula"]
 
-_INLINE_TAIL = r"(</(?:" + "|".join(INLINE_TAGS) + r")>)([ \t\r\n]+)(?=<)"
+_INLINE = "(?:" + "|".join(INLINE_TAGS) + ")"
+# The end of an inline element, closed by its own tag or empty, and the white space up to the next tag.
+_INLINE_TAIL = rf"(</{_INLINE}\s*>|<{_INLINE}(?:\s[^<>]*)?/>)([ \t\r\n]+)(?=<)"
 
 
 def strip_ws(c: Column) -> Column:
@@ -22,7 +24,7 @@ def strip_ws(c: Column) -> Column:
 
 
 def protect_inline_whitespace(xml: Column) -> Column:
-    """Keep whitespace-only text runs that follow an inline closing tag.
+    """Keep whitespace-only text runs that follow an inline element.
 
     Spark's XML reader drops text runs made only of white space, so in
     ``A <i>x</i> <i>y</i> B`` the space between the two ``i`` elements would be

@@ -142,16 +142,26 @@ def survivors(staged: DataFrame, columns: list[str], order: str = DOI_FIRST) ->
 def stage_counts(staged: DataFrame, order: str = DOI_FIRST) -> DataFrame:
     """Row counts at each stage of the report as one row.
 
-    The report runs once, with a row count observed at every step (a single
-    scan and the report's two shuffles); the four counts come back with the
-    action and are returned as a one-row DataFrame.
+    Every surviving row carries how many rows went into it through the report's
+    two aggregations, and the last step adds them up. The counts are part of
+    the result, so a stage that runs again after a loss cannot count twice.
     """
-    report, observations = observed_report(staged, order)
-    report.write.format("noop").mode("overwrite").save()
-    counts = {name: int(obs.get.get("rows", 0)) for name, obs in observations.items()}
-    columns = ["input_rows", "after_doi_dedup", "after_latest", "report_rows"]
-    schema = ", ".join(f"{c} bigint" for c in columns)
-    return staged.sparkSession.createDataFrame([tuple(counts[c] for c in columns)], schema)
+    first, second = ("doi", "pmid") if order == DOI_FIRST else ("pmid", "doi")
+    once = ranked_rows(staged).groupBy(first).agg(F.max(rank_struct()).alias("_top"), F.count(F.lit(1)).alias("_rows"))
+    twice = (
+        once.select("_top.*", "_rows")
+        .groupBy(second)
+        .agg(F.max(rank_struct()).alias("_top"), F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_first"))
+    )
+    after_first, after_second = F.coalesce(F.sum("_first"), F.lit(0)), F.count(F.lit(1))
+    if order != DOI_FIRST:
+        after_first, after_second = after_second, after_first
+    return twice.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("input_rows"),
+        after_first.alias("after_doi_dedup"),
+        after_second.alias("after_latest"),
+        F.count_if(F.col("_top.doi") != "").alias("report_rows"),
+    )
 
 
 def observed_report(staged: DataFrame, order: str = DOI_FIRST) -> tuple[DataFrame, dict[str, Observation]]:

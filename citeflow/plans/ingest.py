@@ -25,7 +25,7 @@ from citeflow.functions import extract as X
 from citeflow.operators import ranking
 from citeflow.plans.report import publish_report
 from citeflow.schema import RECORD_COLUMNS, RECORD_SCHEMA
-from citeflow.session import ensure_checkpoint_dir, is_missing_path, work_path
+from citeflow.session import ensure_checkpoint_dir, is_missing_path, materialise, work_path
 from citeflow.sources import elements as E
 from citeflow.sources import sinks, tables
 
@@ -132,6 +132,7 @@ def file_status(listing: DataFrame, elements: DataFrame, health: DataFrame | Non
         (closed & (bad_articles == 0)).alias("valid"),
         reason.alias("reason"),
         bad_records.alias("bad_records"),
+        F.col("bad_records").isNotNull().alias("has_elements"),
     )
 
 
@@ -162,12 +163,12 @@ def records_of_valid_files(elements: DataFrame, listing: DataFrame, only_stems_n
     """Citation records of every valid file (optionally only of pending stems),
     keeping ``file_name`` and ``record_no``.
 
-    Articles are parsed once; the per-file validity table has one row per
-    file, and joining it is a semi-join that adaptive execution broadcasts
-    when its measured size is small, so the records are never shuffled by
-    file.
+    Articles are parsed once, into the shared folder; the per-file validity
+    table has one row per file, and joining it is a semi-join that adaptive
+    execution broadcasts when its measured size is small, so the records are
+    never shuffled by file.
     """
-    parsed = E.extracted_articles(elements, keep_damaged=True)
+    parsed = materialise(E.extracted_articles(elements, keep_damaged=True), "parsed_articles")
     status = file_status(listing, elements, health=file_health(parsed, elements)).filter(F.col("valid"))
     if only_stems_not_in is not None:
         status = status.join(staged_stems(only_stems_not_in), "stem", "left_anti")
@@ -241,10 +242,12 @@ def run_ingest(
     run.staged_rows = int(observed.get.get("rows", 0))
     run.rejected_records = rejected.count()
 
+    # A listed file none of whose elements are in the table yet is not done.
+    outcome = F.when(~F.col("valid"), "failed").when(F.col("has_elements"), "staged").otherwise("no_elements")
     manifest = status.select(
         "file_name",
         "stem",
-        F.when(F.col("valid"), F.lit("staged")).otherwise(F.lit("failed")).alias("status"),
+        outcome.alias("status"),
         "reason",
         "bad_records",
         F.lit(run_no).cast("bigint").alias("run_no"),

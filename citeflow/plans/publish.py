@@ -73,8 +73,9 @@ def publish_report_parquet(staged: DataFrame, target: str, max_files: int = 5) -
 
 
 def publish_report_parquet_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the report to Parquet (at most five files) and return it."""
-    target = work_path(spark, "published", "completeness_report_parquet", folder_key(folder))
+    """Publish the report to Parquet (at most five files) and return it. Reports
+    published earlier stay readable."""
+    target = work_path(spark, "published", "completeness_report_parquet", folder_key(folder), unique=True)
     publish_report_parquet(tables.staged(spark, folder), target)
     return spark.read.parquet(target)
 
@@ -152,7 +153,7 @@ def publish_initial(spark: SparkSession, staged: DataFrame, table_path: str) ->
     ranked = ranking.ranked_rows(staged)
     version = posixpath.join(_versions_path(table_path), "v-" + uuid.uuid4().hex)
     report_path, winners_path = _version_paths(version)
-    sinks.write_parquet(ranking.dedup_by_doi(ranked), winners_path, max_files=max(1, spark.sparkContext.defaultParallelism))
+    sinks.write_parquet(ranking.dedup_by_doi(ranked), winners_path)
     # The report's first step is exactly the stored winners: finish from them.
     winners = spark.read.parquet(winners_path)
     report = ranking.require_doi(ranking.latest_revision(winners)).select(*REPORT_COLUMNS)
@@ -218,7 +219,7 @@ def merge_report(spark: SparkSession, table_path: str, new_records: DataFrame) -
     merged = current.join(touched_pmids, "pmid", "left_anti").unionByName(recomputed)
     target = posixpath.join(_versions_path(table_path), "v-" + uuid.uuid4().hex)
     new_report, new_winners = _version_paths(target)
-    sinks.write_parquet(merged_winners, new_winners, max_files=max(1, spark.sparkContext.defaultParallelism))
+    sinks.write_parquet(merged_winners, new_winners)
     sinks.write_parquet(merged, new_report)
     _set_current(spark, table_path, target)
     log.info("report merge: %s", counts)

@@ -99,7 +99,7 @@ def completeness_report(staged: DataFrame, order: str = ranking.DOI_FIRST) -> Da
     return ranking.completeness_report(staged, order)
 
 
-def publish_report(staged: DataFrame, target: str, order: str = ranking.DOI_FIRST, max_files: int = 5) -> dict[str, int]:
+def publish_report(staged: DataFrame, target: str, order: str = ranking.DOI_FIRST, max_files: int | None = None) -> dict[str, int]:
     """Compute the report in one action, replace ``target`` with it, and return
     the row count observed at every step."""
     report, observations = ranking.observed_report(staged, order)
@@ -110,9 +110,9 @@ def publish_report(staged: DataFrame, target: str, order: str = ranking.DOI_FIRS
 
 
 def completeness_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the report as one table (replacing the previous one), counting the
-    rows after each step, and return the published table."""
-    target = work_path(spark, "published", "completeness_report", folder_key(folder))
+    """Publish the report as one table, counting the rows after each step, and
+    return the published table. Reports published earlier stay readable."""
+    target = work_path(spark, "published", "completeness_report", folder_key(folder), unique=True)
     publish_report(tables.staged(spark, folder), target)
     return spark.read.parquet(target)
 

@@ -32,14 +32,16 @@ def parse_article(xml: Column, schema: str = X.ARTICLE_SCHEMA) -> Column:
 
 
 def ends_at_root(xml: Column, element) -> Column:
-    """True when nothing but white space follows the root element: the text
-    ends with the element's own closing tag, or is one self-closing tag.
+    """True when nothing but white space and comments follows the root element:
+    the text ends with the element's own closing tag, or is one self-closing tag.
 
     The XML parser stops at the end of the first element and would accept
     trailing text or a second element, which well-formed XML does not."""
     name = F.lit(element) if isinstance(element, str) else element
-    trimmed = F.regexp_replace(xml, r"(?U)\s+$", "")
-    closing = trimmed.endswith(F.concat(F.lit("</"), name, F.lit(">")))
+    trimmed = F.regexp_replace(xml, r"(?U)(?:\s++|<!--[^-]*+(?:-[^-]++)*+-->)++$", "")
+    close = F.concat(F.lit("</"), name)
+    closes_once = F.length(trimmed) - F.length(F.replace(trimmed, close)) == F.length(close)
+    closing = closes_once & F.regexp_replace(trimmed, r"\s+>$", ">").endswith(F.concat(close, F.lit(">")))
     tags = F.length(trimmed) - F.length(F.regexp_replace(trimmed, "<", ""))
     self_closing = trimmed.endswith("/>") & (tags == 1)
     return F.coalesce(closing | self_closing, F.lit(False))

@@ -32,14 +32,16 @@ def write_staged(records: DataFrame, path: str, staged_at=None, observed=None) -
     )
 
 
-def write_parquet(df: DataFrame, path: str, max_files: int = 5) -> None:
-    """Replace the Parquet folder ``path`` with ``df`` in at most ``max_files`` files.
+def write_parquet(df: DataFrame, path: str, max_files: int | None = None) -> None:
+    """Replace the Parquet folder ``path`` with ``df``, in at most ``max_files`` files if given.
 
     A round-robin ``repartition`` (not ``coalesce``) sets the file count, so the
     stages that compute ``df`` keep their full parallelism and only the final,
     narrow result is redistributed.
     """
-    df.repartition(max_files).write.mode("overwrite").parquet(path)
+    if max_files:
+        df = df.repartition(max_files)
+    df.write.mode("overwrite").parquet(path)
 
 
 def write_jdbc(

@@ -1,14 +1,17 @@
 """Cases that once gave wrong results, on rows made up for the test."""
 
+import datetime
+import gzip
 import os
 
 import pytest
 from citeflow.functions.validate import is_bare_doi, is_calendar_date
 from citeflow.operators import analytics, clusters, ranking
-from citeflow.plans import publish
-from citeflow.schema import RECORD_SCHEMA
+from citeflow.plans import folders, ingest, publish, report
+from citeflow.schema import ELEMENT_SCHEMA, RECORD_SCHEMA
 from citeflow.session import is_missing_path, work_path
-from citeflow.sources import sinks
+from citeflow.sources import elements, sinks, tables
+from citeflow.streaming import ingest as stream_ingest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -73,3 +76,76 @@ def test_only_a_missing_path_counts_as_empty(spark):
     with pytest.raises(AnalysisException) as other:
         spark.range(1).select("nothing").collect()
     assert not is_missing_path(other.value)
+
+
+def article(pmid, title=""):
+    return (
+        f"<PubmedArticle><MedlineCitation><PMID>{pmid}</PMID><Article><ArticleTitle>{title}</ArticleTitle></Article>"
+        "</MedlineCitation></PubmedArticle>"
+    )
+
+
+def element_rows(spark, rows):
+    """An element table of (file_name, record_no, xml) rows."""
+    modified = datetime.datetime(2026, 1, 1)
+    return spark.createDataFrame([(f, n, "PubmedArticle", xml, modified) for f, n, xml in rows], ELEMENT_SCHEMA)
+
+
+def closed_files(spark, names):
+    modified = datetime.datetime(2026, 1, 1)
+    return spark.createDataFrame(
+        [(n, 10, modified, "</PubmedArticleSet>") for n in names],
+        "file_name string, size_bytes bigint, modified_at timestamp, tail_text string",
+    )
+
+
+def test_spaces_after_empty_inline_tags_stay(spark):
+    rows = element_rows(spark, [("a.xml", 0, article(1, "A <i/> <b>y</b> B"))])
+    assert elements.extract_citations(rows).first().title == "A   B"
+
+
+def test_comments_and_spaces_may_close_an_element(spark):
+    whole = article(1)
+    endings = ["", " <!-- made - up -->\n", "<!---->", " text", "<!-- open", whole]
+    rows = [("a.xml", n, whole + end) for n, end in enumerate(endings)]
+    rows.append(("a.xml", len(endings), whole.replace("</PubmedArticle>", "</PubmedArticle >")))
+    found = {r.record_no for r in elements.extract_citations(element_rows(spark, rows)).select("record_no").collect()}
+    assert found == {0, 1, 2, 6}
+
+
+def test_a_file_without_landed_elements_is_not_staged(spark):
+    base = work_path(spark, "ingest", unique=True)
+    rows = element_rows(spark, [("a.xml", 0, article(1))])
+    ingest.run_ingest(spark, rows, closed_files(spark, ["a.xml", "b.xml"]), base + "/staged", base + "/manifest", resume=False)
+    status = {r.file_name: r.status for r in spark.read.parquet(base + "/manifest").collect()}
+    assert status == {"a.xml": "staged", "b.xml": "no_elements"}
+
+
+def test_streamed_files_that_share_a_stem_keep_all_rows(spark, tmp_path):
+    landing, base, checkpoint = (str(tmp_path / name) for name in ("citation_records.parquet", "base", "checkpoint"))
+    listing = closed_files(spark, ["a.xml", "a.xml.gz"])
+    for pmid, name in enumerate(["a.xml", "a.xml.gz"], 1):
+        element_rows(spark, [(name, 0, article(pmid))]).coalesce(1).write.mode("append").parquet(landing)
+        for _ in range(2):
+            stream = spark.readStream.schema(ELEMENT_SCHEMA).parquet(landing)
+            stream_ingest.start_ingest_stream(spark, stream, listing, base, checkpoint)
+        got = sorted(r.pmid for r in stream_ingest.read_staged_stream(spark, base).collect())
+        assert got == list(range(1, pmid + 1))
+    assert spark.read.parquet(base + "/manifest").select("run_no").distinct().count() == 2
+
+
+def test_landed_xml_files_that_share_a_stem_keep_all_rows(spark, tmp_path):
+    folder = tmp_path / "input"
+    folder.mkdir()
+    staged, manifest, checkpoint = (str(tmp_path / name) for name in ("staged", "manifest", "checkpoint"))
+    for pmid, name in enumerate(["a.xml", "a.xml.gz"], 1):
+        text = f"<PubmedArticleSet>\n{article(pmid)}\n</PubmedArticleSet>\n".encode()
+        (folder / name).write_bytes(gzip.compress(text) if name.endswith(".gz") else text)
+        folders.start_folder_stream(spark, str(folder), staged, manifest, checkpoint)
+    assert sorted(r.pmid for r in tables.read_staged(spark, staged).collect()) == [1, 2]
+
+
+def test_an_earlier_report_stays_readable(spark, sf_small):
+    first = report.completeness_report_job(spark, sf_small)
+    report.completeness_report_job(spark, sf_small)
+    assert first.count() > 0
