@@ -6,7 +6,7 @@ import pytest
 
 from citeflow.operators import ranking
 from citeflow.plans import extraction, ingest
-from citeflow.sources import tables
+from citeflow.sources import elements, tables
 from conftest import data_root
 
 
@@ -23,11 +23,12 @@ def test_each_article_is_parsed_once(spark, job):
     assert _plan(job(spark, _folder())).count("from_xml(") == 1
 
 
-def test_ingest_parses_articles_once_and_probes_the_rest(spark):
+def test_ingest_parses_articles_once(spark):
     folder = _folder()
-    plan = _plan(ingest.full_ingest(tables.elements(spark, folder), tables.listing(spark, folder)))
-    # One full article parse, one cheap probe of the non-article elements.
-    assert plan.count("from_xml(") == 2
+    articles = tables.elements(spark, folder)
+    # The articles are parsed into a table by one parse; what follows only reads it.
+    assert _plan(elements.extracted_articles(articles, keep_damaged=True)).count("from_xml(") == 1
+    assert _plan(ingest.full_ingest(articles, tables.listing(spark, folder))).count("from_xml(") == 0
 
 
 def test_report_scan_reads_only_what_it_needs(spark):
