@@ -68,8 +68,8 @@ def pack(sizes: DataFrame, lengths: Sequence[int] = LENGTHS, group: int = GROUP)
     piece), length, sequence_id, offset (words of the sequence before it) and
     sequence_length. A document longer than the longest sequence is cut into
     pieces of that length and a rest; every word is in exactly one piece. Rows
-    without words have no piece; repeated rows are packed once each. The
-    same input gives the same sequences.
+    without words have no piece; repeated rows are packed once each, and so are
+    rows without a doc_id. The same input gives the same sequences.
 
     Documents are dealt at random into groups of about `group`, packed apart.
     """
@@ -79,17 +79,17 @@ def pack(sizes: DataFrame, lengths: Sequence[int] = LENGTHS, group: int = GROUP)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(list(batches))
-        doc, size = rows.column("doc_id").to_numpy(), rows.column("size").to_numpy()
+        doc, size = rows.column("doc_id").combine_chunks(), rows.column("size").to_numpy()
         pieces = -(-size // longest)
         row = np.repeat(np.arange(len(doc)), pieces)
         start = (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * longest
         length = np.minimum(longest, size[row] - start)
-        order = np.lexsort((start, doc[row], -length))
+        order = np.lexsort((start, doc.fill_null(-1).to_numpy()[row], -length))
         row, start, length = row[order], start[order], length[order]
         sequence, offset, final = pack_pieces(length, lengths, costs)
         number = rows.column("part")[0].as_py() * (1 << 32) + sequence
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (doc[row], start, length, number, offset, final)],
+            [doc.take(pa.array(row)), *(pa.array(x) for x in (start, length, number, offset, final))],
             names=["doc_id", "start", "length", "sequence_id", "offset", "sequence_length"],
         )
 

@@ -35,6 +35,8 @@ GAPS = ".-_*~"
 BEGINNINGS = (4, 5)
 #: What a lattice path costs besides the character model: a lookalike, a dropped sign, a dropped repeat of a letter.
 LOOKALIKE, DROPPED, REPEAT = 1.0, 14.0, 1.0
+#: A text with this score or more is taken for toxic.
+TOXIC = 0.5
 #: Longest disguised word; what is longer isn't one.
 LONGEST = 40
 
@@ -240,6 +242,15 @@ def _shares(
     return word[order], table["pure"].to_numpy(np.float64)[order], table["share"].to_numpy(np.float64)[order]
 
 
+def _scores(texts: list[str | None], model: ToxicityModel, restored: dict[str, str]) -> np.ndarray:
+    """The strongest evidence in each text."""
+    most = np.zeros(len(texts))
+    for first, last, text, hashes in read_evidence(texts, model.costs, restored):
+        at = find(model.known, hashes)
+        np.maximum.at(most[first:last], text[at >= 0], model.share[at[at >= 0]])
+    return most
+
+
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id, score (0 to 1) and predicted (1 from a score of 0.5) of every document, from nothing but its text.
 
@@ -249,16 +260,25 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restored: dict[str, str] = {}
         for batch in batches:
-            for first, last, text, hashes in read_evidence(texts_of(batch), model.costs, restored):
-                at = find(model.known, hashes)
-                most = np.zeros(last - first)
-                np.maximum.at(most, text[at >= 0], model.share[at[at >= 0]])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, last - first), pa.array(most)], names=["doc_id", "score"]
-                )
+            scores = pa.array(_scores(texts_of(batch), model, restored))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], names=["doc_id", "score"])
 
     scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(predict, "doc_id long, score double")
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of docs, with all their columns, whose text isn't predicted to be toxic.
+
+    Each row is judged by its own text, so nulls and repeats among identifiers don't matter.
+    """
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        restored: dict[str, str] = {}
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(texts_of(batch), model, restored) < TOXIC))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from a finished table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.llm import boilerplate, mixing, near_duplicates, packing, toxicity
@@ -14,11 +14,17 @@ from citeflow.llm.training import held_out
 from citeflow.session import materialise
 
 
+def distinct_rows(docs: DataFrame) -> DataFrame:
+    """docs with full copies of a row left out. Only rows that share their doc_id are shuffled and compared."""
+    repeated = docs.groupBy(F.col("doc_id").alias("repeated")).agg(F.count("*").alias("n")).filter("n > 1")
+    same = docs["doc_id"].eqNullSafe(repeated["repeated"])
+    return docs.join(repeated, same, "left_anti").unionByName(docs.join(repeated, same, "left_semi").distinct())
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model rejects go. It learns from the folder's labels."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").filter(~held_out())
-    rejected = toxicity.score(docs, toxicity.fit(docs, labels)).filter("predicted = 1").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return toxicity.drop_toxic(docs, toxicity.fit(docs, labels))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,15 +33,31 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest doc_id stays."""
-    kept = near_duplicates.near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Of each group of near-duplicates, the document with the smallest doc_id stays.
+
+    Repeated rows count as one document. Documents without a doc_id all stay,
+    since nothing tells which of them a group would keep.
+    """
+    groups = near_duplicates.near_duplicates(docs)
+    kept = groups.filter("doc_id IS NULL OR doc_id = component_id").select(F.col("doc_id").alias("kept_id"))
+    rows = distinct_rows(docs)
+    return rows.join(kept, rows["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents are repeated or left out until each source has its share of words."""
-    copies = mixing.mix(docs).select("doc_id", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
-    return docs.join(copies, "doc_id").select(*docs.columns)
+    """Documents are repeated or left out until each source has its share of words.
+
+    Rows are told apart by their whole content, as a doc_id may be missing or
+    stand for several texts.
+    """
+    def content(table: DataFrame) -> Column:
+        return F.struct(table["doc_id"], F.xxhash64(*(table[c] for c in docs.columns)).alias("hash"))
+
+    mixed = mixing.mix(docs.select(content(docs).alias("doc_id"), "source", "text"))
+    times = mixed.groupBy(F.col("doc_id").alias("content")).agg(F.sum("copies").cast("int").alias("times"))
+    rows = distinct_rows(docs)
+    copies = F.array_repeat(F.struct(*(rows[c] for c in docs.columns)), times["times"])
+    return rows.join(times, content(rows) == times["content"]).select(F.explode(copies).alias("row")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
