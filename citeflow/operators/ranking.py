@@ -90,9 +90,8 @@ class ReportSteps:
 def report_steps(ranked: DataFrame, order: str = DOI_FIRST) -> ReportSteps:
     """Build the report's steps in the chosen order.
 
-    ``doi_first`` keeps one row per DOI, then the latest per pmid; this is the
-    order the original job ran.  ``latest_first`` keeps the latest per pmid,
-    then one row per DOI, as its documentation describes.  Empty DOIs are
+    ``doi_first`` keeps one row per DOI, then the latest per pmid;
+    ``latest_first`` the latest per pmid, then one row per DOI.  Empty DOIs are
     dropped last in both orders, because the surviving empty-DOI row can
     outrank an older row of its own pmid.
     """

@@ -118,7 +118,7 @@ def completeness_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def completeness_report_latest_first_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The report in the documented order: latest revision per pmid first, then one row per DOI."""
+    """The report with revisions first: latest revision per pmid, then one row per DOI."""
     return completeness_report(tables.staged(spark, folder), ranking.LATEST_FIRST)
 
 

@@ -45,12 +45,19 @@ def read_staged(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STAGED_SCHEMA).parquet(path)
 
 
+#: A quoted item of a list's text form; double quotes stand around items with an apostrophe.
+_QUOTED = r"""'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+\""""
+
+
 def list_text_to_array(text: Column) -> Column:
     """Parse a list stored as its text form (``"['D1', 'D2']"``, ``'[]'``) into
-    an array of its quoted items."""
-    return F.when(text.isNull(), F.lit(None)).otherwise(
-        F.regexp_extract_all(text, F.lit(r"'([^']*)'"), 1)
-    )
+    an array of its quoted items.  Quotes and backslashes inside an item may be
+    escaped by a backslash."""
+
+    def content(item: Column) -> Column:
+        return F.regexp_replace(F.substring(item, F.lit(2), F.length(item) - 2), r"""\\(['"\\])""", "$1")
+
+    return F.transform(F.regexp_extract_all(text, F.lit(_QUOTED), F.lit(0)), content)
 
 
 def read_text_list_staged(spark: SparkSession, path: str) -> DataFrame:

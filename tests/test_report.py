@@ -135,3 +135,12 @@ def test_survivor_payload_is_deterministic_under_ties(spark):
         df = spark.createDataFrame(rows, schema).repartition(parts)
         picks.add(tuple(r.journal_title for r in ranking.survivors(df, ["journal_title"]).collect()))
     assert picks == {("Gamma",)}
+
+
+def test_text_lists_with_quotes_inside_items(spark):
+    lists = [["D1", "D2"], ["R01 O'Neil", "D3"], ["both ' and \" signs", "back\\slash"], [], ["", "a, b"]]
+    from citeflow.sources import tables
+
+    table = spark.createDataFrame([(i, str(items)) for i, items in enumerate(lists)] + [(9, None)], "id int, text string")
+    read = table.select("id", tables.list_text_to_array(table.text).alias("items")).orderBy("id").collect()
+    assert [row["items"] for row in read] == [*lists, None]
