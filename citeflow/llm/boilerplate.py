@@ -12,25 +12,34 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _pages(docs: DataFrame, host: str, text: str) -> DataFrame:
+    """Each distinct text of a host once: site, page (a hash of its lines) and the distinct hashes of its lines."""
+    keys = F.transform(F.filter(F.split(body(text), "\n"), lambda line: F.trim(line) != ""), _key)
+    return docs.select(
+        F.col(host).alias("site"), F.xxhash64(keys).alias("page"), F.array_distinct(keys).alias("lines")
+    ).dropDuplicates(["site", "page"])
+
+
 def boilerplate_lines(
     docs: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.1, least_pages: int = 5
 ) -> DataFrame:
     """Per host, the hashes of lines found on more than `ratio` of its pages.
 
-    Returns site and line_keys, only for hosts that have such lines. A line
-    counts once a page and has to be on `least_pages` pages at least, so that a
-    small site loses nothing by chance. Lines differ only by what stands
-    between their outer spaces; blank lines don't count. A host has at most
-    (mean lines a page) / ratio such lines, however many pages it has.
+    Returns site and line_keys, only for hosts that have such lines. Copies of
+    a text are one page, as their lines are repeated with the text and not by
+    the site. A line counts once a page and has to be on `least_pages` pages at
+    least, so that a small site loses nothing by chance. Lines differ only by
+    what stands between their outer spaces; blank lines don't count. A host has
+    at most (mean lines a page) / ratio such lines, however many pages it has.
     """
-    lines = F.filter(F.split(body(text), "\n"), lambda line: F.trim(line) != "")
+    pages = _pages(docs, host, text)
     on_pages = (
-        docs.select(F.col(host).alias("site"), F.explode(F.array_distinct(F.transform(lines, _key))).alias("line"))
+        pages.select("site", F.explode("lines").alias("line"))
         .groupBy("site", "line")
         .agg(F.count("*").alias("n_pages"))
         .filter(F.col("n_pages") >= least_pages)
     )
-    totals = docs.groupBy(F.col(host).alias("total_site")).agg(F.count("*").alias("site_pages"))
+    totals = pages.groupBy(F.col("site").alias("total_site")).agg(F.count("*").alias("site_pages"))
     return (
         on_pages.join(totals, F.col("site").eqNullSafe(F.col("total_site")))
         .filter(F.col("n_pages") > ratio * F.col("site_pages"))

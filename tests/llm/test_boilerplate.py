@@ -4,9 +4,10 @@ from pyspark.sql import functions as F
 
 def by_hand(rows, ratio, least):
     pages, on = {}, {}
-    for _, text, host in rows:
+    lines = lambda text: tuple(x.strip(" ") for x in (text or "").split("\n") if x.strip(" "))
+    for host, page in {(host, lines(text)) for _, text, host in rows}:
         pages[host] = pages.get(host, 0) + 1
-        for line in {x.strip(" ") for x in (text or "").split("\n")} - {""}:
+        for line in set(page):
             on[host, line] = on.get((host, line), 0) + 1
     bad = {k for k, n in on.items() if n >= least and n > ratio * pages[k[0]]}
     clean = lambda text, host: None if text is None else "\n".join(x for x in text.split("\n") if (host, x.strip(" ")) not in bad)
@@ -23,15 +24,22 @@ def test_only_lines_common_within_a_host_go(spark, docs):
 
 
 def test_clashing_columns_repeated_rows_and_empty_tables(spark, docs):
-    rows = [(1, "Top\na", "h")] * 6 + [(2, "Top\nb", "h")]
+    rows = [(1, "Top\na", "h")] * 6 + [(i, f"Top\nb{i}", "h") for i in range(2, 7)]
     table = docs(rows).withColumn("site", F.lit(1)).withColumn("line_keys", F.lit(2))
     got = drop_boilerplate(table, ratio=0.9)
-    assert sorted(r.text for r in got.collect()) == ["a"] * 0 + sorted(by_hand([(i, t, h) for i, (_, t, h) in enumerate(rows)], 0.9, 5).values())
+    assert sorted(r.text for r in got.collect()) == sorted(by_hand([(i, t, h) for i, (_, t, h) in enumerate(rows)], 0.9, 5).values())
     assert got.columns == table.columns
     assert drop_boilerplate(table.filter("false")).count() == 0
     assert boilerplate_lines(table.filter("false")).count() == 0
 
 
+def test_copies_of_a_text_keep_their_lines(spark, docs):
+    rows = [(i, "Menu\nthe same\nstory", "a") for i in range(5)] + [(10 + i, f"Menu\nstory {i}", "a") for i in range(35)]
+    got = dict(drop_boilerplate(docs(rows)).select("doc_id", "text").collect())
+    assert [got[i] for i in range(5)] == ["the same\nstory"] * 5
+    assert [got[10 + i] for i in range(35)] == [f"story {i}" for i in range(35)]
+
+
 def test_whole_table(spark, folder):
     table = spark.read.parquet(f"{folder}/documents.parquet")
     rows = [tuple(r) for r in table.select("doc_id", "text", "source").collect()]

@@ -32,6 +32,14 @@ def test_rows_without_or_with_shared_identifiers(spark, docs):
     assert sum(r.length for r in packed) == 30 * 5 + 31 and sum(r.doc_id is None for r in packed) == 1
 
 
+def test_a_large_group_of_copies_survives_once(spark, docs):
+    story = "\n".join(" ".join(f"w{i}x{k}" for k in range(12)) for i in range(4))
+    rows = [(i, story) for i in range(30)] + [(100 + i, " ".join(f"p{i}q{k}" for k in range(20))) for i in range(60)]
+    lines = corpus_pipeline.drop_repeated_lines(spark, docs(rows), "")
+    near = corpus_pipeline.drop_near_duplicates(spark, lines, "").collect()
+    assert [(r.doc_id, r.text) for r in near if r.doc_id < 100] == [(0, story)] and len(near) == 61
+
+
 def test_extra_columns_and_empty_tables(spark, docs):
     table = docs([(i, f"text number {i} of a few", "site") for i in range(20)])
     for name in ("repeated", "n", "kept_id", "site", "line_keys", "times", "content", "copy", "score", "size", "hash"):
