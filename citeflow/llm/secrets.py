@@ -37,8 +37,8 @@ KINDS = (
     Kind("hex", r"[0-9a-f]{24,}"),
 )
 
-#: Formats of service tokens; these count only while one owner has the value.
-OWNED_KINDS = (
+#: Formats of service tokens and signed sessions.
+SERVICE_KINDS = (
     Kind("service", r"gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|[sr]k_live_[A-Za-z0-9]{16,}"),
     Kind("signed", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
 )
@@ -82,14 +82,15 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     position of start, end (characters, end exclusive), kind, n_repositories,
     n_owners and verdict. The verdict is "copied" for a value that at least
     `copied_by` owners hold, "owned" for one that a single owner holds, else
-    "shared". Service tokens are listed only while owned. Null text has no
-    secrets; rows without an owner count as one owner.
+    "shared". Every credential is listed whatever its verdict, as a live one may
+    have been copied too. Null text has no secrets; rows without an owner count
+    as one owner.
 
     Only hashes of values are counted and shuffled, never the texts, and each
     map task reduces the copies of a value before the shuffle.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    kinds = KINDS + OWNED_KINDS
+    kinds = KINDS + SERVICE_KINDS
     found = docs.select("doc_id", F.col(owner).alias("owner"), F.col(repository).alias("repository"), body().alias("t"))
     found = found.select(
         F.monotonically_increasing_id().alias("row"),
@@ -116,7 +117,6 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     judged = (
         each.join(spread, "value")
         .withColumn("verdict", verdict)
-        .filter((F.col("span.rank") < len(KINDS)) | (F.col("verdict") == "owned"))
         .groupBy("row")
         .agg(
             F.sort_array(

@@ -43,11 +43,20 @@ def test_copied_examples_and_owned_keys(spark, docs):
     rows = [(i, f"see {example}", f"owner{i}") for i in range(4)] + [(9, f"mine {own}", "owner9"), (10, f"again {own}", "owner9")]
     rows += [(20 + i, "password=changeme", f"owner{i}") for i in range(4)]
     got = {r.doc_id: r.secrets for r in scan_secrets(docs(rows)).collect()}
-    assert [len(got[i]) for i in range(4)] == [0] * 4
+    for i in range(4):
+        assert [(s.kind, s.start, s.n_owners, s.verdict) for s in got[i]] == [("service", 4, 4, "copied")]
     assert [(s.kind, s.n_repositories, s.n_owners, s.verdict) for s in got[9]] == [("service", 2, 1, "owned")]
     assert {s.verdict for i in range(20, 24) for s in got[i]} == {"copied"}
 
 
+def test_tokens_with_a_copy_elsewhere_are_listed(spark, docs):
+    # Made-up tokens of a service and of a signed session.
+    service, signed = "ghp_" + "k7" * 18, "eyJ" + "a1" * 6 + ".eyJ" + "b2" * 6 + "." + "c3" * 6
+    rows = [(i, f"{service} and {signed}", f"owner{i}") for i in range(2)]
+    for r in scan_secrets(docs(rows)).collect():
+        assert [(s.kind, s.n_owners, s.verdict) for s in r.secrets] == [("service", 2, "shared"), ("signed", 2, "shared")]
+
+
 def test_repeated_rows_and_empty_table(spark, docs):
     table = docs([(1, "password=abcdef")] * 3 + [(1, "none")])
     assert sorted(len(r.secrets) for r in scan_secrets(table).collect()) == [0, 1, 1, 1]
