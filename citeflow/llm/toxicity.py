@@ -37,8 +37,8 @@ BEGINNINGS = (4, 5)
 LOOKALIKE, DROPPED, REPEAT = 1.0, 14.0, 1.0
 #: A text with this score or more is taken for toxic.
 TOXIC = 0.5
-#: Longest disguised word; what is longer isn't one.
-LONGEST = 40
+#: Characters, or letters set apart, that are decoded at once; longer stretches are read in windows that overlap by half.
+WINDOW = 40
 
 
 @functools.cache
@@ -73,7 +73,10 @@ def character_model(docs: DataFrame) -> np.ndarray:
 
 
 def restore(token: str, costs: np.ndarray) -> str:
-    """The likeliest word behind a disguised one: the cheapest path through its lattice."""
+    """The likeliest words behind a disguised stretch: the cheapest path through its lattice.
+
+    A word may end at any sign but letters and digits, and the next one begins there.
+    """
     paths = {(0, 0): (0.0, "")}
     before = ""
     for sign in token.lower():
@@ -85,6 +88,8 @@ def restore(token: str, costs: np.ndarray) -> str:
             ways = [((b, c), cost + extra + costs[a, b, c], word + chr(c + 96)) for c, extra in options]
             if drop is not None:
                 ways.append(((a, b), cost + drop, word))
+            if b and not sign.isalnum():
+                ways.append(((b, 0), cost + costs[a, b, 0], word + " "))
             for state, total, spelled in ways:
                 if state not in after or (total, spelled) < after[state]:
                     after[state] = (total, spelled)
@@ -99,32 +104,39 @@ def _signs(chars: str) -> np.ndarray:
     return there
 
 
+def _windows(n: int) -> list[tuple[int, int]]:
+    """Where windows over n places begin and end."""
+    return [(k, min(k + WINDOW, n)) for k in range(0, max(1, n - WINDOW // 2), WINDOW // 2)]
+
+
 def disguised(words: Words) -> list[tuple[int, str]]:
-    """(text, token) of what may be a disguised word.
+    """(text, token) of what may be disguised words.
 
     These are words with a lookalike before a letter, a letter three times in
-    a row or single letters between gaps, and runs of three one-letter words.
+    a row or single letters between gaps, and runs of three one-letter words
+    within a text.
     """
     codes = np.concatenate([words.codes, np.full(4, 10, dtype=np.uint32)])
     letter, gap = letters()[codes], _signs(GAPS)[codes]
     signs = _signs("".join(LOOKALIKES))[codes]
     n = len(words.codes)
-    odd = signs[:n] & letter[1 : n + 1]
+    odd = (signs[:n] & letter[1 : n + 1])
     odd |= letter[:n] & (codes[:n] == codes[1 : n + 1]) & (codes[:n] == codes[2 : n + 2])
     odd |= (letter | signs)[:n] & gap[1 : n + 1] & (letter | signs)[2 : n + 2] & gap[3 : n + 3]
     until = np.concatenate([[0], np.cumsum(odd)])
     some = until[words.end] > until[words.start]
-    spans = [(i, i) for i in np.flatnonzero(some & (words.end - words.start <= LONGEST))]
-
-    single = np.concatenate([[0], (words.end - words.start == 1) & (letter | signs)[words.start], [0]]).astype(np.int8)
-    steps = np.diff(single)
-    spans += [
-        (i, j - 1)
-        for i, j in zip(np.flatnonzero(steps == 1), np.flatnonzero(steps == -1), strict=True)
-        if 3 <= j - i <= LONGEST and words.text[i] == words.text[j - 1]
-    ]
-    token = lambda i, j: words.codes[words.start[i] : words.end[j]].tobytes().decode("utf-32-le", "surrogatepass")
-    return [(int(words.text[i]), token(i, j)) for i, j in spans]
+    read = lambda i, j: words.codes[words.start[i] : words.end[j]].tobytes().decode("utf-32-le", "surrogatepass")
+    tokens = []
+    for i in np.flatnonzero(some & (words.end - words.start <= WINDOW)):
+        tokens.append((int(words.text[i]), read(i, i)))
+
+    single = (words.end - words.start == 1) & (letter | signs)[words.start]
+    joined = single[1:] & single[:-1] & (words.text[1:] == words.text[:-1])
+    steps = np.diff(np.concatenate([[0], joined, [0]]).astype(np.int8))
+    for i, j in zip(np.flatnonzero(steps == 1), np.flatnonzero(steps == -1) + 1, strict=True):
+        if j - i >= 3:
+            tokens += [(int(words.text[i]), read(i + a, i + b - 1)) for a, b in _windows(j - i)]
+    return tokens
 
 
 def _evidence(reader: Reader, words: Words) -> tuple[np.ndarray, np.ndarray]:

@@ -60,6 +60,21 @@ def test_disguised_words_are_read(spark, toxic):
     assert got == [1] * 7 + [0] * 6
 
 
+def test_spaced_and_drawn_out_words_are_read_within_their_text(spark, toxic):
+    # The insult is invented, its disguises too.
+    # So that "a" is known as a word, letters are counted over texts that have it.
+    corpus = [(i, f"{t} you are a grumblat a friend") for i, t, _ in ROWS]
+    model = toxic._replace(costs=toxicity.character_model(spark.createDataFrame(corpus, "doc_id long, text string")))
+    spaced = "g r u m b l a t"
+    texts = [
+        f"you {spaced}", "A friend", f"my friend a {spaced}", f"{spaced} {spaced}", "s n o r " * 12 + spaced, f"{spaced} " + "s n o r " * 12,
+        "s n o r " * 20, "my friend!", "snor 47",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = [r.predicted for r in sorted(toxicity.score(docs, model).collect())]
+    assert got == [1, 0] + [1] * 4 + [0] * 3
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "a word"), (1, "a word"), (2, None)], "doc_id long, text string")
     model = toxicity.fit(docs, docs.select("doc_id", F.lit(1).alias("toxic")).filter("false"))
