@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import math
+import re
 import unicodedata
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -33,6 +34,8 @@ LOOKALIKES = {
 GAPS = ".-_*~"
 #: Word beginnings of these lengths are evidence besides whole words.
 BEGINNINGS = (4, 5)
+#: A character that stands three times in a row or more.
+DRAWN_OUT = re.compile(r"(.)\1{2,}", re.DOTALL)
 #: What a lattice path costs besides the character model: a lookalike, a dropped sign, a dropped repeat of a letter.
 LOOKALIKE, DROPPED, REPEAT = 1.0, 14.0, 1.0
 #: A text with this score or more is taken for toxic.
@@ -112,23 +115,24 @@ def _windows(n: int) -> list[tuple[int, int]]:
 def disguised(words: Words) -> list[tuple[int, str]]:
     """(text, token) of what may be disguised words.
 
-    These are words with a lookalike before a letter, a letter three times in
+    These are words with a lookalike next to a letter, a letter three times in
     a row or single letters between gaps, and runs of three one-letter words
-    within a text.
+    within a text. Of a character drawn out further, two are left.
     """
     codes = np.concatenate([words.codes, np.full(4, 10, dtype=np.uint32)])
     letter, gap = letters()[codes], _signs(GAPS)[codes]
     signs = _signs("".join(LOOKALIKES))[codes]
     n = len(words.codes)
-    odd = (signs[:n] & letter[1 : n + 1])
+    odd = (signs[:n] & letter[1 : n + 1]) | (letter[:n] & signs[1 : n + 1])
     odd |= letter[:n] & (codes[:n] == codes[1 : n + 1]) & (codes[:n] == codes[2 : n + 2])
     odd |= (letter | signs)[:n] & gap[1 : n + 1] & (letter | signs)[2 : n + 2] & gap[3 : n + 3]
     until = np.concatenate([[0], np.cumsum(odd)])
     some = until[words.end] > until[words.start]
     read = lambda i, j: words.codes[words.start[i] : words.end[j]].tobytes().decode("utf-32-le", "surrogatepass")
     tokens = []
-    for i in np.flatnonzero(some & (words.end - words.start <= WINDOW)):
-        tokens.append((int(words.text[i]), read(i, i)))
+    for i in np.flatnonzero(some):
+        token = DRAWN_OUT.sub(r"\1\1", read(i, i))
+        tokens += [(int(words.text[i]), token[a:b]) for a, b in _windows(len(token))]
 
     single = (words.end - words.start == 1) & (letter | signs)[words.start]
     joined = single[1:] & single[:-1] & (words.text[1:] == words.text[:-1])

@@ -68,11 +68,11 @@ def test_spaced_and_drawn_out_words_are_read_within_their_text(spark, toxic):
     spaced = "g r u m b l a t"
     texts = [
         f"you {spaced}", "A friend", f"my friend a {spaced}", f"{spaced} {spaced}", "s n o r " * 12 + spaced, f"{spaced} " + "s n o r " * 12,
-        "s n o r " * 20, "my friend!", "snor 47",
+        "you grumbl47", "grumbl@7!", "gr" + "u" * 60 + "mblat", "s n o r " * 20, "my friend!", "snor 47",
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
     got = [r.predicted for r in sorted(toxicity.score(docs, model).collect())]
-    assert got == [1, 0] + [1] * 4 + [0] * 3
+    assert got == [1, 0] + [1] * 7 + [0] * 3
 
 
 def test_toxicity_without_labels(spark):
