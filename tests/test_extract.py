@@ -9,7 +9,7 @@ import xml_brute_force as R
 from citeflow.functions import extract as X
 from citeflow.plans import extraction
 from citeflow.sources import elements as E
-from conftest import data_root
+from table_helpers import data_root
 
 
 def _distinct_elements(path):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from citeflow.operators import indexing_model as M
 from citeflow.plans import indexing
 from citeflow.sources import tables
-from conftest import data_root
+from table_helpers import data_root
 
 
 def test_quality_beats_popularity_baseline(spark):

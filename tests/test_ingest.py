@@ -8,7 +8,7 @@ import xml_brute_force as R
 from citeflow.operators import ranking
 from citeflow.plans import ingest
 from citeflow.sources import tables
-from conftest import data_root, duck, duck_rows, spark_rows
+from table_helpers import data_root, duck, duck_rows, spark_rows
 
 SQL_CASES = [
     (ingest.file_inventory_job, ingest.FILE_INVENTORY_SQL),

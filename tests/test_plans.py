@@ -7,7 +7,7 @@ import pytest
 from citeflow.operators import ranking
 from citeflow.plans import extraction, ingest
 from citeflow.sources import elements, tables
-from conftest import data_root
+from table_helpers import data_root
 
 
 def _plan(df):

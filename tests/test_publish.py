@@ -6,7 +6,7 @@ import pytest
 from citeflow.operators import ranking
 from citeflow.plans import ingest, publish, report
 from citeflow.sources import sinks, tables
-from conftest import data_root, duck, duck_rows, spark_rows
+from table_helpers import data_root, duck, duck_rows, spark_rows
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 

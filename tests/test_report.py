@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from citeflow.operators import ranking
 from citeflow.plans import report
-from conftest import data_root, duck, duck_rows, spark_rows
+from table_helpers import data_root, duck, duck_rows, spark_rows
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
 

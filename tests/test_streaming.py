@@ -10,7 +10,7 @@ from citeflow.sources import tables
 from citeflow.streaming import arrivals, latest
 from citeflow.streaming import ingest as stream_ingest
 from citeflow.streaming.common import stream_table
-from conftest import data_root, spark_rows
+from table_helpers import data_root, spark_rows
 
 
 def _split(spark, folder, name, out, parts):

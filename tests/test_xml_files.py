@@ -5,7 +5,7 @@ import duckdb
 
 from citeflow.plans import folders, ingest
 from citeflow.sources import tables, xml_files
-from conftest import data_root, spark_rows
+from table_helpers import data_root, spark_rows
 
 
 def _write_folder(src, out):
