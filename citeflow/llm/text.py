@@ -33,8 +33,9 @@ def count_words(text: Column) -> Column:
 def lower_ascii(text: Column) -> Column:
     """A-Z in lower case, every other character as it is.
 
-    lower() is much faster than translate() and gives the same wherever no
-    other capital occurs.
+    lower() is much faster than translate() and gives the same for texts of
+    these characters: ASCII, the signs and small letters of Latin-1, and
+    general punctuation. None of them but A-Z is a capital.
     """
-    other_capitals = text.rlike(r"[\p{IsUppercase}\p{Lt}&&[^A-Z]]")
-    return F.when(other_capitals, F.translate(text, _CAPITALS, _CAPITALS.lower())).otherwise(F.lower(text))
+    others = text.rlike(r"[^\x00-\xBF\xDF-\xFF\u2000-\u206F]")
+    return F.when(others, F.translate(text, _CAPITALS, _CAPITALS.lower())).otherwise(F.lower(text))
