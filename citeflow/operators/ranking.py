@@ -14,10 +14,9 @@ only eight narrow columns ever cross the network.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.functions.flags import lower_doi, with_presence_flags
@@ -27,8 +26,8 @@ DOI_FIRST = "doi_first"
 LATEST_FIRST = "latest_first"
 
 
-def ranked_rows(staged: DataFrame, mesh_as_text: bool = False) -> DataFrame:
-    """Project staged records to the eight rank columns.
+def ranked_rows(staged: DataFrame, mesh_as_text: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Project staged records to the eight rank columns, and those of ``keep``.
 
     The DOI is lower-cased (NULL read as ''), the flags are computed, and
     everything else is pruned, so the Parquet scan reads only the columns the
@@ -41,6 +40,7 @@ def ranked_rows(staged: DataFrame, mesh_as_text: bool = False) -> DataFrame:
         F.col("pmid"),
         lower_doi("doi").alias("doi"),
         *[F.col(c) for c in FLAG_COLUMNS],
+        *keep,
     )
 
 
@@ -138,24 +138,34 @@ def survivors(staged: DataFrame, columns: list[str], order: str = DOI_FIRST) ->
     return out.select(*RANK_COLUMNS, *[F.col("_payload").getField(c).alias(c) for c in columns if c not in RANK_COLUMNS])
 
 
-def stage_counts(staged: DataFrame, order: str = DOI_FIRST) -> DataFrame:
-    """Row counts at each stage of the report as one row.
+def counted_steps(staged: DataFrame, order: str = DOI_FIRST) -> DataFrame:
+    """The rows left after the report's two aggregations (``_top``), each with
+    how many staged rows (``_rows``) and rows of the first step (``_first``)
+    went into it.
 
-    Every surviving row carries how many rows went into it through the report's
-    two aggregations, and the last step adds them up. The counts are part of
-    the result, so a stage that runs again after a loss cannot count twice.
+    The counts are part of the data, so a stage that runs again after a loss
+    cannot count twice.
     """
     first, second = ("doi", "pmid") if order == DOI_FIRST else ("pmid", "doi")
     once = ranked_rows(staged).groupBy(first).agg(F.max(rank_struct()).alias("_top"), F.count(F.lit(1)).alias("_rows"))
-    twice = (
+    return (
         once.select("_top.*", "_rows")
         .groupBy(second)
         .agg(F.max(rank_struct()).alias("_top"), F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_first"))
     )
+
+
+def report_of(steps: DataFrame) -> DataFrame:
+    """The report's rows among those of ``counted_steps``."""
+    return require_doi(steps.select("_top.*")).select(*REPORT_COLUMNS)
+
+
+def add_up(steps: DataFrame, order: str = DOI_FIRST) -> DataFrame:
+    """Row counts at each stage of the report as one row, from ``counted_steps``."""
     after_first, after_second = F.coalesce(F.sum("_first"), F.lit(0)), F.count(F.lit(1))
     if order != DOI_FIRST:
         after_first, after_second = after_second, after_first
-    return twice.agg(
+    return steps.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).alias("input_rows"),
         after_first.alias("after_doi_dedup"),
         after_second.alias("after_latest"),
@@ -163,25 +173,9 @@ def stage_counts(staged: DataFrame, order: str = DOI_FIRST) -> DataFrame:
     )
 
 
-def observed_report(staged: DataFrame, order: str = DOI_FIRST) -> tuple[DataFrame, dict[str, Observation]]:
-    """The report with row counts observed at every step during its one action.
-
-    Returns the report DataFrame and one ``Observation`` per step; read
-    ``obs.get`` after the report has been written.
-    """
-    names = ["input_rows", "after_doi_dedup" if order == DOI_FIRST else "after_latest"]
-    names += ["after_latest" if order == DOI_FIRST else "after_doi_dedup", "report_rows"]
-    run = uuid.uuid4().hex[:12]
-    observations = {n: Observation(f"{n}_{run}") for n in names}
-    ranked = ranked_rows(staged).observe(observations[names[0]], F.count(F.lit(1)).alias("rows"))
-    if order == DOI_FIRST:
-        first = dedup_by_doi(ranked).observe(observations[names[1]], F.count(F.lit(1)).alias("rows"))
-        second = latest_revision(first).observe(observations[names[2]], F.count(F.lit(1)).alias("rows"))
-    else:
-        first = latest_revision(ranked).observe(observations[names[1]], F.count(F.lit(1)).alias("rows"))
-        second = dedup_by_doi(first).observe(observations[names[2]], F.count(F.lit(1)).alias("rows"))
-    report = require_doi(second).select(*REPORT_COLUMNS).observe(observations[names[3]], F.count(F.lit(1)).alias("rows"))
-    return report, observations
+def stage_counts(staged: DataFrame, order: str = DOI_FIRST) -> DataFrame:
+    """Row counts at each stage of the report as one row."""
+    return add_up(counted_steps(staged, order), order)
 
 
 def superseded_records(staged: DataFrame) -> DataFrame:

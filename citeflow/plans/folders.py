@@ -1,12 +1,12 @@
 """Ingesting a folder of citation XML files, in batch or as a stream.
 
-Files (``*.xml`` and ``*.xml.gz``) are listed without reading their contents,
-pending ones are read once each, split into article elements by Spark's text
-source and parsed exactly like element tables.  A file is staged, as its own
-output partition named by stem, when its root element closes and none of its
-articles is damaged; otherwise it is recorded as failed in the manifest and
-stages nothing.  Resume skips stems that have staged output or that the
-manifest records as staged.
+Files (``*.xml`` and ``*.xml.gz``) are listed without reading their contents.
+Pending ones are read once each, checked as whole documents and cut into
+articles, which are parsed like those of element tables.  A valid file's
+records are staged in a folder of their own under the file's stem, so files
+that share a stem stand side by side and a repeated file replaces only itself.
+An invalid file stages nothing; the manifest names it as failed, with the
+reason, and later runs retry it.
 """
 
 from __future__ import annotations
@@ -14,20 +14,13 @@ from __future__ import annotations
 import logging
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeflow.plans.ingest import (
-    REASON_CUT_SHORT,
-    REASON_MALFORMED,
-    IngestRun,
-    existing_stage,
-    staged_stems,
-    visible_stems,
-)
+from citeflow.plans.ingest import IngestRun, existing_stage, staged_stems, visible_stems
 from citeflow.plans.report import publish_report
-from citeflow.schema import RECORD_COLUMNS
-from citeflow.session import ensure_checkpoint_dir, is_missing_path
+from citeflow.schema import RECORD_COLUMNS, RECORD_SCHEMA
+from citeflow.session import is_missing_path, materialise
 from citeflow.sources import sinks, tables, xml_files
 from citeflow.streaming.common import run_available
 
@@ -41,78 +34,49 @@ def ingest_folder(
     manifest_path: str,
     resume: bool = True,
     run_no: int = 0,
+    already_staged: DataFrame | None = None,
 ) -> IngestRun:
     """Stage the citation files of ``input_folder`` (plain or gzipped XML).
 
-    Only the pending files' paths are collected to the driver (one string per
-    file).  Each file is read once, split into article elements by the text
-    source and parsed like an element table.  A file is staged when its text
-    has the closing root tag and none of its article elements is damaged; otherwise it is recorded as
-    failed and stages nothing, and later runs retry it.  Each staged file
-    becomes its own output partition, named by stem.
+    With ``resume``, files of stems that are done are skipped: stems with rows
+    in ``staged_path``, those that the manifest records as staged (a valid file
+    without articles leaves no rows), and those of ``already_staged``, records
+    that another folder or table holds.
     """
-    ensure_checkpoint_dir(spark)
-    run = IngestRun(staged_path=staged_path, manifest_path=manifest_path)
     sources = xml_files.list_sources(spark, input_folder)
     if resume:
-        # Done: stems with staged output, and stems the manifest records as
-        # staged (a valid file with no articles leaves no output but is done).
-        done = existing_stage(spark, staged_path)
-        if done is not None:
-            sources = sources.join(staged_stems(done), "stem", "left_anti")
-        recorded = _recorded_stems(spark, manifest_path)
+        recorded = _or_none(lambda: visible_stems(spark, manifest_path).select(F.col("source_file").alias("stem")))
+        for done in (existing_stage(spark, staged_path), already_staged):
+            if done is not None:
+                sources = sources.join(staged_stems(done), "stem", "left_anti")
         if recorded is not None:
             sources = sources.join(recorded, "stem", "left_anti")
-    return _stage_sources(spark, sources, run, run_no)
+    return _stage_sources(sources, staged_path, manifest_path, run_no)
 
 
-def _stage_sources(spark: SparkSession, sources: DataFrame, run: IngestRun, run_no: int) -> IngestRun:
-    """Read the listed files, stage the valid ones and record every file in the
-    manifest."""
+def _stage_sources(sources: DataFrame, staged_path: str, manifest_path: str, run_no: int) -> IngestRun:
+    """Read the listed files, stage the valid ones and record every file in the manifest."""
     # Files that land from here on are not part of this run.
-    sources = sources.checkpoint()
-    paths = [r.path for r in sources.select("path").collect()]
-    if not paths:
-        return run
-    # One read of each file: its article elements, parsed, and whether its
-    # root element closes.
-    rows = xml_files.file_element_records(spark, paths).checkpoint()
-    records = rows.filter("is_article")
-    closed = rows.filter("closes_root").select("path").distinct().withColumn("closed", F.lit(True))
-    damaged = records.groupBy("path").agg(F.count_if(~F.col("well_formed")).alias("bad_records"))
-    status = (
-        sources.join(closed, "path", "left")
-        .join(damaged, "path", "left")
-        .select(
-            "path",
-            "file_name",
-            "stem",
-            F.coalesce(F.col("closed"), F.lit(False)).alias("closed"),
-            F.coalesce(F.col("bad_records"), F.lit(0)).cast("bigint").alias("bad_records"),
-        )
-        .withColumn("valid", F.col("closed") & (F.col("bad_records") == 0))
-        .checkpoint()
-    )
-    valid_paths = status.filter("valid").select("path")
-    good = records.filter(F.col("well_formed")).join(valid_paths, "path", "left_semi")
-    observed = Observation("staged")
-    out = good.filter(F.col("pmid").isNotNull()).select(*RECORD_COLUMNS)
-    sinks.write_staged(out, run.staged_path, observed=observed)
-    run.staged_rows = int(observed.get.get("rows", 0))
-    run.rejected_records = good.filter(F.col("pmid").isNull()).count()
-    reason = F.when(~F.col("closed"), F.lit(REASON_CUT_SHORT)).when(F.col("bad_records") > 0, F.lit(REASON_MALFORMED))
+    sources = materialise(sources.select("path", "file_name", "stem", "size_bytes"), "listed_files")
+    parsed = materialise(xml_files.file_records(xml_files.read_files(sources)), "parsed_files")
+    whole = F.col("outcome") == xml_files.WHOLE
+    status = sources.join(parsed.filter("outcome IS NOT NULL").select("path", "outcome"), "path")
+    articles = parsed.filter("outcome IS NULL").join(status.filter(whole).select("path"), "path", "left_semi")
+    records = articles.filter("pmid IS NOT NULL")
+    sinks.write_staged(records, staged_path, by_file=True)
+    # The manifest comes last: what it names is staged.
     status.select(
         "file_name",
         "stem",
-        F.when(F.col("valid"), F.lit("staged")).otherwise(F.lit("failed")).alias("status"),
-        reason.alias("reason"),
-        "bad_records",
+        F.when(whole, F.lit("staged")).otherwise(F.lit("failed")).alias("status"),
+        F.when(~whole, F.col("outcome")).alias("reason"),
         F.lit(run_no).cast("bigint").alias("run_no"),
         F.current_timestamp().alias("run_at"),
-    ).write.mode("append").parquet(run.manifest_path)
-    run.failed = [r.file_name for r in status.filter(~F.col("valid")).select("file_name").collect()]
-    run.still_pending = run.failed
-    log.info("folder ingest: %d rows staged, %d rejected, failed %s", run.staged_rows, run.rejected_records, run.failed)
+    ).write.mode("append").parquet(manifest_path)
+    rows, rejected = articles.agg(F.count("pmid"), F.count_if(F.col("pmid").isNull())).first()
+    failed = status.filter(~whole).select("file_name", F.col("outcome").alias("reason"))
+    run = IngestRun(staged_path, manifest_path, rows, rejected, failed.count(), failed)
+    log.info("folder ingest: %d rows staged, %d rejected, %d files failed", rows, rejected, run.failed_files)
     return run
 
 
@@ -123,44 +87,92 @@ def start_folder_stream(
     manifest_path: str,
     checkpoint: str,
     trigger: dict | None = None,
+    already_staged: DataFrame | None = None,
+    files_per_batch: int | None = None,
+    after_batch=None,
 ):
     """Stage citation files as they land in ``input_folder``.
 
-    The stream only names new files: Spark's file source gives each to exactly
-    one micro-batch and remembers it in the checkpoint, so a restart resumes with
-    the files that landed since.  Each batch then stages its stems like a folder
-    ingest run.  A stem's files are staged together, so one that lands later
-    (``a.xml.gz`` after ``a.xml``) joins the earlier one's rows instead of
-    replacing them.  Failed files go to the manifest.
+    Spark's file source names each file to exactly one micro-batch and remembers
+    it in the checkpoint, so a restart resumes with the files that landed since.
+    A batch stages its files like a folder ingest run; a batch that is repeated
+    after a stop replaces its own output.  Failed files go to the manifest and
+    don't stop the stream.
+
+    Files of a stem in ``already_staged`` when the stream first starts are
+    skipped for good; that list is kept beside the checkpoint.  ``after_batch``
+    is called with the batch's number once its files are staged.
     """
-    ensure_checkpoint_dir(spark)
+    skipped = None
+    if already_staged is not None:
+        kept = checkpoint.rstrip("/") + "-skipped"
+        skipped = _or_none(lambda: spark.read.parquet(kept))
+        if skipped is None:
+            staged_stems(already_staged).write.mode("overwrite").parquet(kept)
+            skipped = spark.read.parquet(kept)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        sources = xml_files.list_sources(spark, input_folder).join(batch.distinct(), "stem", "left_semi")
-        _stage_sources(spark, sources, IngestRun(staged_path=staged_path, manifest_path=manifest_path), batch_id)
-
-    landed = xml_files.stream_stems(spark, input_folder)
+        done = _or_none(lambda: spark.read.parquet(manifest_path).filter(F.col("run_no") == batch_id))
+        if done is None or done.isEmpty():
+            sources = batch if skipped is None else batch.join(skipped, "stem", "left_anti")
+            _stage_sources(sources, staged_path, manifest_path, batch_id)
+        if after_batch is not None:
+            after_batch(batch_id)
+
+    landed = xml_files.stream_files(spark, input_folder, files_per_batch)
     return run_available(landed.writeStream.foreachBatch(process), checkpoint, trigger)
 
 
+def read_folder_stage(spark: SparkSession, staged_path: str) -> DataFrame:
+    """The records staged under ``staged_path``; none if nothing was ever staged there."""
+    staged = _or_none(lambda: tables.read_staged(spark, staged_path).select(*RECORD_COLUMNS))
+    return spark.createDataFrame([], RECORD_SCHEMA) if staged is None else staged
+
+
+def reconcile_folder(spark: SparkSession, input_folder: str, staged: DataFrame) -> dict[str, int]:
+    """How many input stems have no staged rows, and how many staged stems no input file."""
+    listing = xml_files.list_sources(spark, input_folder).select("stem").distinct()
+    present = staged_stems(staged)
+    return {
+        "missing_stems": listing.join(present, "stem", "left_anti").count(),
+        "extra_stems": present.join(listing, "stem", "left_anti").count(),
+    }
+
+
 def run_folder_to_report(spark: SparkSession, input_folder: str, staged_path: str, report_path: str, manifest_path: str) -> dict:
     """The whole job from files: stage pending files, reconcile input and
     staged stems, and replace the published report over everything staged."""
     run = ingest_folder(spark, input_folder, staged_path, manifest_path)
     staged = tables.read_staged(spark, staged_path)
     counts = publish_report(staged, report_path)
-    listing = xml_files.list_sources(spark, input_folder).select("stem")
-    present = staged_stems(staged)
-    missing = listing.join(present, "stem", "left_anti").count()
-    extra = present.join(listing, "stem", "left_anti").count()
-    log.info("folder to report: steps %s; %d input stems not staged, %d staged stems without input", counts, missing, extra)
-    return {"run": run, "steps": counts, "missing_stems": missing, "extra_stems": extra}
+    stems = reconcile_folder(spark, input_folder, staged)
+    log.info("folder to report: steps %s; %s", counts, stems)
+    return {"run": run, "steps": counts} | stems
 
 
-def _recorded_stems(spark: SparkSession, manifest_path: str) -> DataFrame | None:
+def _or_none(read) -> DataFrame | None:
+    """What ``read`` returns, or None where nothing was ever written."""
     try:
-        return visible_stems(spark, manifest_path).select(F.col("source_file").alias("stem"))
+        return read()
     except AnalysisException as error:
         if not is_missing_path(error):
             raise
         return None
+
+
+def verify_downloads_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every downloaded citation file with whether it matches its checksum sidecar."""
+    return xml_files.check_sums(spark.read.parquet(tables.table_path(folder, "landed_files")))
+
+
+VERIFY_DOWNLOADS_SQL = """
+WITH sidecars AS (
+  SELECT regexp_replace(file_name, '\\.md5$', '') AS file_name, decode(content) AS text FROM landed_files WHERE ends_with(file_name, '.md5')
+)
+SELECT f.file_name, octet_length(f.content)::BIGINT AS size_bytes,
+       CASE WHEN s.file_name IS NULL THEN 'unchecked'
+            WHEN contains(text, '=') AND lower(trim(split_part(text, '=', -1), E' \\t\\r\\n')) = md5(f.content) THEN 'ok'
+            ELSE 'differs' END AS status
+FROM landed_files f LEFT JOIN sidecars s USING (file_name)
+WHERE ends_with(f.file_name, '.xml') OR ends_with(f.file_name, '.xml.gz')
+"""

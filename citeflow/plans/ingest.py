@@ -15,7 +15,7 @@ a rerun after a stop stages exactly what is still missing.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,15 +27,15 @@ from citeflow.plans.report import publish_report
 from citeflow.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from citeflow.session import ensure_checkpoint_dir, is_missing_path, materialise, work_path
 from citeflow.sources import elements as E
-from citeflow.sources import sinks, tables
+from citeflow.sources import sinks, tables, xml_files
 
 log = logging.getLogger(__name__)
 
 CLOSING_TAG = "</PubmedArticleSet>"
 
-REASON_EMPTY = "empty"
-REASON_CUT_SHORT = "cut_short"
-REASON_MALFORMED = "malformed"
+REASON_EMPTY = xml_files.EMPTY
+REASON_CUT_SHORT = xml_files.CUT_SHORT
+REASON_MALFORMED = xml_files.MALFORMED
 
 
 def is_citation_file(name) -> F.Column:
@@ -194,8 +194,9 @@ class IngestRun:
     manifest_path: str
     staged_rows: int = 0
     rejected_records: int = 0
-    failed: list = field(default_factory=list)
-    still_pending: list = field(default_factory=list)
+    failed_files: int = 0
+    #: file_name and reason of every file that failed; a later run retries them.
+    failed: DataFrame | None = None
 
 
 def run_ingest(
@@ -254,9 +255,9 @@ def run_ingest(
         F.current_timestamp().alias("run_at"),
     )
     manifest.write.mode("append").parquet(manifest_path)
-    run.failed = [r.file_name for r in status.filter(~F.col("valid")).select("file_name").collect()]
-    run.still_pending = run.failed
-    log.info("ingest: %d rows staged, %d rejected, failed files %s", run.staged_rows, run.rejected_records, run.failed)
+    run.failed = status.filter(~F.col("valid")).select("file_name", "reason")
+    run.failed_files = run.failed.count()
+    log.info("ingest: %d rows staged, %d rejected, %d files failed", run.staged_rows, run.rejected_records, run.failed_files)
     return run
 
 
@@ -365,6 +366,57 @@ def archive_to_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(base + "/report")
 
 
+def due_stems(listing: DataFrame, staged: DataFrame) -> DataFrame:
+    """Stems whose input is new or changed after they were last staged, as ``stem``."""
+    last = staged.groupBy(F.col("source_file").alias("stem")).agg(F.max("staged_at").alias("staged_at"))
+    newest = citation_files(listing).groupBy("stem").agg(F.max("modified_at").alias("modified_at"))
+    return newest.join(last, "stem", "left").filter("staged_at IS NULL OR modified_at > staged_at").select("stem")
+
+
+def refresh_staged(elements: DataFrame, listing: DataFrame, staged_path: str) -> DataFrame:
+    """Bring a staged folder in line with changed and new input files.
+
+    A due stem is restaged if all of its files are valid and have elements at
+    hand: its new records replace all earlier ones, even when there are none.
+    Every other stem keeps its rows.  Returns one row per file of a due stem:
+    ``file_name``, ``stem``, ``restaged`` and ``reason`` (why the file could not
+    be used; NULL if another one of its stem holds it back).
+    """
+    spark = elements.sparkSession
+    due = due_stems(listing, tables.read_staged(spark, staged_path))
+    files = materialise(listing.join(citation_files(listing).join(due, "stem", "left_semi").select("file_name"), "file_name", "left_semi"), "due_files")
+    found = elements.join(files.select("file_name"), "file_name", "left_semi")
+    parsed = materialise(E.extracted_articles(found, keep_damaged=True), "parsed_articles")
+    status = file_status(files, found, health=file_health(parsed, found))
+    usable = F.col("valid") & F.col("has_elements")
+    reason = F.when(usable, F.lit(None)).when(F.col("valid"), "no_elements").otherwise(F.coalesce("reason", F.lit(REASON_MALFORMED)))
+    stems = status.groupBy("stem").agg(F.every(usable).alias("restaged"))
+    outcome = materialise(status.join(stems, "stem").select("file_name", "stem", "restaged", reason.alias("reason")), "refreshed_files")
+
+    ready = outcome.filter("restaged").select(F.col("stem").alias("source_file")).distinct()
+    records = parsed.filter("pmid IS NOT NULL").select(*RECORD_COLUMNS).join(ready, "source_file", "left_semi")
+    emptied = ready.join(records.select("source_file"), "source_file", "left_anti")
+    sinks.write_staged(records.unionByName(emptied, allowMissingColumns=True), staged_path)
+    return outcome
+
+
+def refresh_archive(elements: DataFrame, listing: DataFrame, staged_path: str, report_path: str, manifest_path: str) -> dict[str, int]:
+    """Refresh the staged folder, record each due file in the manifest, and replace the published report."""
+    outcome = refresh_staged(elements, listing, staged_path)
+    outcome.withColumn("run_at", F.current_timestamp()).write.mode("append").parquet(manifest_path)
+    held_back = outcome.filter("NOT restaged").select("stem").distinct().count()
+    log.info("refresh: %d due stems could not be restaged; the manifest names them", held_back)
+    return publish_report(tables.read_staged(elements.sparkSession, staged_path), report_path)
+
+
+def refresh_archive_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh a copy of the archive's staged records and return the report published from it."""
+    base = work_path(spark, "refresh_archive", unique=True)
+    sinks.write_staged(tables.staged(spark, folder), base + "/staged", staged_at=F.col("staged_at"))
+    refresh_archive(tables.elements(spark, folder), tables.listing(spark, folder), base + "/staged", base + "/report", base + "/manifest")
+    return spark.read.parquet(base + "/report")
+
+
 def updated_report(staged: DataFrame, new_records: DataFrame) -> DataFrame:
     """The report over staged records plus newly extracted ones (lazy)."""
     new = new_records.select(*RECORD_COLUMNS).withColumn("staged_at", F.current_timestamp())

@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 import posixpath
 import uuid
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -98,6 +99,13 @@ def append_flat_export(staged: DataFrame, url: str, table: str, properties: dict
     sinks.write_jdbc(flat_export(staged), url, table, properties, mode="append", batchsize=batchsize)
 
 
+def migrate_text_lists(legacy: DataFrame, staged_path: str) -> DataFrame:
+    """Write staged records whose lists are stored as text into a staged folder
+    of the present schema, keeping their staging times, and return it."""
+    sinks.write_staged(tables.with_lists(legacy), staged_path, staged_at=F.col("staged_at"))
+    return tables.read_staged(legacy.sparkSession, staged_path)
+
+
 def stage_records(records: DataFrame, staged_path: str) -> DataFrame:
     """Write records into a staged folder partitioned by stem, replacing only
     the stems written, and return the row count per stem afterwards."""
@@ -169,7 +177,17 @@ def read_published(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(_version_paths(version)[0])
 
 
-def merge_report(spark: SparkSession, table_path: str, new_records: DataFrame) -> dict[str, int]:
+@dataclass
+class ReportMerge:
+    """How many papers a merge changed, and the version it made, if any."""
+
+    inserted: int
+    updated: int
+    deleted: int
+    version: str | None = None
+
+
+def merge_report(spark: SparkSession, table_path: str, new_records: DataFrame) -> ReportMerge:
     """Upsert the published report with newly staged records, keyed by pmid.
 
     Only the DOI groups that receive new rows are re-ranked (against their
@@ -184,7 +202,8 @@ def merge_report(spark: SparkSession, table_path: str, new_records: DataFrame) -
     and new ones inserted.  The result is written as a new version and the
     pointer switched only after both parts are written, so readers never see a
     half-merged table.  Merging the same records again changes nothing and
-    writes nothing.  The state of the records already published is read from
+    writes nothing.  A version keeps what its merge changed
+    (``read_merge_changes``).  The state of the records already published is read from
     the current version, not recomputed.
     """
     version = current_version(spark, table_path)
@@ -209,29 +228,56 @@ def merge_report(spark: SparkSession, table_path: str, new_records: DataFrame) -
     recomputed = ranking.require_doi(ranking.latest_revision(candidates)).select(*current.columns).checkpoint()
 
     old_rows = current.join(touched_pmids, "pmid", "left_semi")
-    changed = recomputed.exceptAll(old_rows)
-    deleted = old_rows.join(recomputed, "pmid", "left_anti")
-    counts = {"upserted": changed.count(), "deleted": deleted.count()}
+    changes = report_changes(old_rows, recomputed).checkpoint()
+    counts = {r["change"]: r["count"] for r in changes.groupBy("change").count().collect()}
+    merge = ReportMerge(*(counts.get(kind, 0) for kind in ("inserted", "updated", "deleted")))
     # An unchanged report can still have other winners, which a later merge needs.
-    if counts["upserted"] == 0 and counts["deleted"] == 0 and new_touched.select(*old_touched.columns).exceptAll(old_touched).isEmpty():
-        return counts
+    if changes.isEmpty() and new_touched.select(*old_touched.columns).exceptAll(old_touched).isEmpty():
+        return merge
 
     merged = current.join(touched_pmids, "pmid", "left_anti").unionByName(recomputed)
     target = posixpath.join(_versions_path(table_path), "v-" + uuid.uuid4().hex)
     new_report, new_winners = _version_paths(target)
     sinks.write_parquet(merged_winners, new_winners)
     sinks.write_parquet(merged, new_report)
+    sinks.write_parquet(changes, posixpath.join(target, "changes"))
     _set_current(spark, table_path, target)
-    log.info("report merge: %s", counts)
-    return counts
+    merge.version = target
+    log.info("report merge: %s", merge)
+    return merge
 
 
-def incremental_report_merge_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the report over staged records, merge in what resume would stage
-    now, and return the merged table."""
+def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The pmids whose report rows differ: ``pmid``, ``change`` (``inserted``,
+    ``updated`` or ``deleted``), ``old_doi`` and ``new_doi``."""
+    row = F.struct(*REPORT_COLUMNS)
+    both = before.select("pmid", row.alias("old")).join(after.select("pmid", row.alias("new")), "pmid", "full_outer")
+    change = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "deleted").otherwise("updated")
+    differing = both.filter(~F.col("old").eqNullSafe(F.col("new")))
+    return differing.select("pmid", change.alias("change"), F.col("old.doi").alias("old_doi"), F.col("new.doi").alias("new_doi"))
+
+
+def read_merge_changes(spark: SparkSession, merge: ReportMerge) -> DataFrame:
+    """What a merge changed in the report; nothing if it made no new version."""
+    if merge.version is None:
+        return spark.createDataFrame([], "pmid bigint, change string, old_doi string, new_doi string")
+    return spark.read.parquet(posixpath.join(merge.version, "changes"))
+
+
+def _publish_and_merge(spark: SparkSession, folder: str) -> tuple[str, ReportMerge]:
     staged = tables.staged(spark, folder)
     table_path = work_path(spark, "published", "report_merge", unique=True)
     publish_initial(spark, staged, table_path)
     new = ingest.resume_ingest(tables.elements(spark, folder), tables.listing(spark, folder), staged)
-    merge_report(spark, table_path, new)
-    return read_published(spark, table_path)
+    return table_path, merge_report(spark, table_path, new)
+
+
+def incremental_report_merge_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the report over staged records, merge in what resume would stage
+    now, and return the merged table."""
+    return read_published(spark, _publish_and_merge(spark, folder)[0])
+
+
+def merged_report_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The papers that the merge of newly staged records inserts, updates and deletes in the report."""
+    return read_merge_changes(spark, _publish_and_merge(spark, folder)[1])

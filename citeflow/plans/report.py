@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.functions.flags import with_presence_flags
-from citeflow.operators import ranking
+from citeflow.operators import history, ranking
 from citeflow.schema import FLAG_COLUMNS, REPORT_COLUMNS, STAGED_SCHEMA
-from citeflow.session import folder_key, work_path
+from citeflow.session import folder_key, materialise, work_path
 from citeflow.sources import sinks, tables
 
 log = logging.getLogger(__name__)
@@ -100,15 +100,58 @@ def completeness_report(staged: DataFrame, order: str = ranking.DOI_FIRST) -> Da
 
 
 def publish_report(staged: DataFrame, target: str, order: str = ranking.DOI_FIRST, max_files: int | None = None) -> dict[str, int]:
-    """Compute the report in one action, replace ``target`` with it, and return
-    the row count observed at every step."""
-    report, observations = ranking.observed_report(staged, order)
-    sinks.write_parquet(report, target, max_files=max_files)
-    counts = {name: int(obs.get.get("rows", 0)) for name, obs in observations.items()}
+    """Replace ``target`` with the report and return the row counts of its steps.
+
+    The report's rows are computed once and written with their counts; the
+    published table and the totals both come from what was written, so a task
+    that had to run again counts once.
+    """
+    steps = materialise(ranking.counted_steps(staged, order), "report_steps")
+    sinks.write_parquet(ranking.report_of(steps), target, max_files=max_files)
+    counts = ranking.add_up(steps, order).first().asDict()
     log.info("completeness report steps: %s", counts)
     return counts
 
 
+def report_step_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the report and return the row counts of the steps of that same run, one row per step."""
+    target = work_path(spark, "published", "completeness_report", folder_key(folder), unique=True)
+    counts = publish_report(tables.staged(spark, folder), target)
+    names = {"input": "input_rows", "doi": "after_doi_dedup", "latest": "after_latest", "report": "report_rows"}
+    rows = [(step, name, counts[column]) for step, (name, column) in enumerate(names.items())]
+    return spark.createDataFrame(rows, "step int, name string, rows bigint")
+
+
+REPORT_STEP_COUNTS_SQL = f"""
+WITH {_RANKED_SQL},
+by_doi AS (SELECT * FROM ranked QUALIFY row_number() OVER (PARTITION BY doi ORDER BY {_RANK_ORDER}) = 1),
+by_pmid AS (SELECT * FROM by_doi QUALIFY row_number() OVER (PARTITION BY pmid ORDER BY {_RANK_ORDER}) = 1)
+SELECT 0 AS step, 'input' AS name, count(*) AS rows FROM ranked
+UNION ALL SELECT 1, 'doi', count(*) FROM by_doi
+UNION ALL SELECT 2, 'latest', count(*) FROM by_pmid
+UNION ALL SELECT 3, 'report', count(*) FROM by_pmid WHERE doi <> ''
+"""
+
+
+def completeness_over_time_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The report's totals as they stood at the end of each month of staging."""
+    return history.completeness_over_time(tables.staged(spark, folder))
+
+
+# A report of its own for every month: what the job finds without computing them.
+COMPLETENESS_OVER_TIME_SQL = f"""
+WITH {_RANKED_SQL.replace("source_file,", "source_file, strftime(staged_at::TIMESTAMP, '%Y-%m') AS staged_month,", 1)},
+months AS (SELECT DISTINCT staged_month AS month FROM ranked),
+seen AS (SELECT * FROM months JOIN ranked ON staged_month <= month),
+by_doi AS (SELECT * FROM seen QUALIFY row_number() OVER (PARTITION BY month, doi ORDER BY {_RANK_ORDER}) = 1),
+by_pmid AS (SELECT * FROM by_doi QUALIFY row_number() OVER (PARTITION BY month, pmid ORDER BY {_RANK_ORDER}) = 1)
+SELECT month, count_if(doi <> '')::BIGINT AS papers,
+       count_if(doi <> '' AND has_abstract = 1)::BIGINT AS with_abstract, count_if(doi <> '' AND has_title = 1)::BIGINT AS with_title,
+       count_if(doi <> '' AND has_mesh = 1)::BIGINT AS with_mesh, count_if(doi <> '' AND has_year = 1)::BIGINT AS with_year
+FROM by_pmid GROUP BY month
+"""
+
+
 def completeness_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the report as one table, counting the rows after each step, and
     return the published table. Reports published earlier stay readable."""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.functions import extract as X
-from citeflow.functions.text import protect_inline_whitespace
+from citeflow.functions.text import protect_text_runs
 
 ARTICLE = "PubmedArticle"
 DELETION = "DeleteCitation"
@@ -28,23 +28,23 @@ _CHECK_SCHEMA = "_probe string, _corrupt_record string"
 def parse_article(xml: Column, schema: str = X.ARTICLE_SCHEMA) -> Column:
     """Parse a ``PubmedArticle`` element into the article struct (or into the
     narrower ``schema`` when only some paths are needed)."""
-    return F.from_xml(protect_inline_whitespace(xml), schema, X.XML_OPTIONS)
+    return F.from_xml(protect_text_runs(xml), schema, X.XML_OPTIONS)
 
 
 def ends_at_root(xml: Column, element) -> Column:
-    """True when nothing but white space and comments follows the root element:
-    the text ends with the element's own closing tag, or is one self-closing tag.
+    """True when nothing but white space, comments and instructions follows the
+    root element.
 
     The XML parser stops at the end of the first element and would accept
-    trailing text or a second element, which well-formed XML does not."""
+    trailing text or a second element, which well-formed XML does not.  Closing
+    tags inside comments and CDATA sections are none, so those go first; only
+    elements that hold any are copied for it."""
     name = F.lit(element) if isinstance(element, str) else element
-    trimmed = F.regexp_replace(xml, r"(?U)(?:\s++|<!--[^-]*+(?:-[^-]++)*+-->)++$", "")
-    close = F.concat(F.lit("</"), name)
-    closes_once = F.length(trimmed) - F.length(F.replace(trimmed, close)) == F.length(close)
-    closing = closes_once & F.regexp_replace(trimmed, r"\s+>$", ">").endswith(F.concat(close, F.lit(">")))
-    tags = F.length(trimmed) - F.length(F.regexp_replace(trimmed, "<", ""))
-    self_closing = trimmed.endswith("/>") & (tags == 1)
-    return F.coalesce(closing | self_closing, F.lit(False))
+    special = F.contains(xml, F.lit("<!")) | F.contains(xml, F.lit("<?"))
+    plain = F.when(special, F.regexp_replace(xml, r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>", "")).otherwise(xml)
+    rest = F.regexp_substr(plain, F.concat(F.lit("(?s)</"), name, F.lit(r"\s*+>.*")))
+    closed = F.coalesce(rest.rlike(r"^[^>]*+>\s*+$"), F.lit(False))
+    return F.coalesce(closed | plain.rlike(r"^\s*+<[^<]*/>\s*+$"), F.lit(False))
 
 
 def is_well_formed(xml: Column, element=None) -> Column:

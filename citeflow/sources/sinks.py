@@ -7,27 +7,33 @@ from pyspark.sql import DataFrame
 from citeflow.schema import RECORD_COLUMNS
 
 
-def write_staged(records: DataFrame, path: str, staged_at=None, observed=None) -> None:
+def write_staged(records: DataFrame, path: str, staged_at=None, observed=None, by_file: bool = False) -> None:
     """Stage records under ``path``, one partition folder per source stem.
 
     Dynamic partition overwrite replaces exactly the stems present in
     ``records`` and leaves every other stem untouched, so rerunning a file
-    replaces its output and nothing else.  ``staged_at`` (a Column) stamps the
+    replaces its output and nothing else.  A row without a pmid marks its stem as
+    staged without records: it replaces what the stem had, and ``read_staged``
+    leaves it out.  ``staged_at`` (a Column) stamps the
     rows; by default the current timestamp is used.
     ``observed`` (an Observation) gets the number of rows written as ``rows``.
+    With ``by_file``, each file of a stem (``file_name``) has a folder of its own
+    inside the stem's, so only the files written are replaced.  A staged folder
+    keeps to one of the two layouts.
     """
     from pyspark.sql import functions as F
 
     stamp = staged_at if staged_at is not None else F.current_timestamp()
-    out = records.select(*RECORD_COLUMNS).withColumn("staged_at", stamp)
+    keys = ["source_file", "file_name"] if by_file else ["source_file"]
+    out = records.select(*RECORD_COLUMNS, *keys[1:], stamp.alias("staged_at"))
     # One task, and so one file, per small stem; adaptive execution splits large ones.
-    out = out.hint("rebalance", "source_file")
+    out = out.hint("rebalance", *keys)
     if observed is not None:
         out = out.observe(observed, F.count(F.lit(1)).alias("rows"))
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_file")
+        .partitionBy(*keys)
         .parquet(path)
     )
 

@@ -40,24 +40,45 @@ def read_staged(spark: SparkSession, path: str) -> DataFrame:
     """Read every staged output under ``path`` as one table with the staged schema.
 
     Works for a single Parquet file and for a folder partitioned by
-    ``source_file``; a partition column is recovered from the folder names.
+    ``source_file``, and in it perhaps by file; the stem is recovered from the
+    folder names.  Rows without a pmid are no records (see ``write_staged``).
     """
-    return spark.read.schema(STAGED_SCHEMA).parquet(path)
+    return spark.read.schema(STAGED_SCHEMA).parquet(path).filter("pmid IS NOT NULL").select(*STAGED_SCHEMA.names)
 
 
 #: A quoted item of a list's text form; double quotes stand around items with an apostrophe.
-_QUOTED = r"""'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+\""""
+_QUOTED = r"""'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+\""""
+#: An escape inside an item, or the text up to the next one.
+_PIECE = r"(?s)\\x[0-9a-f]{2}|\\u[0-9a-f]{4}|\\U[0-9a-f]{8}|\\.|[^\\]++"
+
+
+def _unescaped(piece: Column) -> Column:
+    sign = F.substring(piece, 2, 1)
+    code = F.lpad(F.substring(piece, F.lit(3), F.length(piece)), 8, "0")
+    return (
+        F.when(~piece.startswith("\\"), piece)
+        .when(F.length(piece) > 2, F.decode(F.unhex(code), "UTF-32"))
+        .otherwise(F.translate(sign, "nrt", "\n\r\t"))
+    )
 
 
 def list_text_to_array(text: Column) -> Column:
     """Parse a list stored as its text form (``"['D1', 'D2']"``, ``'[]'``) into
-    an array of its quoted items.  Quotes and backslashes inside an item may be
-    escaped by a backslash."""
+    an array of its quoted items, escaped characters included.  Items that are
+    ``None`` are left out; NULL gives an empty list."""
 
     def content(item: Column) -> Column:
-        return F.regexp_replace(F.substring(item, F.lit(2), F.length(item) - 2), r"""\\(['"\\])""", "$1")
+        inner = F.substring(item, F.lit(2), F.length(item) - 2)
+        pieces = F.transform(F.regexp_extract_all(inner, F.lit(_PIECE), F.lit(0)), _unescaped)
+        return F.when(F.contains(inner, F.lit("\\")), F.array_join(pieces, "")).otherwise(inner)
+
+    items = F.transform(F.regexp_extract_all(text, F.lit(_QUOTED), F.lit(0)), content)
+    return F.coalesce(items, F.array().cast("array<string>"))
+
 
-    return F.transform(F.regexp_extract_all(text, F.lit(_QUOTED), F.lit(0)), content)
+def with_lists(staged: DataFrame) -> DataFrame:
+    """Staged records whose lists are stored as text, in the staged schema."""
+    return staged.withColumns({name: list_text_to_array(F.col(name)) for name in ("mesh", "grants", "chemical")}).select(*STAGED_SCHEMA.names)
 
 
 def read_text_list_staged(spark: SparkSession, path: str) -> DataFrame:

@@ -1,37 +1,44 @@
 """Citation XML files on disk: listing, validation and article scans.
 
 A citation folder holds ``*.xml`` and ``*.xml.gz`` files (plus sidecars such
-as ``.md5``, which are ignored).  Compressed files are decompressed by Spark's
-codec for their extension while they are read, so the archive stays intact
-and no unzip step is needed.  A gzip file cannot be split, so each is read by
-one task; file count, not file size, bounds the parallelism of the scan.
-
-Ingest reads files with Spark's text source, one record per article element
-(``read_file_elements``), and parses those elements exactly as element tables
-are parsed, so both paths give identical records.  ``read_articles`` is the
-plain XML-source scan (``rowTag=PubmedArticle``); it is simpler but the XML
-source drops a text run made only of white space between two inline tags, so
-``A <i>x</i> <i>y</i> B`` keeps two of its three spaces there.
+as ``.md5``, which are ignored).  Compressed files are unpacked while they are
+read, so the archive stays intact and no unzip step is needed.
+
+Ingest reads every file whole and in order (``read_files``): a strict parser
+checks the document and cuts it into its articles, which are then parsed
+exactly as element tables are, so both paths give identical records.
+``read_articles`` is the plain XML-source scan (``rowTag=PubmedArticle``); it
+is simpler but checks no more than single articles, and the XML source drops
+text runs made only of white space.
 """
 
 from __future__ import annotations
 
-import posixpath
+import gzip
+import zlib
+from collections.abc import Iterable, Iterator
+from xml.parsers import expat
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.functions import extract as X
+from citeflow.functions.text import strip_ws
+from citeflow.sources import elements as E
+from citeflow.sources.file_access import open_unpacked
 
 CITATION_GLOB = "*.{xml,xml.gz}"
-CLOSING_TAG = "</PubmedArticleSet>"
 
 
 def list_sources(spark: SparkSession, folder: str) -> DataFrame:
     """One row per citation file in ``folder``: ``file_name``, ``stem``,
     ``compressed``, ``size_bytes``, ``modified_at``.  File contents are not
     read (the ``content`` column is pruned)."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", CITATION_GLOB).load(folder)
+    return describe_files(spark.read.format("binaryFile").option("pathGlobFilter", CITATION_GLOB).load(folder))
+
+
+def describe_files(files: DataFrame) -> DataFrame:
     name = F.element_at(F.split(F.col("path"), "/"), -1)
     return files.select(
         F.col("path"),
@@ -43,105 +50,138 @@ def list_sources(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-ARTICLE_CLOSE = "</PubmedArticle>"
-_ARTICLE_OPEN = r"<PubmedArticle[\s>/]"
-
-
-def read_file_elements(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Split citation files into article elements with Spark's text source.
-
-    The text source reads each file as records separated by
-    ``</PubmedArticle>``, streaming through the file (decompressing ``.gz``)
-    without holding it whole.  Each record's text from its article opening tag
-    on, plus the separator, is one article element, ready for the same parse
-    as element tables.  Columns: ``path``, ``file_name``, ``record_no`` (a
-    unique id, not the position), ``element``, ``xml`` (NULL when the record
-    holds no article), ``damaged`` (more than one article opening in one
-    record: an element lost its closing tag) and ``closes_root`` (the record
-    holds the closing ``</PubmedArticleSet>`` tag, which only a whole file has).
+def check_sums(files: DataFrame) -> DataFrame:
+    """Compare each citation file with its ``.md5`` sidecar.
 
-    A damaged compressed file (a gzip stream cut short) does not stop the
-    read: Spark keeps the records it could decompress, and since a truncated
-    file never reaches its closing root tag, validation rejects the whole file
-    and nothing from it is staged.
+    ``files`` has ``file_name`` and ``content``.  Returns ``file_name``,
+    ``size_bytes`` and ``status``: ``ok``, ``differs``, or ``unchecked`` without a
+    sidecar.  A sidecar gives the digest after its last ``=``; one without is no
+    match.  The digest covers the bytes as delivered, still compressed.
     """
-    packed = [path for path in paths if path.endswith(".gz")]
-    plain = [path for path in paths if not path.endswith(".gz")]
-    # A plain file is read in splits, so an error there must stop the run: the
-    # last split would still show the closing tag of a file that lost articles.
-    reads = [(packed, "true"), (plain, "false")]
-    chunks = [
-        spark.read.option("lineSep", ARTICLE_CLOSE).option("ignoreCorruptFiles", ignore).text(some)
-        for some, ignore in reads
-        if some or not paths
-    ]
-    elements = [split_chunks(part) for part in chunks]
-    return elements[0] if len(elements) == 1 else elements[0].unionByName(elements[1])
-
-
-def stream_stems(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the ``stem`` of every citation file landing in ``folder``.  File
-    contents are not read."""
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("pathGlobFilter", CITATION_GLOB)
-        .load(folder)
+    name = F.col("file_name")
+    text = F.decode("content", "ISO-8859-1")
+    stated = F.when(F.contains(text, F.lit("=")), F.lower(strip_ws(F.substring_index(text, "=", -1))))
+    sidecars = files.filter(name.endswith(".md5")).select(
+        F.regexp_replace("file_name", r"\.md5$", "").alias("file_name"), F.coalesce(stated, F.lit("")).alias("stated")
     )
-    return files.select(X.file_stem(F.element_at(F.split(F.col("path"), "/"), -1)).alias("stem"))
-
-
-def split_chunks(chunks: DataFrame) -> DataFrame:
-    """Article elements of text records read with ``lineSep=</PubmedArticle>``
-    (see ``read_file_elements`` for the columns)."""
-    path = F.col("_metadata.file_path")
-    value = F.col("value")
-    openings = F.size(F.regexp_extract_all(value, F.lit("(" + _ARTICLE_OPEN + ")"), 1))
-    body = F.regexp_extract(value, r"(?s)(" + _ARTICLE_OPEN + r".*)$", 1)
-    xml = F.when(openings > 0, F.concat(body, F.lit(ARTICLE_CLOSE)))
-    return chunks.select(
-        path.alias("path"),
-        F.element_at(F.split(path, "/"), -1).alias("file_name"),
-        F.monotonically_increasing_id().alias("record_no"),
-        F.lit("PubmedArticle").alias("element"),
-        xml.alias("xml"),
-        (openings > 1).alias("damaged"),
-        value.contains(CLOSING_TAG).alias("closes_root"),
+    found = files.filter(name.endswith(".xml") | name.endswith(".xml.gz")).select(
+        "file_name", F.octet_length("content").cast("long").alias("size_bytes"), F.md5("content").alias("digest")
     )
+    status = F.when(F.col("stated").isNull(), "unchecked").when(F.col("stated") == F.col("digest"), "ok").otherwise("differs")
+    return found.join(sidecars, "file_name", "left").select("file_name", "size_bytes", status.alias("status"))
 
 
-def file_element_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """One pass over the files: every article element parsed into record
-    fields (``well_formed`` flags damaged ones), plus one row per file-closing
-    record (``closes_root``), with ``path`` and ``file_name`` kept."""
-    return element_records(read_file_elements(spark, paths))
+PART_SCHEMA = "path string, record_no long, xml string, outcome string"
+_PART_ARROW = pa.schema([("path", pa.string()), ("record_no", pa.int64()), ("xml", pa.string()), ("outcome", pa.string())])
+#: What the closing row of a file says; else it names the reason of a failure.
+WHOLE = "whole"
+EMPTY, CUT_SHORT, MALFORMED = "empty", "cut_short", "malformed"
 
 
-def element_records(elements: DataFrame) -> DataFrame:
-    """Parse split file elements (``read_file_elements`` output) into record
-    fields, keeping the file-closing records."""
-    from citeflow.sources import elements as E
+def article_markup(stream, chunk: int = 1 << 20) -> Iterator[bytes]:
+    """The markup of each article of a citation document, in order.
 
-    chunks = elements.filter(F.col("xml").isNotNull() | F.col("closes_root"))
-    parsed = chunks.select(
-        "path",
-        "file_name",
-        "closes_root",
-        "damaged",
-        F.col("xml").isNotNull().alias("is_article"),
-        E.parse_article(F.col("xml")).alias("article"),
-    )
-    article = F.col("article")
-    cols = X.record_fields(article)
-    cols["source_file"] = X.file_stem(F.col("file_name"))
-    return parsed.select(
-        "path",
-        "file_name",
-        "closes_root",
-        "is_article",
-        (X.well_formed(article) & ~F.col("damaged")).alias("well_formed"),
-        *[c.alias(n) for n, c in cols.items()],
+    The whole document is parsed as it streams by, so damage anywhere in it
+    raises ExpatError, and an end that comes too early EOFError.  Only the
+    current article is held.  External document types are not consulted.
+    """
+    parser = expat.ParserCreate("UTF-8")
+    depth, start, latest, found = 0, None, 0, []
+    held, held_from = b"", 0
+
+    def opened(name: str, _: dict) -> None:
+        nonlocal depth, start, latest
+        latest = parser.CurrentByteIndex
+        if depth == 0 and name != "PubmedArticleSet":
+            raise expat.ExpatError(f"the root element is {name}")
+        if depth == 1 and name == "PubmedArticle":
+            start = latest
+        depth += 1
+
+    def closed(_: str) -> None:
+        nonlocal depth, start, latest
+        latest = parser.CurrentByteIndex
+        depth -= 1
+        if depth == 1 and start is not None:
+            # An empty element ends where it begins.
+            end = held.index(b">", latest - held_from) + 1 if latest > start else None
+            found.append(held[start - held_from : end] if end else b"<PubmedArticle/>")
+            start = None
+
+    parser.StartElementHandler, parser.EndElementHandler = opened, closed
+    while data := stream.read(chunk):
+        # The next tag may have begun in what came before.
+        keep = latest if start is None else start
+        held, held_from = held[keep - held_from :] + data, keep
+        parser.Parse(data)
+        yield from found
+        found.clear()
+    try:
+        parser.Parse(b"", True)
+    except expat.ExpatError as error:
+        raise EOFError("the document ends early") from error
+
+
+def read_file(path: str, size: int) -> Iterator[dict]:
+    """One row per article of a file, then one whose outcome says whether the file is whole."""
+    outcome, number = WHOLE, 0
+    if size == 0:
+        outcome = EMPTY
+    else:
+        with open_unpacked(path) as source:
+            try:
+                for xml in article_markup(source):
+                    yield {"path": path, "record_no": number, "xml": xml.decode("utf-8")}
+                    number += 1
+            except EOFError:
+                outcome = CUT_SHORT
+            except (expat.ExpatError, gzip.BadGzipFile, zlib.error):
+                outcome = MALFORMED
+    yield {"path": path, "outcome": outcome}
+
+
+def read_files(files: DataFrame, batch_bytes: int = 1 << 24) -> DataFrame:
+    """The articles of citation files (``path`` and ``size_bytes``), as PART_SCHEMA describes.
+
+    Each file is read once, from its start to its end, by one task that holds
+    no more than an article and a batch: whether a document is well formed can
+    only be told in order.  Paths never pass through the driver.
+    """
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, held = [], 0
+        for batch in batches:
+            for file in batch.to_pylist():
+                for row in read_file(file["path"], file["size_bytes"]):
+                    rows.append(row)
+                    held += len(row.get("xml") or "") + 100
+                    if held > batch_bytes:
+                        yield pa.RecordBatch.from_pylist(rows, _PART_ARROW)
+                        rows, held = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, _PART_ARROW)
+
+    # About a file per task, however short their list is.
+    tasks = max(1, min(files.count(), 10_000))
+    return files.select("path", "size_bytes").repartition(tasks).mapInArrow(read, PART_SCHEMA)
+
+
+def file_records(parts: DataFrame) -> DataFrame:
+    """``read_files`` rows with each article parsed into record fields; closing rows have ``outcome``."""
+    name = F.element_at(F.split("path", "/"), -1)
+    fields = X.record_fields(F.col("article")) | {"source_file": X.file_stem(name)}
+    parsed = parts.withColumn("article", E.parse_article(F.col("xml")))
+    return parsed.select("path", name.alias("file_name"), "outcome", *[column.alias(field) for field, column in fields.items()])
+
+
+def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the citation files landing in ``folder``, with ``list_sources`` columns.  Contents are not read."""
+    reader = spark.readStream.format("binaryFile").schema(
+        "path string, modificationTime timestamp, length bigint, content binary"
     )
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return describe_files(reader.option("pathGlobFilter", CITATION_GLOB).load(folder))
 
 
 def read_articles(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -158,20 +198,3 @@ def read_articles(spark: SparkSession, paths: list[str]) -> DataFrame:
         F.element_at(F.split(path, "/"), -1).alias("file_name"),
         article.alias("article"),
     )
-
-
-def file_records(articles: DataFrame) -> DataFrame:
-    """Citation records of well-formed articles with an integer PMID, with
-    ``path`` and the per-file count of damaged elements kept for validation."""
-    cols = X.record_fields(F.col("article"))
-    cols["source_file"] = X.file_stem(F.col("file_name"))
-    return articles.select(
-        "path",
-        "file_name",
-        X.well_formed(F.col("article")).alias("well_formed"),
-        *[c.alias(n) for n, c in cols.items()],
-    )
-
-
-def path_stem(path: str) -> str:
-    return posixpath.basename(path).split(".", 1)[0]

@@ -90,7 +90,7 @@ def test_resume_twice_stages_nothing_new(spark, tmp_path):
     done = tables.staged(spark, path).unionByName(tables.read_staged(spark, staged_dir))
     second = ingest.run_ingest(spark, elements, listing, staged_dir, manifest, already_staged=done)
     assert second.staged_rows == 0
-    assert second.failed == first.failed
+    assert spark_rows(second.failed) == spark_rows(first.failed)
     # One output folder per stem.
     stems = {r.source_file for r in tables.read_staged(spark, staged_dir).select("source_file").distinct().collect()}
     assert {d.split("=", 1)[1] for d in os.listdir(staged_dir) if d.startswith("source_file=")} == stems

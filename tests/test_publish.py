@@ -57,10 +57,10 @@ def test_merge_equals_rebuild_and_is_idempotent(spark, tmp_path):
     publish.publish_initial(spark, staged, table)
     new = ingest.resume_ingest(tables.elements(spark, path), tables.listing(spark, path), staged)
     first = publish.merge_report(spark, table, new)
-    assert first["upserted"] > 0
+    assert first.inserted + first.updated > 0
     assert spark_rows(publish.read_published(spark, table)) == spark_rows(ingest.updated_report(staged, new))
     second = publish.merge_report(spark, table, new)
-    assert second == {"upserted": 0, "deleted": 0}
+    assert second == publish.ReportMerge(0, 0, 0)
 
 
 def test_stage_records_replaces_only_written_stems(spark, tmp_path):

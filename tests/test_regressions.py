@@ -149,3 +149,39 @@ def test_an_earlier_report_stays_readable(spark, sf_small):
     first = report.completeness_report_job(spark, sf_small)
     report.completeness_report_job(spark, sf_small)
     assert first.count() > 0
+
+
+# Articles made up for the test: well-formed, but with marks where a simple search would be misled.
+WELL_FORMED = [
+    "<PubmedArticle><MedlineCitation><!-- </PubmedArticle> --><PMID>1</PMID></MedlineCitation></PubmedArticle>",
+    "<PubmedArticle><MedlineCitation><PMID>1</PMID><X><![CDATA[</PubmedArticle>]]></X></MedlineCitation></PubmedArticle>",
+    "<PubmedArticle><MedlineCitation><PMID>1</PMID></MedlineCitation></PubmedArticle><?note x?>\n",
+    '<?xml version="1.0"?>\n<!-- x --> <PubmedArticle><MedlineCitation><PMID>1</PMID></MedlineCitation></PubmedArticle\n> <!-- </PubmedArticle> -->',
+    "<PubmedArticle/>",
+]
+DAMAGED = [WELL_FORMED[0] + "x", WELL_FORMED[0] * 2, WELL_FORMED[0] + "<a/>", WELL_FORMED[0][:-1], ""]
+
+
+def test_ends_are_found_past_comments_and_instructions(spark):
+    table = element_rows(spark, [("a.xml", i, xml) for i, xml in enumerate(WELL_FORMED + DAMAGED)])
+    found = {r.record_no: r.well_formed for r in elements.element_kinds(table).collect()}
+    parsed = {r.record_no: r.well_formed for r in elements.parsed_articles(table).select("record_no", "well_formed").collect()}
+    assert found == parsed == {i: i < len(WELL_FORMED) for i in range(len(WELL_FORMED + DAMAGED))}
+
+
+@pytest.mark.parametrize(
+    "markup, title",
+    [
+        ("A <i>x</i><!-- c --> <i>y</i>B", "A  B"),
+        ("A<i>x</i>&#32;<i>y</i>B", "A B"),
+        ("A<i>x</i>&#x20;&#10;<i>y</i>B", "A \nB"),
+        ("A<em>x</em> <em>y</em>B", "A B"),
+        ("A<i>x</i><![CDATA[ ]]><i>y</i>B", "A B"),
+        ("A<i>x</i><?pi?> <i>y</i>B", "A B"),
+        ("\ue000A \ue000\ue001\ue002&#xE000;<i>x</i> \ue000", "\ue000A \ue000\ue001\ue002\ue000 \ue000"),
+        ("a > b &gt; <i>c</i> > d", "a > b >  > d"),
+    ],
+)
+def test_no_text_is_lost_between_tags(spark, markup, title):
+    table = element_rows(spark, [("a.xml", 0, article(1, markup))])
+    assert [r.title for r in elements.extract_citations(table).collect()] == [title]

@@ -138,9 +138,12 @@ def test_survivor_payload_is_deterministic_under_ties(spark):
 
 
 def test_text_lists_with_quotes_inside_items(spark):
-    lists = [["D1", "D2"], ["R01 O'Neil", "D3"], ["both ' and \" signs", "back\\slash"], [], ["", "a, b"]]
+    lists = [
+        ["D1", "D2"], ["R01 O'Neil", "D3"], ["both ' and \" signs", "back\\slash"], [], ["", "a, b"],
+        ["\n\t\r\x00\x7f\xa0\xad", "\u2028\\n", "é \U0001f600 \U000e0001", "['x']"], ["\\" * 5, "x" * 20_000 + "'"],
+    ]
     from citeflow.sources import tables
 
-    table = spark.createDataFrame([(i, str(items)) for i, items in enumerate(lists)] + [(9, None)], "id int, text string")
+    table = spark.createDataFrame([(i, str(items)) for i, items in enumerate(lists)] + [(8, "['a', None]"), (9, None)], "id int, text string")
     read = table.select("id", tables.list_text_to_array(table.text).alias("items")).orderBy("id").collect()
-    assert [row["items"] for row in read] == [*lists, None]
+    assert [row["items"] for row in read] == [*lists, ["a"], []]

@@ -2,7 +2,9 @@ import gzip
 import os
 
 import duckdb
+from pyspark.sql import functions as F
 
+from citeflow.functions import extract as X
 from citeflow.plans import folders, ingest
 from citeflow.sources import tables, xml_files
 from table_helpers import data_root, spark_rows
@@ -48,10 +50,10 @@ def test_folder_ingest_matches_element_table(spark, tmp_path):
     elements = tables.elements(spark, src).filter("file_name IN ({})".format(",".join(f"'{f}'" for f in files)))
     want = spark_rows(ingest.full_ingest(elements, tables.listing(spark, src)))
     assert got == want
-    assert run.failed
+    assert run.failed_files
 
     again = folders.ingest_folder(spark, str(folder), staged, manifest, resume=True)
-    assert again.staged_rows == 0 and sorted(again.failed) == sorted(run.failed)
+    assert again.staged_rows == 0 and spark_rows(again.failed) == spark_rows(run.failed)
 
 
 def test_folder_to_report(spark, tmp_path):
@@ -85,7 +87,7 @@ def test_file_elements_keep_spaces_and_catch_lost_closing_tags(spark, tmp_path):
     (folder / "zipped01.xml.gz").write_bytes(gzip.compress(good.encode()))
     staged, manifest = str(tmp_path / "staged"), str(tmp_path / "manifest")
     run = folders.ingest_folder(spark, str(folder), staged, manifest)
-    assert run.failed == ["bad01.xml"]
+    assert spark_rows(run.failed) == [("bad01.xml", "malformed")]
     rows = {(r.source_file, r.pmid): r.title for r in tables.read_staged(spark, staged).collect()}
     assert rows == {("good01", 1): "A   B", ("good01", 2): "", ("zipped01", 1): "A   B", ("zipped01", 2): ""}
 
@@ -129,7 +131,7 @@ def test_truncated_gzip_fails_only_its_file(spark, tmp_path):
     (folder / "cut01.xml.gz").write_bytes(data[: len(data) // 2])
     staged, manifest = str(tmp_path / "staged"), str(tmp_path / "manifest")
     run = folders.ingest_folder(spark, str(folder), staged, manifest)
-    assert run.failed == ["cut01.xml.gz"]
+    assert spark_rows(run.failed) == [("cut01.xml.gz", "cut_short")]
     stems = {r.source_file for r in tables.read_staged(spark, staged).select("source_file").distinct().collect()}
     assert stems == {"whole01"}
 
@@ -143,7 +145,7 @@ def test_file_without_articles_is_done_after_one_run(spark, tmp_path):
     )
     staged, manifest = str(tmp_path / "staged"), str(tmp_path / "manifest")
     first = folders.ingest_folder(spark, str(folder), staged, manifest)
-    assert first.staged_rows == 0 and first.failed == []
+    assert first.staged_rows == 0 and first.failed_files == 0
     folders.ingest_folder(spark, str(folder), staged, manifest)
     entries = spark.read.parquet(manifest).collect()
     assert [(r.file_name, r.status) for r in entries] == [("deletions01.xml", "staged")]
@@ -162,7 +164,8 @@ def test_plain_xml_source_scan(spark, tmp_path):
         "</PubmedArticleSet>\n"
     )
     (folder / "plain01.xml.gz").write_bytes(gzip.compress(text.encode()))
-    rows = xml_files.file_records(xml_files.read_articles(spark, [str(folder / "plain01.xml.gz")])).collect()
-    assert [(r.pmid, r.doi, r.title, r.journal_title, r.source_file, r.well_formed) for r in rows] == [
-        (3, "10.1/q", "Plain title", "J & K", "plain01", True)
-    ]
+    article = F.col("article")
+    rows = xml_files.read_articles(spark, [str(folder / "plain01.xml.gz")]).select(
+        "file_name", X.pmid(article), X.doi(article), X.article_title(article), X.journal_title(article), X.well_formed(article)
+    )
+    assert spark_rows(rows) == [("plain01.xml.gz", 3, "10.1/q", "Plain title", "J & K", True)]
