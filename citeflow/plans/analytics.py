@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from citeflow.functions.flags import lower_doi, with_presence_flags
 from citeflow.operators import analytics as A
 from citeflow.operators import clusters, ranking, similarity, sketches
-from citeflow.plans.report import COMPLETENESS_REPORT_SQL, _RANK_ORDER
+from citeflow.plans.report import COMPLETENESS_REPORT_SQL, RANK_ORDER
 from citeflow.schema import RANK_COLUMNS
 from citeflow.sources import tables
 
@@ -156,7 +156,7 @@ def _survivors_sql(payload: list[str]) -> str:
     """Survivors of the report with payload columns; rank ties are broken by
     the payload, descending, as the Spark plan does."""
     cols = ", ".join(payload)
-    order = _RANK_ORDER + "".join(f", {c} DESC" for c in payload)
+    order = RANK_ORDER + "".join(f", {c} DESC" for c in payload)
     return f"""
 WITH ranked AS (
   SELECT pmid, lower(coalesce(doi, '')) AS doi, date_revised, source_file,

@@ -16,19 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.operators import ranking
-from citeflow.plans import ingest
+from citeflow.plans import ingest, report
 from citeflow.plans.report import publish_report
 from citeflow.schema import FLAT_EXPORT_COLUMNS, RECORD_COLUMNS, REPORT_COLUMNS
-from citeflow.session import ensure_checkpoint_dir, folder_key, is_missing_path, work_path
-from citeflow.sources import sinks, tables
+from citeflow.session import ensure_checkpoint_dir, folder_key, is_missing_path, materialise, work_path
+from citeflow.sources import database, sinks, tables
 
 log = logging.getLogger(__name__)
 
 
-def flat_export(records: DataFrame) -> DataFrame:
+def flat_export(records: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """The ten-column export row: lists joined by one space, NULL text as '',
     and the publication year as an integer (0 when absent or not a number)
-    in both ``pub_year`` and ``year``."""
+    in both ``pub_year`` and ``year``.  Columns of ``keep`` come along unchanged."""
     def joined(c):
         return F.coalesce(F.array_join(F.col(c), " "), F.lit(""))
 
@@ -47,7 +47,8 @@ def flat_export(records: DataFrame) -> DataFrame:
         text("doi").alias("doi"),
         text("abstract").alias("abstract"),
         text("title").alias("title"),
-    ).select(*FLAT_EXPORT_COLUMNS)
+        *keep,
+    ).select(*FLAT_EXPORT_COLUMNS, *keep)
 
 
 FLAT_EXPORT_SQL = """
@@ -99,6 +100,43 @@ def append_flat_export(staged: DataFrame, url: str, table: str, properties: dict
     sinks.write_jdbc(flat_export(staged), url, table, properties, mode="append", batchsize=batchsize)
 
 
+def publish_release(staged: DataFrame, url: str, report_table: str, record_table: str, properties: dict) -> None:
+    """Replace the report and the full records behind it as one release.
+
+    ``record_table`` gets, per reported paper, the staged row that the report
+    keeps, in the form of ``flat_export``.  Both tables come from one stored
+    result, so they name the same papers.  Rows tied in the whole ranking are
+    told apart by their record, the greatest winning.
+    """
+    flat = flat_export(staged.select("*", F.struct(*staged.columns).alias("row")), keep=["row"])
+    record = F.struct("journal_issn", "grants", "chemical", "year", "mesh", "abstract", "title")
+    rows = flat.select("row.*", record.alias("record"))
+    kept = materialise(ranking.survivors(rows, ["record"]), "release")
+    contents = {report_table: kept.select(*REPORT_COLUMNS), record_table: kept.select("pmid", "record.*")}
+    database.replace_tables(staged.sparkSession, contents, url, properties)
+
+
+# Both tables of a release, joined.
+RELEASE_SQL = f"""
+WITH flat AS (
+  SELECT *, {{'journal_issn': coalesce(journal_issn, ''), 'grants': coalesce(array_to_string(grants, ' '), ''),
+             'chemical': coalesce(array_to_string(chemical, ' '), ''), 'year_number': coalesce(TRY_CAST(year AS INTEGER), 0),
+             'mesh': coalesce(array_to_string(mesh, ' '), ''), 'abstract': coalesce(abstract, ''), 'title': coalesce(title, '')}} AS record
+  FROM staged_citations
+), {report.RANKED_SQL.replace("FROM staged_citations", ", record FROM flat")},
+by_doi AS (SELECT * FROM ranked QUALIFY row_number() OVER (PARTITION BY doi ORDER BY {report.RANK_ORDER}, record DESC) = 1),
+by_pmid AS (SELECT * FROM by_doi QUALIFY row_number() OVER (PARTITION BY pmid ORDER BY {report.RANK_ORDER}, record DESC) = 1)
+SELECT pmid, doi, has_abstract, has_title, has_mesh, has_year, unnest(record) FROM by_pmid WHERE doi <> ''
+"""
+
+
+def load_sources_once(staged: DataFrame, url: str, table: str, properties: dict) -> int:
+    """Append the flat export of staged records source by source, each exactly
+    once however often the job or a part of it runs; returns how many were new.
+    The table keeps each row's ``source_file``."""
+    return database.append_sources_once(flat_export(staged, keep=["source_file"]), url, table, properties)
+
+
 def migrate_text_lists(legacy: DataFrame, staged_path: str) -> DataFrame:
     """Write staged records whose lists are stored as text into a staged folder
     of the present schema, keeping their staging times, and return it."""

@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 # The report over staged_citations, in DuckDB SQL.  Used by the tests to check
 # the Spark plan; it ranks with row_number where the job uses grouped max.
-_RANKED_SQL = """
+RANKED_SQL = """
 ranked AS (
   SELECT pmid, lower(coalesce(doi, '')) AS doi, date_revised, source_file,
          CASE WHEN length(abstract) > 0 THEN 1 ELSE 0 END AS has_abstract,
@@ -31,49 +31,49 @@ ranked AS (
          CASE WHEN length(year) > 0 THEN 1 ELSE 0 END AS has_year
   FROM staged_citations)"""
 
-_RANK_ORDER = (
+RANK_ORDER = (
     "date_revised DESC, source_file DESC, pmid DESC, doi DESC, "
     "has_abstract DESC, has_title DESC, has_mesh DESC, has_year DESC"
 )
 
 COMPLETENESS_REPORT_SQL = f"""
-WITH {_RANKED_SQL},
-by_doi AS (SELECT * FROM ranked QUALIFY row_number() OVER (PARTITION BY doi ORDER BY {_RANK_ORDER}) = 1),
-by_pmid AS (SELECT * FROM by_doi QUALIFY row_number() OVER (PARTITION BY pmid ORDER BY {_RANK_ORDER}) = 1)
+WITH {RANKED_SQL},
+by_doi AS (SELECT * FROM ranked QUALIFY row_number() OVER (PARTITION BY doi ORDER BY {RANK_ORDER}) = 1),
+by_pmid AS (SELECT * FROM by_doi QUALIFY row_number() OVER (PARTITION BY pmid ORDER BY {RANK_ORDER}) = 1)
 SELECT pmid, doi, has_abstract, has_title, has_mesh, has_year FROM by_pmid WHERE doi <> ''
 """
 
 COMPLETENESS_REPORT_LATEST_FIRST_SQL = f"""
-WITH {_RANKED_SQL},
-by_pmid AS (SELECT * FROM ranked QUALIFY row_number() OVER (PARTITION BY pmid ORDER BY {_RANK_ORDER}) = 1),
-by_doi AS (SELECT * FROM by_pmid QUALIFY row_number() OVER (PARTITION BY doi ORDER BY {_RANK_ORDER}) = 1)
+WITH {RANKED_SQL},
+by_pmid AS (SELECT * FROM ranked QUALIFY row_number() OVER (PARTITION BY pmid ORDER BY {RANK_ORDER}) = 1),
+by_doi AS (SELECT * FROM by_pmid QUALIFY row_number() OVER (PARTITION BY doi ORDER BY {RANK_ORDER}) = 1)
 SELECT pmid, doi, has_abstract, has_title, has_mesh, has_year FROM by_doi WHERE doi <> ''
 """
 
 DEDUP_BY_DOI_SQL = f"""
-WITH {_RANKED_SQL}
+WITH {RANKED_SQL}
 SELECT doi, pmid, date_revised, source_file FROM ranked
-QUALIFY row_number() OVER (PARTITION BY doi ORDER BY {_RANK_ORDER}) = 1
+QUALIFY row_number() OVER (PARTITION BY doi ORDER BY {RANK_ORDER}) = 1
 """
 
 LATEST_REVISION_SQL = f"""
-WITH {_RANKED_SQL}
+WITH {RANKED_SQL}
 SELECT pmid, doi, date_revised, source_file FROM ranked
-QUALIFY row_number() OVER (PARTITION BY pmid ORDER BY {_RANK_ORDER}) = 1
+QUALIFY row_number() OVER (PARTITION BY pmid ORDER BY {RANK_ORDER}) = 1
 """
 
 SUPERSEDED_RECORDS_SQL = f"""
-WITH {_RANKED_SQL},
+WITH {RANKED_SQL},
 winners AS (SELECT pmid, doi, date_revised, source_file FROM ranked
-            QUALIFY row_number() OVER (PARTITION BY pmid ORDER BY {_RANK_ORDER}) = 1)
+            QUALIFY row_number() OVER (PARTITION BY pmid ORDER BY {RANK_ORDER}) = 1)
 SELECT DISTINCT pmid, doi, date_revised, source_file FROM ranked
 EXCEPT SELECT * FROM winners
 """
 
 STAGE_COUNTS_SQL = f"""
-WITH {_RANKED_SQL},
-by_doi AS (SELECT * FROM ranked QUALIFY row_number() OVER (PARTITION BY doi ORDER BY {_RANK_ORDER}) = 1),
-by_pmid AS (SELECT * FROM by_doi QUALIFY row_number() OVER (PARTITION BY pmid ORDER BY {_RANK_ORDER}) = 1)
+WITH {RANKED_SQL},
+by_doi AS (SELECT * FROM ranked QUALIFY row_number() OVER (PARTITION BY doi ORDER BY {RANK_ORDER}) = 1),
+by_pmid AS (SELECT * FROM by_doi QUALIFY row_number() OVER (PARTITION BY pmid ORDER BY {RANK_ORDER}) = 1)
 SELECT (SELECT count(*) FROM staged_citations) AS input_rows,
        (SELECT count(*) FROM by_doi) AS after_doi_dedup,
        (SELECT count(*) FROM by_pmid) AS after_latest,
@@ -123,9 +123,9 @@ def report_step_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 REPORT_STEP_COUNTS_SQL = f"""
-WITH {_RANKED_SQL},
-by_doi AS (SELECT * FROM ranked QUALIFY row_number() OVER (PARTITION BY doi ORDER BY {_RANK_ORDER}) = 1),
-by_pmid AS (SELECT * FROM by_doi QUALIFY row_number() OVER (PARTITION BY pmid ORDER BY {_RANK_ORDER}) = 1)
+WITH {RANKED_SQL},
+by_doi AS (SELECT * FROM ranked QUALIFY row_number() OVER (PARTITION BY doi ORDER BY {RANK_ORDER}) = 1),
+by_pmid AS (SELECT * FROM by_doi QUALIFY row_number() OVER (PARTITION BY pmid ORDER BY {RANK_ORDER}) = 1)
 SELECT 0 AS step, 'input' AS name, count(*) AS rows FROM ranked
 UNION ALL SELECT 1, 'doi', count(*) FROM by_doi
 UNION ALL SELECT 2, 'latest', count(*) FROM by_pmid
@@ -140,11 +140,11 @@ def completeness_over_time_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # A report of its own for every month: what the job finds without computing them.
 COMPLETENESS_OVER_TIME_SQL = f"""
-WITH {_RANKED_SQL.replace("source_file,", "source_file, strftime(staged_at::TIMESTAMP, '%Y-%m') AS staged_month,", 1)},
+WITH {RANKED_SQL.replace("source_file,", "source_file, strftime(staged_at::TIMESTAMP, '%Y-%m') AS staged_month,", 1)},
 months AS (SELECT DISTINCT staged_month AS month FROM ranked),
 seen AS (SELECT * FROM months JOIN ranked ON staged_month <= month),
-by_doi AS (SELECT * FROM seen QUALIFY row_number() OVER (PARTITION BY month, doi ORDER BY {_RANK_ORDER}) = 1),
-by_pmid AS (SELECT * FROM by_doi QUALIFY row_number() OVER (PARTITION BY month, pmid ORDER BY {_RANK_ORDER}) = 1)
+by_doi AS (SELECT * FROM seen QUALIFY row_number() OVER (PARTITION BY month, doi ORDER BY {RANK_ORDER}) = 1),
+by_pmid AS (SELECT * FROM by_doi QUALIFY row_number() OVER (PARTITION BY month, pmid ORDER BY {RANK_ORDER}) = 1)
 SELECT month, count_if(doi <> '')::BIGINT AS papers,
        count_if(doi <> '' AND has_abstract = 1)::BIGINT AS with_abstract, count_if(doi <> '' AND has_title = 1)::BIGINT AS with_title,
        count_if(doi <> '' AND has_mesh = 1)::BIGINT AS with_mesh, count_if(doi <> '' AND has_year = 1)::BIGINT AS with_year
