@@ -40,12 +40,11 @@ def _grams(reader: Reader, words: Words, chosen: np.ndarray, n: int) -> tuple[np
     return word, reader.hash(words.sums, at, at + n)
 
 
-def fit(docs: DataFrame, most_documents: int = 20_000, most_features: int = 1 << 18) -> LanguageModel:
+def fit(docs: DataFrame, most_documents: int = 20_000) -> LanguageModel:
     """Learn word and n-gram frequencies from documents with a text and a lang.
 
-    Uses a sample of about `most_documents` of them and keeps the
-    `most_features` most frequent words and n-grams, so the model's size
-    doesn't depend on the corpus.
+    Uses a sample of about `most_documents` of them and all words and n-grams
+    that it holds, so the model's size doesn't depend on the corpus.
     """
     labelled = docs.select("doc_id", "text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
     sample = sample_rows(labelled, most_documents)
@@ -76,9 +75,6 @@ def fit(docs: DataFrame, most_documents: int = 20_000, most_features: int = 1 <<
         sample.mapInArrow(count, "n long, feature long, lang long, times long")
         .groupBy("n", "feature")
         .agg(*(F.sum(F.when(F.col("lang") == k, F.col("times")).otherwise(0)).alias(f"l{k}") for k in range(len(languages))), F.sum("times").alias("times"))
-        .filter("times > 1")
-        .orderBy(F.desc("times"), "n", "feature")
-        .limit(most_features)
         .toPandas()
     )
     known, weights = {}, {}

@@ -41,7 +41,7 @@ LOOKALIKE, DROPPED, REPEAT = 1.0, 14.0, 1.0
 #: A text with this score or more is taken for toxic.
 TOXIC = 0.5
 #: Characters, or letters set apart, that are decoded at once; longer stretches are read in windows that overlap by half.
-WINDOW = 40
+WINDOW = 80
 
 
 @functools.cache
@@ -183,11 +183,13 @@ class ToxicityModel(NamedTuple):
     share: np.ndarray
 
 
-def fit(docs: DataFrame, labels: DataFrame, most_labels: int = 20_000, most_evidence: int = 1 << 17) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, most_labels: int = 20_000) -> ToxicityModel:
     """Learn from documents whose doc_id has a toxic label of 0 or 1.
 
     Uses a sample of about `most_labels` labels, small enough to send to every
-    task. Copies of a text count once. The share of toxic texts is the lower
+    task, and all evidence that several
+    toxic ones among their texts share. Copies of a text count once, as toxic
+    if any of their labels says so. The share of toxic texts is the lower
     end of its 95 % interval, so rare words prove little. A second count credits
     a toxic text only to its purest evidence; other words of a text that has
     many near copies would look toxic otherwise. The character model is counted
@@ -195,15 +197,15 @@ def fit(docs: DataFrame, labels: DataFrame, most_labels: int = 20_000, most_evid
     """
     costs = character_model(docs)
     chosen = sample_rows(labels.select("doc_id", "toxic").filter("toxic IS NOT NULL"), most_labels)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"])
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
 
-    first = _shares(labelled, costs, most_evidence)
-    known, _, share = _shares(labelled, costs, most_evidence, first)
+    first = _shares(labelled, costs)
+    known, _, share = _shares(labelled, costs, first)
     return ToxicityModel(costs, known, share)
 
 
 def _shares(
-    labelled: DataFrame, costs: np.ndarray, most: int, before: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None
+    labelled: DataFrame, costs: np.ndarray, before: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted hashes of evidence, the share of toxic texts among those that have it, and its lower bound.
 
@@ -246,11 +248,10 @@ def _shares(
         .mapInArrow(count, "word long, n long, toxic long")
         .groupBy("word")
         .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+        # A word of a single toxic text says nothing about any other text.
         .filter("toxic > 1")
         .withColumn("pure", F.col("toxic") / F.col("n"))
         .select("word", "pure", ((F.col("pure") + z * z / (2 * F.col("n")) - spread) / (1 + z * z / F.col("n"))).alias("share"))
-        .orderBy(F.desc("share"), "word")
-        .limit(most)
         .toPandas()
     )
     word = table["word"].to_numpy(np.int64).view(np.uint64)
