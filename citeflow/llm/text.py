@@ -33,9 +33,8 @@ def count_words(text: Column) -> Column:
 def lower_ascii(text: Column) -> Column:
     """A-Z in lower case, every other character as it is.
 
-    lower() is much faster than translate() and gives the same for texts of
-    these characters: ASCII, the signs and small letters of Latin-1, and
-    general punctuation. None of them but A-Z is a capital.
+    lower() is faster than translate(), but it knows other capitals, so only
+    pure ASCII texts take it.
     """
-    others = text.rlike(r"[^\x00-\xBF\xDF-\xFF\u2000-\u206F]")
-    return F.when(others, F.translate(text, _CAPITALS, _CAPITALS.lower())).otherwise(F.lower(text))
+    ascii_only = F.octet_length(text) == F.length(text)
+    return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, _CAPITALS, _CAPITALS.lower()))
