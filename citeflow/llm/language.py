@@ -40,7 +40,7 @@ def _grams(reader: Reader, words: Words, chosen: np.ndarray, n: int) -> tuple[np
     return word, reader.hash(words.sums, at, at + n)
 
 
-def fit(docs: DataFrame, most_documents: int = 20_000) -> LanguageModel:
+def fit(docs: DataFrame, most_documents: int = 5_000) -> LanguageModel:
     """Learn word and n-gram frequencies from documents with a text and a lang.
 
     Uses a sample of about `most_documents` of them and all words and n-grams
