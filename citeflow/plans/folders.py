@@ -16,10 +16,12 @@ import logging
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from citeflow.plans import publish
 from citeflow.plans.ingest import IngestRun, existing_stage, staged_stems, visible_stems
 from citeflow.plans.report import publish_report
-from citeflow.schema import RECORD_COLUMNS, RECORD_SCHEMA
+from citeflow.schema import RECORD_COLUMNS, RECORD_SCHEMA, STAGED_SCHEMA
 from citeflow.session import is_missing_path, materialise
 from citeflow.sources import sinks, tables, xml_files
 from citeflow.streaming.common import run_available
@@ -123,6 +125,38 @@ def start_folder_stream(
     return run_available(landed.writeStream.foreachBatch(process), checkpoint, trigger)
 
 
+def start_live_report(
+    spark: SparkSession,
+    input_folder: str,
+    base: str,
+    archive: DataFrame,
+    trigger: dict | None = None,
+    files_per_batch: int | None = None,
+):
+    """Keep a published report current while citation files land in ``input_folder``.
+
+    The report under ``base``/report starts with the records of ``archive``.
+    Each batch of files is staged (``start_folder_stream``) and then merged into
+    the report.  A batch that was staged but not merged before a stop is merged
+    at the restart; merging twice changes nothing.
+    """
+    staged_path, manifest_path, table = f"{base}/staged", f"{base}/manifest", f"{base}/report"
+    if publish.current_version(spark, table) is None:
+        publish.publish_initial(spark, archive, table)
+
+    def merge(batch_id: int) -> None:
+        files = spark.read.parquet(manifest_path).filter((F.col("run_no") == batch_id) & (F.col("status") == "staged"))
+        schema = StructType([*STAGED_SCHEMA.fields, StructField("file_name", StringType())])
+        staged = _or_none(lambda: spark.read.schema(schema).parquet(staged_path))
+        if staged is not None:
+            publish.merge_report(spark, table, staged.join(files.select("file_name"), "file_name", "left_semi"))
+
+    return start_folder_stream(
+        spark, input_folder, staged_path, manifest_path, f"{base}/checkpoint", trigger,
+        already_staged=archive, files_per_batch=files_per_batch, after_batch=merge,
+    )
+
+
 def read_folder_stage(spark: SparkSession, staged_path: str) -> DataFrame:
     """The records staged under ``staged_path``; none if nothing was ever staged there."""
     staged = _or_none(lambda: tables.read_staged(spark, staged_path).select(*RECORD_COLUMNS))

@@ -417,6 +417,34 @@ def refresh_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(base + "/report")
 
 
+def latest_deletions(elements: DataFrame, listing: DataFrame) -> DataFrame:
+    """``pmid`` and ``notice``: the greatest stem of a valid file whose deletion notices name the paper."""
+    valid = file_status(listing, elements).filter("valid").select("file_name", F.col("stem").alias("notice"))
+    return E.deletion_notices(elements).join(valid, "file_name").groupBy("pmid").agg(F.max("notice").alias("notice"))
+
+
+def apply_deletions(records: DataFrame, deletions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records that stay, and those removed with the stem of their ``notice``.
+
+    A notice removes the paper's records up to its own stem, compared as text;
+    later ones stay, so a paper can return."""
+    judged = records.join(deletions, "pmid", "left")
+    removed = F.coalesce(F.col("source_file") <= F.col("notice"), F.lit(False))
+    return judged.filter(~removed).select(*records.columns), judged.filter(removed).select(*records.columns, "notice")
+
+
+def apply_deletions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage what is pending, take deleted papers out of the archive, and return the report over the rest."""
+    elements, listing, staged = tables.elements(spark, folder), tables.listing(spark, folder), tables.staged(spark, folder)
+    base = work_path(spark, "apply_deletions", unique=True)
+    everything = staged.select(*RECORD_COLUMNS).unionByName(resume_ingest(elements, listing, staged))
+    kept, removed = apply_deletions(everything, materialise(latest_deletions(elements, listing), "deletions"))
+    sinks.write_staged(kept, base + "/staged")
+    sinks.write_parquet(removed, base + "/removed")
+    publish_report(tables.read_staged(spark, base + "/staged"), base + "/report")
+    return spark.read.parquet(base + "/report")
+
+
 def updated_report(staged: DataFrame, new_records: DataFrame) -> DataFrame:
     """The report over staged records plus newly extracted ones (lazy)."""
     new = new_records.select(*RECORD_COLUMNS).withColumn("staged_at", F.current_timestamp())

@@ -204,6 +204,62 @@ def load_staged_job(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_staged(spark, tables.table_path(folder, tables.STAGED))
 
 
+def report_exclusions(staged: DataFrame) -> DataFrame:
+    """Every staged paper that the report lacks, with the reason.
+
+    ``no_doi``: no row of the paper has a DOI.  ``doi_taken``: other papers hold
+    all of its DOIs; ``holder`` is the one with the DOI of its top-ranked row.
+    ``outranked``: a row without a DOI is its latest revision.  ``doi_reported``
+    tells whether the report has that DOI at all.
+    """
+    ranked = ranking.ranked_rows(staged)
+    steps = ranking.report_steps(ranked)
+    with_doi = F.when(F.col("doi") != "", ranking.rank_struct())
+    papers = ranked.groupBy("pmid").agg(F.coalesce(F.max(with_doi)["doi"], F.lit("")).alias("doi"))
+    held = ranking.require_doi(steps.first).select(F.col("doi"), F.col("pmid").alias("holder"))
+    holders = held.select(F.col("holder").alias("pmid")).distinct().withColumn("holds", F.lit(True))
+    shown = steps.report.select("doi", F.lit(True).alias("shown"))
+    reason = F.when(F.col("doi") == "", "no_doi").when(F.col("holds").isNull(), "doi_taken").otherwise("outranked")
+    return (
+        papers.join(steps.report.select("pmid"), "pmid", "left_anti")
+        .join(holders, "pmid", "left")
+        .join(held, "doi", "left")
+        .join(shown, "doi", "left")
+        .withColumn("reason", reason)
+        .select(
+            "pmid",
+            "reason",
+            "doi",
+            F.when(F.col("reason") == "doi_taken", F.col("holder")).alias("holder"),
+            F.coalesce("shown", F.lit(False)).alias("doi_reported"),
+        )
+    )
+
+
+def report_exclusions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged papers missing from the report, why, and who took their DOI."""
+    return report_exclusions(tables.staged(spark, folder))
+
+
+REPORT_EXCLUSIONS_SQL = f"""
+WITH {RANKED_SQL},
+by_doi AS (SELECT * FROM ranked QUALIFY row_number() OVER (PARTITION BY doi ORDER BY {RANK_ORDER}) = 1),
+by_pmid AS (SELECT * FROM by_doi QUALIFY row_number() OVER (PARTITION BY pmid ORDER BY {RANK_ORDER}) = 1),
+report AS (SELECT * FROM by_pmid WHERE doi <> ''),
+missing AS (SELECT DISTINCT pmid FROM ranked WHERE pmid NOT IN (SELECT pmid FROM report)),
+top AS (SELECT * FROM ranked WHERE doi <> '' QUALIFY row_number() OVER (PARTITION BY pmid ORDER BY {RANK_ORDER}) = 1),
+found AS (
+  SELECT m.pmid, coalesce(top.doi, '') AS doi,
+         CASE WHEN top.doi IS NULL THEN 'no_doi'
+              WHEN m.pmid NOT IN (SELECT pmid FROM by_doi WHERE doi <> '') THEN 'doi_taken' ELSE 'outranked' END AS reason
+  FROM missing m LEFT JOIN top ON m.pmid = top.pmid
+)
+SELECT f.pmid, reason, f.doi, CASE WHEN reason = 'doi_taken' THEN d.pmid END AS holder,
+       f.doi IN (SELECT doi FROM report) AS doi_reported
+FROM found f LEFT JOIN by_doi d ON d.doi = f.doi
+"""
+
+
 def report_order_diff(staged: DataFrame) -> DataFrame:
     """Rows of the two report orders that do not occur, all six values equal,
     in the other, labelled with the side they come from."""

@@ -113,3 +113,16 @@ def test_check_sums(spark):
     }
     table = spark.createDataFrame([(name, bytearray(content)) for name, content in files.items()], "file_name string, content binary")
     assert spark_rows(xml_files.check_sums(table)) == [("a.xml", 3, "ok"), ("b.xml.gz", 0, "differs"), ("c.xml", 1, "unchecked"), ("e.xml", 1, "differs")]
+
+
+def test_deletions_remove_records_up_to_their_notice(spark):
+    """Made-up records before, at and after the stem of a notice."""
+    records = spark.createDataFrame([(1, "a"), (1, "b"), (1, "c"), (2, "a")], "pmid long, source_file string")
+    deletions = spark.createDataFrame([(1, "b"), (3, "z")], "pmid long, notice string")
+    kept, removed = ingest.apply_deletions(records, deletions)
+    assert spark_rows(kept) == [(1, "c"), (2, "a")]
+    assert spark_rows(removed) == [(1, "a", "b"), (1, "b", "b")]
+    notice = "<DeleteCitation><PMID>1</PMID><PMID>x</PMID></DeleteCitation>"
+    rows = [element(f"{stem}.xml", 0, notice, "DeleteCitation") for stem in "abc"] + [element("c.xml", 1, "<PubmedArticle>")]
+    listing = spark.createDataFrame([(f"{s}.xml", 9, LATER, "</PubmedArticleSet>") for s in "abc"], LISTING_SCHEMA)
+    assert spark_rows(ingest.latest_deletions(spark.createDataFrame(rows, ELEMENT_SCHEMA), listing)) == [(1, "b")]
