@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citeflow.functions.flags import lower_doi
 from citeflow.operators.ranking import rank_struct, ranked_rows
 from citeflow.schema import FLAG_COLUMNS
 
@@ -78,3 +79,28 @@ def completeness_over_time(staged: DataFrame) -> DataFrame:
     names = {"papers": "papers"} | {flag: flag.replace("has_", "with_") for flag in FLAG_COLUMNS}
     totals = [F.coalesce(F.sum(n).over(until_now), F.lit(0)).cast("bigint").alias(shown) for n, shown in names.items()]
     return changes.select("month", *totals)
+
+
+def consolidated_records(staged: DataFrame) -> DataFrame:
+    """One record per paper, each part from the newest revision that has it.
+
+    A revision is what a paper's rows of one ``date_revised`` and ``source_file``
+    say; where they differ, the greatest value counts.  Returns ``pmid``,
+    ``doi`` (lower-cased), ``title``, ``abstract``, ``year``, ``mesh`` (without
+    NULL items) and ``recovered``: the parts, joined by commas, that the newest
+    revision lacks.  What no revision has is empty.
+    """
+    values = {name: F.coalesce(name, F.lit("")) for name in ("doi", "title", "abstract", "year")}
+    values |= {"doi": lower_doi("doi"), "mesh": F.coalesce(F.array_compact("mesh"), F.array().cast("array<string>"))}
+    revision = F.struct("date_revised", "source_file")
+    rows = staged.select("pmid", revision.alias("revision"), *[value.alias(name) for name, value in values.items()])
+    filled = {name: F.col(name) != "" if name != "mesh" else F.size(name) > 0 for name in values}
+    newest = {name: F.max(F.when(has, F.struct("revision", name))).alias(name) for name, has in filled.items()}
+    papers = rows.groupBy("pmid").agg(F.max("revision").alias("revision"), *newest.values())
+    part = {name: F.col(name).getField(name) for name in values}
+    recovered = [F.when(F.col(name).getField("revision") != F.col("revision"), F.lit(name)) for name in values]
+    return papers.select(
+        "pmid",
+        *[F.coalesce(part[name], F.lit("") if name != "mesh" else F.array().cast("array<string>")).alias(name) for name in values],
+        F.concat_ws(",", *recovered).alias("recovered"),
+    )

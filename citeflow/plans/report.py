@@ -260,6 +260,34 @@ FROM found f LEFT JOIN by_doi d ON d.doi = f.doi
 """
 
 
+def consolidated_records_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per paper, with what its newest revision lacks taken from earlier ones."""
+    return history.consolidated_records(tables.staged(spark, folder))
+
+
+def _newest_sql(name: str, value: str, filled: str) -> str:
+    return (
+        f"{name}_found AS (SELECT pmid, {value} AS {name}, date_revised, source_file FROM staged_citations WHERE {filled} "
+        f"QUALIFY row_number() OVER (PARTITION BY pmid ORDER BY date_revised DESC, source_file DESC, {value} DESC) = 1)"
+    )
+
+
+_MESH_SQL = "[m FOR m IN coalesce(mesh, []) IF m IS NOT NULL]"
+_PARTS = ["doi", "title", "abstract", "year", "mesh"]
+CONSOLIDATED_RECORDS_SQL = f"""
+WITH newest AS (
+  SELECT DISTINCT pmid, date_revised, source_file FROM staged_citations
+  QUALIFY row_number() OVER (PARTITION BY pmid ORDER BY date_revised DESC, source_file DESC) = 1
+),
+{_newest_sql("doi", "lower(doi)", "doi <> ''")},
+{", ".join(_newest_sql(name, name, f"{name} <> ''") for name in _PARTS[1:4])},
+{_newest_sql("mesh", _MESH_SQL, f"len({_MESH_SQL}) > 0")}
+SELECT n.pmid, {", ".join(f"coalesce({name}, '') AS {name}" for name in _PARTS[:4])}, coalesce(mesh, []) AS mesh,
+       concat_ws(',', {", ".join(f"CASE WHEN {name}_found.pmid IS NOT NULL AND ({name}_found.date_revised, {name}_found.source_file) <> (n.date_revised, n.source_file) THEN '{name}' END" for name in _PARTS)}) AS recovered
+FROM newest n {" ".join(f"LEFT JOIN {name}_found ON n.pmid = {name}_found.pmid" for name in _PARTS)}
+"""
+
+
 def report_order_diff(staged: DataFrame) -> DataFrame:
     """Rows of the two report orders that do not occur, all six values equal,
     in the other, labelled with the side they come from."""
