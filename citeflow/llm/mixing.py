@@ -135,20 +135,28 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3)
 
 
 def _fill_gap(taken: DataFrame, most: int) -> DataFrame:
-    """Add or drop one copy of one document of each source, where that brings the source closer to its target."""
-    gaps = taken.groupBy(F.col("source").alias("of")).agg(
-        (F.first("target") - F.sum(F.col("size") * F.col("copies"))).alias("gap")
+    """Add or drop one copy of one document of each source, where that brings the source closer to its target.
+
+    What is found per source is written first: Spark then knows its size and,
+    where it is small, sends it to the documents instead of shuffling them by source.
+    """
+    gaps = materialise(
+        taken.groupBy(F.col("source").alias("of")).agg(
+            (F.first("target") - F.sum(F.col("size") * F.col("copies"))).alias("gap")
+        ),
+        "gaps",
     )
     at = F.col("source").eqNullSafe(F.col("of"))
     change = F.signum("gap").cast("int")
     left = F.abs(F.abs("gap") - F.col("size"))
     able = (F.col("copies") + change).between(0, most) & (left < F.abs("gap"))
-    best = (
+    best = materialise(
         taken.join(gaps, at)
         .filter(able)
         .groupBy("of")
         .agg(F.min(F.struct(left.alias("left"), F.col("doc_id").alias("doc_id"), change.alias("change"))).alias("best"))
-        .select("of", F.col("best.doc_id").alias("moved"), "best.change")
+        .select("of", F.col("best.doc_id").alias("moved"), "best.change"),
+        "moves",
     )
     moved = F.when(F.col("doc_id") == F.col("moved"), F.col("change")).otherwise(0)
     return taken.join(best, at, "left").select(
