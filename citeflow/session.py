@@ -3,7 +3,8 @@
 Jobs that write intermediate or published tables put them under the folder the
 cluster names in ``spark.checkpoint.dir``: it is shared by all executors and
 survives the loss of any one of them.  Where it names none, they go to the
-warehouse folder, which the cluster shares as well.
+warehouse folder, unless that lies on the disk of one machine of a cluster.
+``remove_steps`` deletes the intermediate tables once results are saved.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ RECOMMENDED_CONF = {
 }
 
 
+#: Intermediate tables of this process lie in a folder of this name.
+_RUN = uuid.uuid4().hex
+
+
 def build_session(app_name: str = "citeflow", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings."""
     builder = SparkSession.builder.appName(app_name)
@@ -43,7 +48,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate and published tables.
 
     That is ``spark.checkpoint.dir``, else the parent of the context's
-    checkpoint folder, else the session's warehouse folder.
+    checkpoint folder, else the session's warehouse folder.  On a cluster a
+    warehouse on local disk is refused, as other machines don't see it.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
@@ -53,6 +59,8 @@ def shared_dir(spark: SparkSession) -> str:
             value = posixpath.dirname(value.rstrip("/"))
     if not value:
         value = spark.conf.get("spark.sql.warehouse.dir")
+        if value.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     return value.rstrip("/")
 
 
@@ -83,13 +91,35 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     """Write df under the shared folder and read it back.
 
     This cuts the lineage: a lost executor costs no earlier step, and later
-    plans see the table's true size.
+    plans see the table's true size.  The table stays until ``remove_steps``.
     """
-    path = work_path(df.sparkSession, "steps", name, unique=True)
+    path = work_path(df.sparkSession, "steps", _RUN, name, unique=True)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _located(spark: SparkSession, path: str):
+    """The path and its file system as Spark sees them."""
+    located = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return located, located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any file system that Spark can read."""
+    located, store = _located(spark, path)
+    return store.exists(located) and store.getFileStatus(located).isDirectory()
+
+
+def remove_steps(spark: SparkSession) -> None:
+    """Delete the intermediate tables that this process has written.
+
+    Call it when results are saved: a DataFrame that a job returned may still
+    read them.
+    """
+    located, store = _located(spark, work_path(spark, "steps", _RUN))
+    store.delete(located, True)
+
+
 def is_missing_path(error: AnalysisException) -> bool:
     """Whether a read failed because nothing was ever written there; other errors are no empty table."""
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")

@@ -10,13 +10,12 @@ at-least-once batch delivery into exactly-once results.
 
 from __future__ import annotations
 
-import os
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from citeflow.session import work_path
+from citeflow.session import is_folder, work_path
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -28,8 +27,8 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = os.path.join(folder, f"{name}.parquet")
-    if os.path.isdir(path) or "://" in path:
+    path = posixpath.join(folder, f"{name}.parquet")
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
