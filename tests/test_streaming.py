@@ -1,4 +1,6 @@
+import datetime
 import os
+import time
 
 import duckdb
 import pytest
@@ -52,6 +54,19 @@ def test_hourly_arrivals_match_sql(spark, folder):
     assert got == sorted(want, key=repr)
 
 
+def test_copies_that_land_later_count_once(spark, tmp_path):
+    # Made-up elements: the second landing repeats one of the first, hours late.
+    first, late = datetime.datetime(2026, 5, 1, 12, 30), datetime.datetime(2026, 5, 1, 3, 10)
+    landing = str(tmp_path / "in" / "citation_records.parquet")
+    output, checkpoint = str(tmp_path / "out"), str(tmp_path / "cp")
+    for rows in ([("a.xml", 0, first), ("a.xml", 1, first)], [("a.xml", 1, first), ("b.xml", 0, late)]):
+        landed = [(name, number, "PubmedArticle", "<PubmedArticle/>", at) for name, number, at in rows]
+        spark.createDataFrame(landed, ELEMENT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        arrivals.log_elements(stream_table(spark, str(tmp_path / "in"), "citation_records", ELEMENT_SCHEMA), output, checkpoint)
+    counts = {(r.window_start.hour, r.elements) for r in arrivals.count_logged(spark, output).collect()}
+    assert counts == {(12, 2), (3, 1)}
+
+
 def test_watermarked_arrivals_never_exceed_full_counts(spark):
     path = os.path.join(data_root(), "sf0.01")
     full = {(r.window_start, r.element): r.elements for r in arrivals.stream_hourly_arrivals_job(spark, path).collect()}
@@ -76,11 +91,6 @@ def test_ingest_stream_equals_resume_and_restarts_cleanly(spark, tmp_path):
 
 
 def test_watermark_drops_files_arriving_too_late(spark, tmp_path):
-    import datetime
-    import time
-
-    from citeflow.schema import ELEMENT_SCHEMA
-
     # Made-up landed elements: two recent files, then one modified hours
     # earlier.  Spark filters late rows against the previous micro-batch's
     # watermark, so the late file lands third.
