@@ -90,8 +90,10 @@ def bitmap(keys: np.ndarray, bits: int = 0) -> np.ndarray:
 
     Each shingle that only one of two sets has flips one bit, so the bits in
     which their bitmaps differ are at most the shingles in which the sets do.
+    There are more bits than shingles. With fewer, unrelated sets often look
+    alike, and these links grow with the square of the documents.
     """
-    bits = bits or max(64, (1 << len(keys).bit_length()) >> 1)
+    bits = bits or max(128, 1 << len(keys).bit_length())
     parity = np.bincount((keys % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(parity.astype(np.uint8)).view(np.uint64)
 
@@ -307,10 +309,12 @@ def _true_links(
                 )
 
     order = Window.partitionBy("component").orderBy("n_shingles", "doc_id")
-    placed = (
+    # Stored, so that the size is known: a few documents are picked without shuffling all texts.
+    placed = materialise(
         possible.withColumnRenamed("node", "doc_id")
         .join(sets.select("doc_id", "n_shingles"), "doc_id")
-        .withColumn("block", F.floor((F.row_number().over(order) - 1) / TILE))
+        .withColumn("block", F.floor((F.row_number().over(order) - 1) / TILE)),
+        "placed",
     )
     blocks = placed.groupBy("component").agg((F.max("block") + 1).alias("blocks"))
     tiles = (
@@ -324,6 +328,7 @@ def _true_links(
     )
     return (
         docs.select("doc_id", "text")
+        .join(placed.select("doc_id"), "doc_id", "left_semi")
         .join(tiles, "doc_id")
         .repartition("tile")
         .sortWithinPartitions("tile", "n_shingles", "doc_id")

@@ -15,8 +15,13 @@ from citeflow.session import materialise
 
 
 def distinct_rows(docs: DataFrame) -> DataFrame:
-    """docs with full copies of a row left out. Only rows that share their doc_id are shuffled and compared."""
-    repeated = docs.groupBy(F.col("doc_id").alias("repeated")).agg(F.count("*").alias("n")).filter("n > 1")
+    """docs with full copies of a row left out. Only rows that share their doc_id are compared.
+
+    The shared identifiers are stored first. As their size is then known, a
+    short list goes to the rows, which needn't be shuffled.
+    """
+    counts = docs.groupBy(F.col("doc_id").alias("repeated")).agg(F.count("*").alias("n"))
+    repeated = materialise(counts.filter("n > 1"), "repeated")
     same = docs["doc_id"].eqNullSafe(repeated["repeated"])
     return docs.join(repeated, same, "left_anti").unionByName(docs.join(repeated, same, "left_semi").distinct())
 
@@ -38,10 +43,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Repeated rows count as one document. Documents without a doc_id all stay,
     since nothing tells which of them a group would keep.
     """
-    groups = near_duplicates.near_duplicates(docs)
-    kept = groups.filter("doc_id IS NULL OR doc_id = component_id").select(F.col("doc_id").alias("kept_id"))
+    groups = near_duplicates.near_duplicates(docs).groupBy(F.col("doc_id").alias("dropped"))
+    # A doc_id of several texts stays if one of them is the first of its group.
+    dropped = groups.agg(F.max("component_id").alias("first")).filter("first < dropped").select("dropped")
+    dropped = materialise(dropped, "dropped")
     rows = distinct_rows(docs)
-    return rows.join(kept, rows["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    return rows.join(dropped, rows["doc_id"] == dropped["dropped"], "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

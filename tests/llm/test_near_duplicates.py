@@ -78,6 +78,13 @@ def test_bitmaps_never_exceed_the_difference():
         assert np.bitwise_count(bitmap(a, 64) ^ bitmap(b, 64)).sum() <= len(np.setxor1d(a, b))
 
 
+@pytest.mark.parametrize("n", [63, 127, 255, 511])
+def test_bitmaps_tell_unrelated_sets_apart(n):
+    pick = np.random.default_rng(n)
+    maps = [bitmap(pick.integers(0, 2**63, n, dtype=np.uint64)) for _ in range(200)]
+    assert list(nd._groups(np.full(200, n), maps, 80, None)) == list(range(200))
+
+
 def test_empty_table_and_repeated_rows(spark, docs):
     table = docs([(1, "a b c d e f")] * 3 + [(2, "a b c d e f")])
     assert sorted(r.component_id for r in near_duplicates(table).collect()) == [1] * 4
