@@ -21,10 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.schema import ELEMENT_SCHEMA
-from citeflow.streaming.common import batch_log_writer, run_available, stream_dirs, stream_table
+from citeflow.streaming.common import at_most_partitions, batch_log_writer, run_available, stream_dirs, stream_table
 
 KEY = ["file_name", "record_no"]
 
+#: Partitions of the running counts. A batch is one file, and each partition reports to Spark's driver in every batch.
+STATE_PARTITIONS = 4
+
 
 def log_elements(elements_stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None):
     """Append the key, kind and hour of every landed element to the log ``output``."""
@@ -54,7 +57,7 @@ def read_arrivals(spark: SparkSession, output: str) -> DataFrame:
 
 def run_hourly_arrivals(elements_stream: DataFrame, output: str, checkpoint: str, watermark: str, trigger: dict | None = None):
     writer = hourly_arrivals(elements_stream, watermark).writeStream.outputMode("update").foreachBatch(batch_log_writer(output))
-    return run_available(writer, checkpoint, trigger)
+    return run_available(writer, checkpoint, trigger, at_most_partitions(elements_stream.sparkSession, STATE_PARTITIONS))
 
 
 def stream_hourly_arrivals_job(spark: SparkSession, folder: str) -> DataFrame:

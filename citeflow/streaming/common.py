@@ -11,6 +11,8 @@ at-least-once batch delivery into exactly-once results.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -50,11 +52,28 @@ def batch_log_writer(path: str, partition_column: str = "batch_id"):
     return write
 
 
-def run_available(writer, checkpoint: str, trigger: dict | None = None):
+@contextmanager
+def at_most_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """Streams started inside keep their state in at most ``most`` partitions.
+
+    A stream takes over the session's settings as it starts, so the session has
+    its own back right afterwards."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), most)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def run_available(writer, checkpoint: str, trigger: dict | None = None, settings: AbstractContextManager | None = None):
     """Start ``writer`` (a DataStreamWriter) and, for the default available-now
-    trigger, wait until everything that has landed is processed."""
+    trigger, wait until everything that has landed is processed.  ``settings``
+    holds while the stream starts."""
     trig = trigger or {"availableNow": True}
-    query = writer.option("checkpointLocation", checkpoint).trigger(**trig).start()
+    with settings or nullcontext():
+        query = writer.option("checkpointLocation", checkpoint).trigger(**trig).start()
     if "availableNow" in trig or "once" in trig:
         query.awaitTermination()
     return query

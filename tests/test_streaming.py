@@ -75,6 +75,14 @@ def test_watermarked_arrivals_never_exceed_full_counts(spark):
     assert all(r.elements <= full[(r.window_start, r.element)] for r in marked)
 
 
+def test_watermarked_arrivals_keep_few_state_partitions(spark, tmp_path):
+    path, before = os.path.join(data_root(), "sf0.001"), spark.conf.get("spark.sql.shuffle.partitions")
+    stream = stream_table(spark, path, "citation_records", ELEMENT_SCHEMA, max_files_per_trigger=1)
+    query = arrivals.run_hourly_arrivals(stream, str(tmp_path / "out"), str(tmp_path / "cp"), watermark="6 hours")
+    states = [state["numShufflePartitions"] for batch in query.recentProgress for state in batch["stateOperators"]]
+    assert states and max(states) <= 4 < int(before) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_ingest_stream_equals_resume_and_restarts_cleanly(spark, tmp_path):
     folder = os.path.join(data_root(), "odd")
     landing = str(tmp_path / "in")
